@@ -120,9 +120,9 @@ def exact_percentiles(
         F.sum("__rw").over(by_group).alias("n"),
     )
     key = [_RANGE, *groups]
-    joined = ranged.join(offsets, [ranged[c].eqNullSafe(offsets[c]) for c in key]).select(
-        *[ranged[c] for c in key], value_col, "__w", "__off", "n"
-    )
+    renamed = offsets.select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(key)], "__off", "n")
+    cond = [ranged[c].eqNullSafe(renamed[f"__k{i}"]) for i, c in enumerate(key)]
+    joined = ranged.join(renamed, cond).select(*key, value_col, "__w", "__off", "n")
     within = Window.partitionBy(*key).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     cum_end = F.col("__off") + F.sum("__w").over(within)
     spans = joined.withColumn("__end", cum_end).withColumn("__start", F.col("__end") - F.col("__w"))

@@ -32,7 +32,7 @@ def _norm(v):
             return "NaN"
         if v == 0:
             return 0.0
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, _dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
@@ -63,10 +63,36 @@ def assert_same(df, sql: str, root: str, ordered: bool = False, skip_columns=())
     idx = [cols.index(c) for c in keep]
     exp = normalized([tuple(r[i] for i in idx) for r in ref])
     if ordered:
-        assert got == exp
-    else:
-        missing = Counter(exp) - Counter(got)
-        extra = Counter(got) - Counter(exp)
-        assert not missing and not extra, (
-            f"{len(got)} vs {len(exp)} rows; missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"
-        )
+        assert len(got) == len(exp), f"{len(got)} vs {len(exp)} rows"
+        for g, e in zip(got, exp):
+            assert _close(g, e), f"row differs: {g} vs {e}"
+        return
+    got_sorted = sorted(got, key=_sort_key)
+    exp_sorted = sorted(exp, key=_sort_key)
+    if len(got_sorted) == len(exp_sorted) and all(_close(g, e) for g, e in zip(got_sorted, exp_sorted)):
+        return
+    missing = Counter(map(_coarse, exp)) - Counter(map(_coarse, got))
+    extra = Counter(map(_coarse, got)) - Counter(map(_coarse, exp))
+    raise AssertionError(
+        f"{len(got)} vs {len(exp)} rows; missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}"
+    )
+
+
+def _coarse(row):
+    return tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row)
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(v)) for v in _coarse(row))
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True

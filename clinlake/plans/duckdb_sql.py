@@ -102,7 +102,7 @@ lines AS (
 def is_name_array(col: str) -> str:
     return (
         f"(coalesce(CASE WHEN json_valid({col}) THEN json_type({col}) = 'ARRAY' AND "
-        f"list_bool_and(list_transform(json_extract({col}, '$[*]'), lambda x: json_type(x) = 'OBJECT')) END, false))"
+        f"coalesce(list_bool_and(list_transform(json_extract({col}, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true) END, false))"
     )
 
 

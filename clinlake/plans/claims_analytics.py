@@ -382,7 +382,7 @@ def quarantine_claim_lines(lines: DataFrame) -> DataFrame:
 def claims_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of failing claims lines, stored as its own table."""
     bad = quarantine_claim_lines(landing.claim_rows(spark, root))
-    path = lake_path(spark, "quarantine", "claims")
+    path = lake_path(spark, root, "quarantine", "claims")
     write_table(bad, path)
     return read_stored(spark, path, bad.schema)
 

@@ -84,7 +84,7 @@ def write_silver_claims(spark: SparkSession, root: str, path: str | None = None)
     problems = claims_contract_report(spark, root, silver).collect()
     for p in problems:
         log.warning("claims schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])
-    target = path or lake_path(spark, *SILVER_CLAIMS_PATH)
+    target = path or lake_path(spark, root, *SILVER_CLAIMS_PATH)
     write_partitioned(silver, target, ("year", "month"))
     return read_stored(spark, target, silver.schema)
 

@@ -139,8 +139,8 @@ def trial_counts_frame(stg: DataFrame) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = lake_path(spark, *parts)
+def _publish(spark: SparkSession, root: str, df: DataFrame, *parts: str) -> DataFrame:
+    path = lake_path(spark, root, *parts)
     write_table(df, path)
     return read_stored(spark, path, df.schema)
 
@@ -148,7 +148,7 @@ def _publish(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
 def patient_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """Gold cohort summary as of the run date, published as a gold table."""
     gold = cohort_summary_frame(stg_patients(spark, root))
-    stored = _publish(spark, gold, "gold", "patient_cohort_summary")
+    stored = _publish(spark, root, gold, "gold", "patient_cohort_summary")
     return stored.orderBy(F.col("age_group").asc_nulls_last(), F.col("gender").asc_nulls_last())
 
 
@@ -160,7 +160,7 @@ def patient_cohort_summary_completed_age(spark: SparkSession, root: str) -> Data
 def trial_completion_rates(spark: SparkSession, root: str) -> DataFrame:
     """Gold trial counts per status and start year, published as a gold table."""
     gold = trial_counts_frame(stg_trials(spark, root))
-    stored = _publish(spark, gold, "gold", "trial_completion_rates")
+    stored = _publish(spark, root, gold, "gold", "trial_completion_rates")
     return stored.orderBy(
         F.col("trial_count").desc(), F.col("status").asc_nulls_last(), F.col("trial_year").asc_nulls_last()
     )
@@ -217,7 +217,7 @@ def patient_claims_view(spark: SparkSession, root: str) -> DataFrame:
     patients = write_silver_patients(spark, root)
     claims = write_silver_claims(spark, root)
     view = join_patients_claims(patients, claims)
-    return _publish(spark, view, "gold", "patient_claims_view")
+    return _publish(spark, root, view, "gold", "patient_claims_view")
 
 
 PATIENT_CLAIMS_VIEW_SQL = f"""

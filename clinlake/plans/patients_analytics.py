@@ -149,7 +149,7 @@ def quarantine_patient_entries(bundles: DataFrame) -> DataFrame:
 def patient_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of failing patient entries, stored as its own table."""
     bad = quarantine_patient_entries(landing.patient_bundles(spark, root))
-    path = lake_path(spark, "quarantine", "patients")
+    path = lake_path(spark, root, "quarantine", "patients")
     write_table(bad, path)
     return read_stored(spark, path, bad.schema)
 
@@ -252,7 +252,7 @@ def patient_history(bundles: DataFrame) -> DataFrame:
 def patient_versions_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 patient history, stored as a table; a rerun on the same input gives the same versions."""
     history = patient_history(landing.patient_bundles(spark, root))
-    path = lake_path(spark, "gold", "patient_versions_scd2")
+    path = lake_path(spark, root, "gold", "patient_versions_scd2")
     write_table(history, path)
     return read_stored(spark, path, history.schema)
 
@@ -302,6 +302,6 @@ def link_patient_records(bundles: DataFrame) -> DataFrame:
 def patient_record_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of patient ids that probably denote one person, stored as a table."""
     linked = link_patient_records(landing.patient_bundles(spark, root))
-    path = lake_path(spark, "gold", "patient_record_linkage")
+    path = lake_path(spark, root, "gold", "patient_record_linkage")
     write_table(linked, path)
     return read_stored(spark, path, linked.schema)

@@ -114,7 +114,7 @@ def write_silver_patients(spark: SparkSession, root: str, path: str | None = Non
     contracts = landing.schema_contracts(spark, root).where(F.col("contract") == "patients")
     for p in schema_issues(silver, contracts).collect():
         log.warning("patients schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])
-    target = path or lake_path(spark, *SILVER_PATIENTS_PATH)
+    target = path or lake_path(spark, root, *SILVER_PATIENTS_PATH)
     write_partitioned(silver, target, ("year", "month"))
     return read_stored(spark, target, silver.schema)
 

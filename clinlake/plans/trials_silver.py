@@ -61,7 +61,7 @@ def silver_trials_frame(documents: DataFrame, run_ts: _dt.datetime = RUN_TIMESTA
 
 def write_silver_trials(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     silver = silver_trials_frame(landing.trial_documents(spark, root))
-    target = path or lake_path(spark, *SILVER_TRIALS_PATH)
+    target = path or lake_path(spark, root, *SILVER_TRIALS_PATH)
     write_table(silver, target)
     return read_stored(spark, target, silver.schema)
 

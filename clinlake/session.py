@@ -10,6 +10,8 @@ none, one under the lake root is set.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +32,21 @@ def lake_dir(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/clinlake"
 
 
-def lake_path(spark: SparkSession, *parts: str) -> str:
-    """Path of a table or folder under the lake root."""
-    return "/".join([lake_dir(spark), *parts])
+def landing_key(root: str) -> str:
+    """Stable folder name for the tables derived from one landing area."""
+    clean = root.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "landing"
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{name}-{digest}"
+
+
+def lake_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Path of a table or folder derived from the landing area at ``root``.
+
+    Tables of different landing areas never share a folder, so stored state
+    (audit logs, merged tables, stream progress) always belongs to one input.
+    """
+    return "/".join([lake_dir(spark), landing_key(root), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -41,14 +55,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = lake_path(spark, "_checkpoints")
+    folder = lake_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint location of a named streaming query."""
-    root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if root:
-        return root.rstrip("/") + "/" + name
-    return lake_path(spark, "_streams", name)
+def stream_checkpoint(spark: SparkSession, root: str, name: str) -> str:
+    """Checkpoint location of a named streaming query over the landing area at ``root``."""
+    base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if base:
+        return "/".join([base.rstrip("/"), landing_key(root), name])
+    return lake_path(spark, root, "_streams", name)

@@ -1,0 +1,72 @@
+"""Merged tables on plain Parquet: copy-on-write snapshots plus a commit log.
+
+Parquet has no MERGE. A merged table is therefore a folder of snapshots
+(``_v000001``, ``_v000002``, ...) and an append-only ``_commits`` table that
+records, for every merged unit of work (a landing day, a stream batch), the
+snapshot it produced. Readers use the snapshot named by the newest commit, so a
+job that stops halfway leaves the last committed snapshot in place, and a unit
+already in the log is never merged twice. With Delta Lake available, the same
+jobs map onto ``MERGE INTO`` and its transaction log.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinlake.sources.files import append_table, read_stored, table_exists, write_partitioned, write_table
+
+COMMITS_SCHEMA = "unit string, version int, committed_at timestamp, note string"
+
+
+class SnapshotTable:
+    """A table at ``path`` whose content changes only by whole committed snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str, schema, partition_by=None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by) if partition_by else None
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def commits(self) -> DataFrame:
+        if not table_exists(self.spark, self.commits_path):
+            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+        return read_stored(self.spark, self.commits_path, COMMITS_SCHEMA)
+
+    def committed_units(self) -> set[str]:
+        """Units already merged; one row per commit, so the set is as small as the history."""
+        return {r["unit"] for r in self.commits().select("unit").distinct().collect()}
+
+    def current_version(self) -> int | None:
+        row = self.commits().agg(F.max("version").alias("v")).collect()[0]
+        return row["v"]
+
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.path}/_v{version:06d}"
+
+    def read(self) -> DataFrame:
+        """The newest committed snapshot, or an empty frame of the table schema."""
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return read_stored(self.spark, self.snapshot_path(version), self.schema)
+
+    def commit(self, content: DataFrame, unit: str, note: str | None = None) -> int:
+        """Write ``content`` as the next snapshot, then record ``unit`` in the commit log."""
+        version = (self.current_version() or 0) + 1
+        target = self.snapshot_path(version)
+        ordered = content.select(*[f.name for f in self.spark.createDataFrame([], self.schema).schema.fields])
+        if self.partition_by:
+            write_partitioned(ordered, target, self.partition_by)
+        else:
+            write_table(ordered, target)
+        stamp = _dt.datetime.now(_dt.timezone.utc)
+        log_row = self.spark.createDataFrame([(unit, version, stamp, note)], COMMITS_SCHEMA)
+        append_table(log_row.coalesce(1), self.commits_path)
+        return version

@@ -30,9 +30,18 @@ def _studies(spark: SparkSession, root: str) -> DataFrame:
     return flatten_studies(landing.trial_documents(spark, root))
 
 
-def latest_study_reports(studies: DataFrame) -> DataFrame:
-    """Latest report per normalised study id: latest last-update date (unreadable loses), then ds, file, position."""
-    keyed = studies.where(F.col("nct_id").isNotNull()).select(
+# Winning order of a study report: latest last-update date (unreadable loses), then ds, file, position.
+REPORT_WINNING_COLUMNS = ["last_update", "ds", "source_file", "study_index"]
+REGISTRY_COLUMNS = ["nct_id", "status", "start_date_raw", "last_update", "source_file"]
+
+
+def report_winning_order() -> list[Column]:
+    return [F.col(c).desc_nulls_last() for c in REPORT_WINNING_COLUMNS]
+
+
+def study_reports(studies: DataFrame) -> DataFrame:
+    """Reports with a study id, keyed by the normalised id, with the columns that order them."""
+    return studies.where(F.col("nct_id").isNotNull()).select(
         _norm_id().alias("nct_id"),
         "status",
         F.col("start_date").alias("start_date_raw"),
@@ -41,9 +50,12 @@ def latest_study_reports(studies: DataFrame) -> DataFrame:
         "ds",
         "study_index",
     )
-    order = [F.col(c).desc_nulls_last() for c in ["last_update", "ds", "source_file", "study_index"]]
-    latest = latest_per_key(keyed, ["nct_id"], order)
-    return latest.select("nct_id", "status", "start_date_raw", "last_update", "source_file")
+
+
+def latest_study_reports(studies: DataFrame) -> DataFrame:
+    """Latest report per normalised study id."""
+    latest = latest_per_key(study_reports(studies), ["nct_id"], report_winning_order())
+    return latest.select(*REGISTRY_COLUMNS)
 
 
 def trial_latest_status(spark: SparkSession, root: str) -> DataFrame:

@@ -104,3 +104,16 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "audit_history")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing table read as a file stream: every new Parquet file named like it is a new input.
+
+    The schema is taken from the stored table, since file streams need one up
+    front. Files are picked up in modification-time order.
+    """
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root.rstrip("/"))

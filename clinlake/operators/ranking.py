@@ -38,11 +38,16 @@ def _range_count(total: int, rows_per_range: int, max_ranges: int) -> int:
 def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges: int) -> DataFrame:
     """``df`` sorted into contiguous ranges, one per partition, stored once.
 
-    Adds the range id and each row's 0-based position within its range.
+    Adds the range id and each row's 0-based position within its range. When
+    the counted input fits in one range, the single range is numbered by one
+    window task (bounded by ``rows_per_range`` rows) and nothing is stored.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = _range_count(df.count(), rows_per_range, max_ranges)
+    if n == 1:
+        one = Window.partitionBy(F.lit(0)).orderBy(*order)
+        return df.withColumn(_RANGE, F.lit(0)).withColumn(_POS, F.row_number().over(one) - F.lit(1))
+    ensure_checkpoint_dir(spark)
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     stored = laid_out.checkpoint(eager=True)
     # After the checkpoint each partition is one stored range in sorted order, so

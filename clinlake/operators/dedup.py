@@ -29,10 +29,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) == 1).drop(rank)
 
 
-def dedupe_lines(df: DataFrame, keys: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+def dedupe_lines(df: DataFrame, keys: Sequence[str] = ("source_file", "line_no"),
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Drop repeated copies of a landed line; copies share ``keys`` and all content.
 
-    Aggregation is partial on the map side, so a line copied many times is
-    collapsed before the shuffle.
+    With ``columns``, only the keys and those columns are kept and the copies
+    are removed by a plain ``distinct``: since copies are identical, that is
+    the same as one row per key, and it plans as a hash aggregate over the
+    few columns a job reads. Either way the aggregation is partial on the map
+    side, so a line copied many times is collapsed before the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    if columns is None:
+        return df.dropDuplicates(list(keys))
+    wanted = list(keys) + [c for c in columns if c not in keys]
+    return df.select(*wanted).distinct()

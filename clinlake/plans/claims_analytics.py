@@ -33,8 +33,9 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_claim_lines(landing.claim_rows(spark, root))
 
 
-def _distinct_clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_claim_lines(dedupe_lines(landing.claim_rows(spark, root)))
+def _distinct_clean(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Cleaned lines, one per (file, line), keeping only the landed ``columns`` a job needs."""
+    return clean_claim_lines(dedupe_lines(landing.claim_rows(spark, root), columns=columns))
 
 
 def _state_key():
@@ -77,7 +78,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY facility_id, claim_type ORDER BY
 
 def claims_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Valid hospital and state spend per (state, claim type), sentinels never averaged."""
-    lines = _distinct_clean(spark, root)
+    lines = _distinct_clean(spark, root, "state", "claim_type", "avg_spndg_per_ep_hospital", "avg_spndg_per_ep_state")
     hosp = valid_spend(F.col("avg_spending_hospital"))
     state = valid_spend(F.col("avg_spending_state"))
     return lines.groupBy(_state_key().alias("state"), _claim_type_key().alias("claim_type")).agg(
@@ -100,7 +101,9 @@ FROM lines GROUP BY 1, 2
 
 def facility_spend_index(spark: SparkSession, root: str) -> DataFrame:
     """Average valid hospital spend over average valid state spend per repaired facility id."""
-    lines = _distinct_clean(spark, root).withColumn("fid", repair_facility_id(F.col("facility_id")))
+    lines = _distinct_clean(
+        spark, root, "facility_id", "avg_spndg_per_ep_hospital", "avg_spndg_per_ep_state"
+    ).withColumn("fid", repair_facility_id(F.col("facility_id")))
     hosp = valid_spend(F.col("avg_spending_hospital"))
     state = valid_spend(F.col("avg_spending_state"))
     agg = (
@@ -125,7 +128,9 @@ FROM r WHERE fid IS NOT NULL GROUP BY 1
 
 def claims_monthly_spend_trend(spark: SparkSession, root: str) -> DataFrame:
     """Lines and mean valid hospital spend per service month and claim type."""
-    lines = _distinct_clean(spark, root).where(F.col("standardized_date").isNotNull())
+    lines = _distinct_clean(spark, root, "period", "claim_type", "avg_spndg_per_ep_hospital").where(
+        F.col("standardized_date").isNotNull()
+    )
     hosp = valid_spend(F.col("avg_spending_hospital"))
     return lines.groupBy(
         F.trunc("standardized_date", "month").alias("service_month"), _claim_type_key().alias("claim_type")
@@ -193,7 +198,9 @@ def approx_spend_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
     ``percentile_approx`` keeps a bounded sketch per group and task, so no group
     is gathered whole; with ``accuracy`` 10,000 the rank error is at most 0.01%.
     """
-    lines = _distinct_clean(spark, root).withColumn("v", valid_spend(F.col("avg_spending_hospital")))
+    lines = _distinct_clean(spark, root, "claim_type", "avg_spndg_per_ep_hospital").withColumn(
+        "v", valid_spend(F.col("avg_spending_hospital"))
+    )
     valid = lines.where(F.col("v").isNotNull())
     agg = valid.groupBy(_claim_type_key().alias("claim_type")).agg(
         F.count(F.lit(1)).alias("valid_rows"),
@@ -209,7 +216,7 @@ def facility_spend_outliers(spark: SparkSession, root: str) -> DataFrame:
     operator in ``exact_percentiles``, which never gathers a claim type into one
     task.
     """
-    lines = _distinct_clean(spark, root).select(
+    lines = _distinct_clean(spark, root, "facility_id", "claim_type", "avg_spndg_per_ep_hospital").select(
         "source_file",
         "line_no",
         "facility_id",
@@ -369,7 +376,7 @@ FROM c GROUP BY ds
 
 def quarantine_claim_lines(lines: DataFrame) -> DataFrame:
     """One row per failing line and reason; copies of a line appear once."""
-    distinct = dedupe_lines(lines)
+    distinct = dedupe_lines(lines, columns=["ds", "facility_id", "period", "avg_spndg_per_ep_hospital"])
     service_date = parse_service_date(period_end(F.col("period")))
     reasons = F.array(
         F.when(is_blank(F.col("facility_id")), F.lit("missing_facility_id")),

@@ -48,14 +48,11 @@ def clean_claim_lines(lines: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) ->
     """Typed claims lines, one per landed line; other landed columns pass through unchanged."""
     df = normalize_headers(lines).withColumnsRenamed(SPEND_RENAMES)
     spend = {new: parse_spend(F.col(new)) for new in SPEND_RENAMES.values() if new in df.columns}
-    end_raw = period_end("period")
-    return df.withColumns(spend).withColumns(
-        {
-            "end_date_raw": end_raw,
-            "standardized_date": parse_service_date(end_raw),
-            "ingestion_timestamp": F.lit(run_ts),
-        }
-    )
+    derived = {}
+    if "period" in df.columns:
+        end_raw = period_end("period")
+        derived = {"end_date_raw": end_raw, "standardized_date": parse_service_date(end_raw)}
+    return df.withColumns(spend).withColumns({**derived, "ingestion_timestamp": F.lit(run_ts)})
 
 
 def with_date_parts(df: DataFrame, date_col: str) -> DataFrame:

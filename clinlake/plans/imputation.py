@@ -29,7 +29,10 @@ CATEGORIES = ["claim_type_key", "state_key"]
 
 def spend_features(lines: DataFrame) -> DataFrame:
     """Cleaned distinct lines with model inputs: normalised categories and log spends (null when unusable)."""
-    flagged = dedupe_lines(lines).withColumn("hospital_missing", is_spend_missing(F.col("avg_spndg_per_ep_hospital")))
+    needed = ["ds", "facility_id", "claim_type", "state", "avg_spndg_per_ep_hospital", "avg_spndg_per_ep_state",
+              "avg_spndg_per_ep_national"]
+    distinct = dedupe_lines(lines, columns=needed)
+    flagged = distinct.withColumn("hospital_missing", is_spend_missing(F.col("avg_spndg_per_ep_hospital")))
     clean = clean_claim_lines(flagged)
     return clean.select(
         "source_file",

@@ -197,7 +197,8 @@ GROUP BY 1
 def patient_claim_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per silver patient: claims lines and facilities citing them (ids ignoring case) and the service span."""
     patients = silver_patients_frame(landing.patient_bundles(spark, root)).where(F.col("patient_id").isNotNull())
-    lines = clean_claim_lines(dedupe_lines(landing.claim_rows(spark, root))).where(F.col("patient_id").isNotNull())
+    distinct = dedupe_lines(landing.claim_rows(spark, root), columns=["patient_id", "facility_id", "period"])
+    lines = clean_claim_lines(distinct).where(F.col("patient_id").isNotNull())
     facility = F.when(~is_blank(F.col("facility_id")), F.col("facility_id"))
     per_key = lines.groupBy(F.lower(F.col("patient_id")).alias("__key")).agg(
         F.count(F.lit(1)).alias("claim_lines"),

@@ -7,14 +7,14 @@ Sinks write tables with whole-table overwrite or append semantics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import normalize_header
 from clinlake.sources.landing import BUNDLE_SCHEMA, TRIALS_SCHEMA
 
-# Landing folders are ``<root>/<source>/<ds>/<file>``; the day is the parent folder.
-_DS_FROM_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+# Landing folders are ``<root>/<source>/<ds>/...``; the day is the first folder named like a date.
+_DS_FROM_PATH = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
 class HeaderCollisionError(ValueError):
@@ -40,31 +40,56 @@ def _relative(path_col, landing_root: str | None):
 
 
 def scan_csv(spark: SparkSession, paths, landing_root: str | None = None) -> DataFrame:
-    """Landed claims CSV files as claims lines: every column text, headers cleaned.
+    """Landed claims CSV files as claims lines: every column text exactly as landed, headers cleaned.
 
     Adds ``source_file`` (relative to ``landing_root`` when given), ``line_no``
     (the header is line 1, so data starts at 2; fields holding line breaks are
     not supported) and ``ds``. Doubled quotes inside fields are unescaped.
+
+    Line numbers are exact even when a large file is split across tasks: rows
+    are counted per file block (from the hidden ``_metadata`` column), the
+    blocks of each file get running offsets, and a row's number is its block's
+    offset plus its position inside the block, which one task reads in order.
     """
-    raw = spark.read.csv(paths, header=True, escape='"', inferSchema=False)
+    raw = spark.read.csv(
+        paths,
+        header=True,
+        escape='"',
+        inferSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     data = normalize_headers(raw)
-    path = F.input_file_name()
-    with_file = data.withColumn("source_file", _relative(path, landing_root))
-    # Line numbers follow file order; a file is read by one task when it is not
-    # split, which holds for files below spark.sql.files.maxPartitionBytes.
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
-    numbered = with_file.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
-    ds = F.regexp_extract("source_file", _DS_FROM_PATH, 1)
-    return numbered.select("source_file", "line_no", ds.alias("ds"), *data.columns)
+    cols = data.columns
+    located = raw.select(
+        *[F.col(f"`{r}`").alias(c) for r, c in zip(raw.columns, cols)],
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__row"),
+    )
+    blocks = located.groupBy("__file", "__block").agg(
+        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    numbered = located.join(offsets, ["__file", "__block"])
+    line_no = (F.col("__offset") + F.col("__row") - F.col("__first") + F.lit(2)).cast("long")
+    source_file = _relative(F.col("__file"), landing_root)
+    return numbered.select(
+        source_file.alias("source_file"),
+        line_no.alias("line_no"),
+        F.regexp_extract(source_file, _DS_FROM_PATH, 1).alias("ds"),
+        *cols,
+    )
 
 
 def scan_json_documents(spark: SparkSession, paths, schema: str, landing_root: str | None = None) -> DataFrame:
     """One row per whole JSON document file, read with an explicit schema.
 
     A file that is not valid JSON keeps its text in ``_corrupt_record``. Adds
-    ``source_file`` and ``ds`` from the path.
+    ``source_file`` and ``ds`` from the path. Spark refuses queries on raw JSON
+    that reference nothing but the corrupt-record column, so store the scan as
+    a landing table (``write_table``) before querying corrupt files alone.
     """
     docs = (
         spark.read.schema(schema)
@@ -73,12 +98,11 @@ def scan_json_documents(spark: SparkSession, paths, schema: str, landing_root: s
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(paths)
     )
-    path = _relative(F.input_file_name(), landing_root)
-    cols = [c for c in docs.columns]
+    path = _relative(F.col("_metadata.file_path"), landing_root)
     return docs.select(
         path.alias("source_file"),
         F.regexp_extract(path, _DS_FROM_PATH, 1).alias("ds"),
-        *cols,
+        *docs.columns,
     )
 
 

@@ -16,12 +16,12 @@ from clinlake.functions.dates import age_band, age_years, parse_partial_date
 from clinlake.operators.quality import raise_on_failures, run_rules, schema_issues
 from clinlake.operators.ranking import global_row_number
 from clinlake.plans import duckdb_sql as q
-from clinlake.plans.claims_silver import silver_claims_frame, write_silver_claims
-from clinlake.plans.patients_silver import silver_patients_frame, write_silver_patients
+from clinlake.plans.claims_silver import SILVER_CLAIMS_PATH, silver_claims_frame, write_silver_claims
+from clinlake.plans.patients_silver import SILVER_PATIENTS_PATH, silver_patients_frame, write_silver_patients
 from clinlake.plans.trials_silver import silver_trials_frame
 from clinlake.session import AS_OF_DATE, lake_path
 from clinlake.sources import landing
-from clinlake.sources.files import read_stored, write_table
+from clinlake.sources.files import is_fresh, read_stored, write_table
 
 # Status given to a study that reports none.
 UNKNOWN_STATUS = "Unknown"
@@ -212,10 +212,22 @@ def join_patients_claims(patients: DataFrame, claims: DataFrame, key: str = "pat
     return patients.join(right, [key], "inner")
 
 
+def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored silver patients and claims tables, rebuilt only when missing or older than their input."""
+    patients_path = lake_path(spark, root, *SILVER_PATIENTS_PATH)
+    if not is_fresh(spark, patients_path, [landing.table_path(root, "patient_bundles")]):
+        write_silver_patients(spark, root)
+    claims_path = lake_path(spark, root, *SILVER_CLAIMS_PATH)
+    if not is_fresh(spark, claims_path, [landing.table_path(root, "claim_rows")]):
+        write_silver_claims(spark, root)
+    patients_schema = silver_patients_frame(landing.patient_bundles(spark, root)).schema
+    claims_schema = silver_claims_frame(landing.claim_rows(spark, root)).schema
+    return read_stored(spark, patients_path, patients_schema), read_stored(spark, claims_path, claims_schema)
+
+
 def patient_claims_view(spark: SparkSession, root: str) -> DataFrame:
-    """Store silver tables, join the stored tables and store the result as a gold table."""
-    patients = write_silver_patients(spark, root)
-    claims = write_silver_claims(spark, root)
+    """Join the stored silver tables and store the result as a gold table."""
+    patients, claims = stored_silver(spark, root)
     view = join_patients_claims(patients, claims)
     return _publish(spark, root, view, "gold", "patient_claims_view")
 

@@ -153,3 +153,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """Newest modification time (ms) of a file or of the files directly in a folder; None when absent."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    times = [int(s.getModificationTime()) for s in fs.listStatus(hpath)]
+    return max(times) if times else int(status.getModificationTime())
+
+
+def is_fresh(spark: SparkSession, target: str, inputs) -> bool:
+    """True when ``target`` was committed after every input was last changed.
+
+    A table counts as committed when its ``_SUCCESS`` marker exists.
+    """
+    built = modification_time(spark, target.rstrip("/") + "/_SUCCESS")
+    if built is None:
+        return False
+    newest = [modification_time(spark, p) for p in inputs]
+    return all(t is not None and t <= built for t in newest)

@@ -116,3 +116,19 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(ca.claims_monthly_spend_trend(spark, small_dir))
     assert "ReadSchema: struct<source_file:string,line_no:bigint,period:string,claim_type:string," in plan
     assert "facility_name" not in plan
+
+
+def test_freshness_follows_input_changes(spark, scratch_dir):
+    import time
+
+    source = os.path.join(scratch_dir, "input.parquet")
+    target = os.path.join(scratch_dir, "derived")
+    spark.range(3).write.parquet(source)
+    assert not files.is_fresh(spark, target, [source])
+    time.sleep(1.1)
+    files.write_table(spark.range(2), target)
+    assert files.is_fresh(spark, target, [source])
+    time.sleep(1.1)
+    spark.range(4).write.mode("overwrite").parquet(source)
+    assert not files.is_fresh(spark, target, [source])
+    assert not files.is_fresh(spark, target, [os.path.join(scratch_dir, "missing")])

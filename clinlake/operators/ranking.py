@@ -35,7 +35,8 @@ def _range_count(total: int, rows_per_range: int, max_ranges: int) -> int:
     return max(1, min(max_ranges, math.ceil(total / max(1, rows_per_range))))
 
 
-def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges: int) -> DataFrame:
+def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges: int,
+            total: int | None = None) -> DataFrame:
     """``df`` sorted into contiguous ranges, one per partition, stored once.
 
     Adds the range id and each row's 0-based position within its range. When
@@ -43,7 +44,7 @@ def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges:
     window task (bounded by ``rows_per_range`` rows) and nothing is stored.
     """
     spark = df.sparkSession
-    n = _range_count(df.count(), rows_per_range, max_ranges)
+    n = _range_count(df.count() if total is None else total, rows_per_range, max_ranges)
     if n == 1:
         one = Window.partitionBy(F.lit(0)).orderBy(*order)
         return df.withColumn(_RANGE, F.lit(0)).withColumn(_POS, F.row_number().over(one) - F.lit(1))
@@ -111,8 +112,21 @@ def exact_percentiles(
         .groupBy(*groups, value_col)
         .agg(F.count(F.lit(1)).alias("__w"))
     )
+    total = counted.count()
+    if _range_count(total, rows_per_range, max_ranges) == 1:
+        # The size check bounds every group by rows_per_range distinct values,
+        # so each group's running total is one window partition.
+        by_group = Window.partitionBy(*groups)
+        running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+        spans = (
+            counted.withColumn("n", F.sum("__w").over(by_group))
+            .withColumn("__end", F.sum("__w").over(running))
+            .withColumn("__start", F.col("__end") - F.col("__w"))
+        )
+        return _pick_percentiles(spans, groups, value_col, probs)
+
     order = [F.col(g).asc_nulls_last() for g in groups] + [F.col(value_col).asc()]
-    ranged = _ranged(counted, order, rows_per_range, max_ranges).drop(_POS)
+    ranged = _ranged(counted, order, rows_per_range, max_ranges, total).drop(_POS)
 
     # Weight of each group inside each range: at most ranges + groups rows.
     per_range = ranged.groupBy(_RANGE, *groups).agg(F.sum("__w").alias("__rw"))
@@ -131,7 +145,11 @@ def exact_percentiles(
     within = Window.partitionBy(*key).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     cum_end = F.col("__off") + F.sum("__w").over(within)
     spans = joined.withColumn("__end", cum_end).withColumn("__start", F.col("__end") - F.col("__w"))
+    return _pick_percentiles(spans, groups, value_col, probs)
+
 
+def _pick_percentiles(spans: DataFrame, groups: list[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Interpolated percentiles from rows carrying their cumulative rank span [__start, __end) and group size n."""
     aggs, finals = [], []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(float(p))

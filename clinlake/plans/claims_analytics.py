@@ -20,7 +20,7 @@ from clinlake.operators.profile import approx_distinct_by_column, profile_column
 from clinlake.operators.ranking import exact_percentiles
 from clinlake.plans import duckdb_sql as q
 from clinlake.plans.claims_silver import claims_winning_order, clean_claim_lines
-from clinlake.session import lake_path
+from clinlake.session import ensure_checkpoint_dir, lake_path
 from clinlake.sources import landing
 from clinlake.sources.files import read_stored, write_table
 
@@ -223,13 +223,20 @@ def facility_spend_outliers(spark: SparkSession, root: str) -> DataFrame:
         _claim_type_key().alias("claim_type"),
         valid_spend(F.col("avg_spending_hospital")).alias("spend"),
     )
-    valid = lines.where(F.col("spend").isNotNull())
+    # The valid lines feed three passes and the per-type statistics two; both
+    # are stored once (reliable checkpoints) instead of being recomputed.
+    ensure_checkpoint_dir(spark)
+    valid = lines.where(F.col("spend").isNotNull()).checkpoint()
     medians = exact_percentiles(valid, ["claim_type"], "spend", [0.5]).select(
         "claim_type", F.col("p_0").alias("m")
-    )
+    ).checkpoint()
     with_m = valid.join(medians, valid["claim_type"].eqNullSafe(medians["claim_type"])).drop(medians["claim_type"])
     deviations = with_m.withColumn("dev", F.abs(F.col("spend") - F.col("m")))
-    mads = exact_percentiles(deviations, ["claim_type"], "dev", [0.5]).select("claim_type", F.col("p_0").alias("mad"))
+    mads = (
+        exact_percentiles(deviations, ["claim_type"], "dev", [0.5])
+        .select("claim_type", F.col("p_0").alias("mad"))
+        .checkpoint()
+    )
     scored = deviations.join(mads, deviations["claim_type"].eqNullSafe(mads["claim_type"])).drop(mads["claim_type"])
     score = F.col("dev") / (F.lit(MAD_SCALE) * F.col("mad"))
     return scored.where((F.col("mad") > 0) & (score > OUTLIER_SCORE)).select(

@@ -278,8 +278,7 @@ FROM v WINDOW w AS (PARTITION BY patient_id ORDER BY last_updated, ds, source_fi
 def linkage_signatures(entries: DataFrame) -> DataFrame:
     """(node, sig) for patient entries with a last name, first given name and birth date."""
     first_given = F.substring_index(F.col("first_name"), " ", 1)
-    sig = F.concat_ws(
-        "|",
+    sig = F.array(
         F.lower(F.trim(F.col("last_name"))),
         F.lower(F.trim(first_given)),
         F.col("birth_date").cast("string"),

@@ -170,3 +170,40 @@ def _pick_percentiles(spans: DataFrame, groups: list[str], value_col: str, probs
             targets = targets | ((F.col("__start") <= r) & (r < F.col("__end")))
     picked = spans.where(targets).groupBy(*groups).agg(F.max("n").alias("n"), *aggs)
     return picked.select(*groups, "n", *finals)
+
+
+def with_previous(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_by: Sequence[str],
+    columns: Sequence[str],
+    prefix: str = "prev_",
+    rows_per_range: int = ROWS_PER_RANGE,
+    max_ranges: int = MAX_RANGES,
+) -> DataFrame:
+    """Add the previous row's ``columns`` within the same key, in ``order_by`` order.
+
+    Rows are numbered over the whole table by (key, order) and joined to the row
+    numbered one less. That join is on a unique number, so it spreads evenly
+    whatever the key skew, where a window over the key would give a hot key to
+    one task. ``order_by`` (after the key) must be a total order. Adds
+    ``has_previous`` and ``<prefix><column>`` (null for a key's first row) and
+    the global number ``__seq``.
+    """
+    keys = list(key_cols)
+    numbered = global_row_number(
+        df, [*keys, *order_by], "__seq", nulls_last=True, rows_per_range=rows_per_range, max_ranges=max_ranges
+    )
+    earlier = numbered.select(
+        (F.col("__seq") + F.lit(1)).alias("__seq"),
+        *[F.col(k).alias(f"__pk{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"__pv{i}") for i, c in enumerate(columns)],
+    )
+    joined = numbered.join(earlier, "__seq", "left")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__pk{i}"))
+    out = joined.withColumn("has_previous", same)
+    for i, c in enumerate(columns):
+        out = out.withColumn(f"{prefix}{c}", F.when(F.col("has_previous"), F.col(f"__pv{i}")))
+    return out.drop(*[f"__pk{i}" for i in range(len(keys))], *[f"__pv{i}" for i in range(len(columns))])

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.dates import parse_iso_date_strict, parse_partial_date
 from clinlake.operators.dedup import latest_per_key
+from clinlake.operators.ranking import with_previous
 from clinlake.plans import duckdb_sql as q
 from clinlake.plans.trials_silver import flatten_studies
 from clinlake.sources import landing
@@ -79,14 +80,16 @@ SELECT nct_id, status, start_date_raw, last_update, source_file FROM (
 def status_transitions(studies: DataFrame) -> DataFrame:
     """Counts of (from_status, to_status) between successive reports of each study.
 
-    Reports of one study are ordered in one window partition; a study has one
-    report per dump that lists it, so its history stays small.
+    Each report is paired with the one before it for the same study through the
+    global report numbering of ``with_previous``, so a study reported very
+    often is not handled by a single task.
     """
     reports = studies.where(F.col("nct_id").isNotNull()).select(
         _norm_id().alias("nct_id"), _norm_status().alias("status"), *REPORT_ORDER
     )
-    w = Window.partitionBy("nct_id").orderBy(*[F.col(c).asc() for c in REPORT_ORDER])
-    paired = reports.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    paired = with_previous(reports, ["nct_id"], REPORT_ORDER, ["status"]).select(
+        F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
+    )
     moved = paired.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
     return moved.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 

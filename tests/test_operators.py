@@ -157,3 +157,36 @@ def test_schema_issues(spark):
     assert got == {("id", "type_mismatch", "bigint"), ("amount", "missing", None)}
     ok = spark.createDataFrame([("A1",)], "id string")
     assert schema_issues(ok, spark.createDataFrame([("c", "id", "string")], contract.schema)).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_range", [4, 1_000_000])
+def test_history_and_previous_rows_match_brute_force(spark, rows_per_range):
+    from clinlake.operators.history import scd2_versions
+    from clinlake.operators.ranking import with_previous
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(120):
+        key = "hot" if i % 3 == 0 else f"k{rng.randrange(8)}"
+        rows.append((key, i, rng.choice(["a", "b", None]), rng.choice(["x", "x", "y"])))
+    df = spark.createDataFrame(rows, "k string, t int, a string, b string")
+
+    got_prev = {r["t"]: r["prev_a"] for r in with_previous(df, ["k"], ["t"], ["a"], rows_per_range=rows_per_range).collect()}
+    by_key: dict = {}
+    for k, t, a, b in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_key.setdefault(k, []).append((t, a, b))
+    expected_prev = {}
+    expected_versions = []
+    for k, seq in by_key.items():
+        versions = []
+        for i, (t, a, b) in enumerate(seq):
+            expected_prev[t] = seq[i - 1][1] if i else None
+            if i == 0 or (a, b) != (seq[i - 1][1], seq[i - 1][2]):
+                versions.append((t, a, b))
+        for n, (t, a, b) in enumerate(versions):
+            nxt = versions[n + 1][0] if n + 1 < len(versions) else None
+            expected_versions.append((k, n + 1, a, b, t, nxt, nxt is None))
+    assert got_prev == expected_prev
+    hist = scd2_versions(df, "k", ["t"], ["a", "b"], "t", rows_per_range=rows_per_range)
+    got = sorted((tuple(r) for r in hist.collect()), key=repr)
+    assert got == sorted(expected_versions, key=repr)

@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinlake.sources.files import append_table, read_stored, table_exists, write_partitioned, write_table
 
@@ -29,6 +28,13 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by) if partition_by else None
+        self._log: list[tuple[str, int]] | None = None
+
+    def _load_log(self) -> list[tuple[str, int]]:
+        """(unit, version) of every commit, read once; this object is the table's only writer meanwhile."""
+        if self._log is None:
+            self._log = [(r["unit"], r["version"]) for r in self.commits().select("unit", "version").collect()]
+        return self._log
 
     @property
     def commits_path(self) -> str:
@@ -41,11 +47,11 @@ class SnapshotTable:
 
     def committed_units(self) -> set[str]:
         """Units already merged; one row per commit, so the set is as small as the history."""
-        return {r["unit"] for r in self.commits().select("unit").distinct().collect()}
+        return {unit for unit, _ in self._load_log()}
 
     def current_version(self) -> int | None:
-        row = self.commits().agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
+        versions = [v for _, v in self._load_log()]
+        return max(versions) if versions else None
 
     def snapshot_path(self, version: int) -> str:
         return f"{self.path}/_v{version:06d}"
@@ -69,4 +75,5 @@ class SnapshotTable:
         stamp = _dt.datetime.now(_dt.timezone.utc)
         log_row = self.spark.createDataFrame([(unit, version, stamp, note)], COMMITS_SCHEMA)
         append_table(log_row.coalesce(1), self.commits_path)
+        self._load_log().append((unit, version))
         return version

@@ -55,6 +55,7 @@ JOBS = {
     "claims_quarantine": claims_analytics.claims_quarantine,
     "profile_table": claims_analytics.profile_table,
     "approx_distinct_profile": claims_analytics.approx_distinct_profile,
+    "claims_state_code_violations": claims_analytics.claims_state_code_violations,
     "hospital_spend_imputation": imputation.hospital_spend_imputation,
     # patients
     "patient_entries_flat": patients_analytics.patient_entries_flat,
@@ -72,6 +73,7 @@ JOBS = {
     "trial_status_transitions": trials_analytics.trial_status_transitions,
     "trial_start_cohorts": trials_analytics.trial_start_cohorts,
     "profile_studies": trials_analytics.profile_studies,
+    "trial_start_date_failures": trials_analytics.trial_start_date_failures,
     # landing area and audit
     "landing_manifest": landing_audit.landing_manifest,
     "validate_sources": landing_audit.validate_sources,

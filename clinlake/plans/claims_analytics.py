@@ -475,3 +475,50 @@ FROM r
 
 
 PROFILE_TABLE_SQL = _profile_sql()
+
+
+# ---------------------------------------------------------------- state codes
+
+# Two-letter postal codes of the US states, the District of Columbia and the
+# inhabited territories, in alphabetical order.
+STATE_CODES = [
+    "AK", "AL", "AR", "AS", "AZ", "CA", "CO", "CT", "DC", "DE", "FL", "GA", "GU", "HI", "IA", "ID", "IL", "IN",
+    "KS", "KY", "LA", "MA", "MD", "ME", "MI", "MN", "MO", "MP", "MS", "MT", "NC", "ND", "NE", "NH", "NJ", "NM",
+    "NV", "NY", "OH", "OK", "OR", "PA", "PR", "RI", "SC", "SD", "TN", "TX", "UT", "VA", "VI", "VT", "WA", "WI",
+    "WV", "WY",
+]
+
+
+def claims_state_code_violations(spark: SparkSession, root: str) -> DataFrame:
+    """State texts on claims lines that are not a canonical two-letter code, with a repair and line counts.
+
+    ``issue`` is ``missing`` (null or blank), ``needs_normalising`` (a valid
+    code once trimmed and upper-cased; ``repaired`` gives it) or
+    ``unknown_code``. All lines count, repeats included.
+    """
+    lines = landing.claim_rows(spark, root)
+    canonical = F.col("state").isin(STATE_CODES)
+    counted = lines.where(~F.coalesce(canonical, F.lit(False))).groupBy("state").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    fixed = F.upper(F.trim(F.col("state")))
+    issue = (
+        F.when(is_blank(F.col("state")), F.lit("missing"))
+        .when(fixed.isin(STATE_CODES), F.lit("needs_normalising"))
+        .otherwise(F.lit("unknown_code"))
+    )
+    return counted.select(
+        "state", F.when(fixed.isin(STATE_CODES), fixed).alias("repaired"), issue.alias("issue"), "row_count"
+    )
+
+
+CLAIMS_STATE_CODE_VIOLATIONS_SQL = f"""
+WITH codes AS (SELECT unnest([{", ".join("'" + c + "'" for c in STATE_CODES)}]) AS code)
+SELECT state,
+       CASE WHEN upper(trim(state)) IN (SELECT code FROM codes) THEN upper(trim(state)) END AS repaired,
+       CASE WHEN state IS NULL OR trim(state) = '' THEN 'missing'
+            WHEN upper(trim(state)) IN (SELECT code FROM codes) THEN 'needs_normalising'
+            ELSE 'unknown_code' END AS issue,
+       count(*) AS row_count
+FROM claim_rows WHERE state IS NULL OR state NOT IN (SELECT code FROM codes) GROUP BY 1
+"""

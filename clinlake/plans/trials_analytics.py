@@ -162,3 +162,17 @@ UNION ALL SELECT 'status', count(*), count(status), 100.0 * (count(*) - count(st
 UNION ALL SELECT 'start_date', count(*), count(start_date), 100.0 * (count(*) - count(start_date)) / count(*)
 FROM silver_trials
 """
+
+
+def trial_start_date_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct start-date text (as landed; null is one group) that staging cannot parse, with study rows."""
+    studies = _studies(spark, root)
+    failed = studies.where(parse_partial_date(F.col("start_date")).isNull())
+    return failed.groupBy(F.col("start_date").alias("start_date_raw")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+TRIAL_START_DATE_FAILURES_SQL = f"""
+WITH {q.SILVER_TRIALS}
+SELECT start_date AS start_date_raw, count(*) AS row_count FROM silver_trials
+WHERE {q.partial_date('start_date')} IS NULL GROUP BY 1
+"""

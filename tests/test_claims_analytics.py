@@ -23,6 +23,7 @@ CASES = [
     (ca.claims_content_duplicates, ca.CLAIMS_CONTENT_DUPLICATES_SQL),
     (ca.claims_quarantine, ca.CLAIMS_QUARANTINE_SQL),
     (ca.profile_table, ca.PROFILE_TABLE_SQL),
+    (ca.claims_state_code_violations, ca.CLAIMS_STATE_CODE_VIOLATIONS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (ta.trial_status_transitions, ta.TRIAL_STATUS_TRANSITIONS_SQL),
     (ta.trial_start_cohorts, ta.TRIAL_START_COHORTS_SQL),
     (ta.profile_studies, ta.PROFILE_STUDIES_SQL),
+    (ta.trial_start_date_failures, ta.TRIAL_START_DATE_FAILURES_SQL),
 ]
 
 

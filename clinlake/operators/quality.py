@@ -64,9 +64,16 @@ def count_accepted_values_failures(df: DataFrame, column: str, accepted: Sequenc
     return df.agg(F.count_distinct(bad).cast("long").alias("failures"))
 
 
+def count_not_empty_failures(df: DataFrame) -> DataFrame:
+    """1 when the table has no rows, else 0."""
+    return df.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("failures"))
+
+
 def run_rule(df: DataFrame, model: str, column: str, rule: str, accepted=None) -> DataFrame:
     """One rule on one column as a one-row result in ``RULE_RESULT_COLUMNS`` shape."""
-    if rule == "not_null":
+    if rule == "not_empty":
+        counted = count_not_empty_failures(df)
+    elif rule == "not_null":
         counted = count_not_null_failures(df, column)
     elif rule == "unique":
         counted = count_unique_failures(df, column)

@@ -179,3 +179,51 @@ def is_fresh(spark: SparkSession, target: str, inputs) -> bool:
         return False
     newest = [modification_time(spark, p) for p in inputs]
     return all(t is not None and t <= built for t in newest)
+
+
+# Checksum of empty content, for files the binary reader returns no row for.
+EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
+
+
+def _normalized_path(col):
+    return F.regexp_replace(col, r"^file:/+", "/")
+
+
+def list_landing_area(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The listing of a landing folder in the ``landed_files`` shape.
+
+    ``path`` is relative to ``landing_root``; ``source`` is the folder that
+    holds the day folder, ``ds`` the first folder named like a date,
+    ``size_bytes`` the length, ``arrived_at`` the modification time and
+    ``content_md5`` the MD5 of the content. File metadata comes from the Hadoop
+    file system listing (the same listing Spark's file index makes, and the
+    only one that includes zero-byte files); checksums are computed by Spark
+    over the non-empty files.
+    """
+    jvm = spark.sparkContext._jvm
+    root_path = jvm.org.apache.hadoop.fs.Path(landing_root)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified_root = fs.makeQualified(root_path).toString().rstrip("/")
+    entries = []
+    it = fs.listFiles(root_path, True)
+    while it.hasNext():
+        status = it.next()
+        entries.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    listed = spark.createDataFrame(entries, "full_path string, size_bytes long, mtime_ms long")
+    sums = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
+        .select(_normalized_path(F.col("path")).alias("key"), F.md5("content").alias("content_md5"))
+    )
+    joined = listed.withColumn("key", _normalized_path(F.col("full_path"))).join(sums, "key", "left")
+    prefix = _normalized_path(F.lit(qualified_root + "/"))
+    relative = F.replace(F.col("key"), prefix, F.lit(""))
+    ds = F.regexp_extract(relative, _DS_FROM_PATH, 1)
+    source = F.regexp_extract(relative, r"(?:^|/)([^/]+)/[0-9]{4}-[0-9]{2}-[0-9]{2}/", 1)
+    return joined.select(
+        relative.alias("path"),
+        F.when(source != "", source).alias("source"),
+        F.when(ds != "", ds).alias("ds"),
+        "size_bytes",
+        F.timestamp_millis("mtime_ms").alias("arrived_at"),
+        F.coalesce(F.col("content_md5"), F.when(F.col("size_bytes") == 0, F.lit(EMPTY_MD5))).alias("content_md5"),
+    )

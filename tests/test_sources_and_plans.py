@@ -132,3 +132,32 @@ def test_freshness_follows_input_changes(spark, scratch_dir):
     spark.range(4).write.mode("overwrite").parquet(source)
     assert not files.is_fresh(spark, target, [source])
     assert not files.is_fresh(spark, target, [os.path.join(scratch_dir, "missing")])
+
+
+def test_landing_listing_includes_empty_files(spark, scratch_dir):
+    import hashlib
+
+    root = os.path.join(scratch_dir, "landing")
+    day = os.path.join(root, "bronze", "claims", "2026-03-01")
+    os.makedirs(day)
+    # Made-up landed files: one with content, one empty, one partial upload.
+    contents = {"hospital_claims_dataset_00.csv": b"Facility ID\n0000007\n", "empty.csv": b"", "part.csv.tmp": b"x"}
+    for name, data in contents.items():
+        with open(os.path.join(day, name), "wb") as fh:
+            fh.write(data)
+    got = {r["path"]: r for r in files.list_landing_area(spark, root).collect()}
+    assert set(got) == {f"bronze/claims/2026-03-01/{n}" for n in contents}
+    for name, data in contents.items():
+        row = got[f"bronze/claims/2026-03-01/{name}"]
+        assert (row["source"], row["ds"], row["size_bytes"]) == ("claims", "2026-03-01", len(data))
+        assert row["content_md5"] == hashlib.md5(data).hexdigest()
+        assert row["arrived_at"] is not None
+
+
+def test_not_empty_rule(spark):
+    from clinlake.operators.quality import run_rule
+
+    empty = spark.createDataFrame([], "id int")
+    full = spark.createDataFrame([(1,)], "id int")
+    assert run_rule(empty, "m", "id", "not_empty").collect()[0]["failures"] == 1
+    assert run_rule(full, "m", "id", "not_empty").collect()[0]["passed"]

@@ -1,11 +1,14 @@
 """Command line: run one job over a folder of landing tables.
 
     python -m clinlake JOB --tables DIR [--lake DIR] [--show N] [--fail-on-error]
+    python -m clinlake build-landing --raw DIR --config DIR --tables DIR
 
 ``bronze-to-silver`` builds silver claims, then silver patients, and exits
 non-zero when a step fails; ``gold`` builds staging and gold models and runs
-the quality rules; ``audit`` runs the daily ingestion audit. Any other job name
-of ``clinlake.jobs.JOBS`` prints its result.
+the quality rules; ``audit`` runs the daily ingestion audit; ``build-landing``
+scans a raw landing folder into landing tables, copying the configuration
+tables from ``--config``. Any other job name of ``clinlake.jobs.JOBS`` prints
+its result.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from clinlake.session import LAKE_DIR_CONF
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clinlake", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=sorted(JOBS) + ["bronze-to-silver", "gold", "audit"])
+    parser.add_argument("job", choices=sorted(JOBS) + ["bronze-to-silver", "gold", "audit", "build-landing"])
     parser.add_argument("--tables", required=True, help="folder holding the landing tables")
     parser.add_argument("--lake", help="root folder for stored tables (default: under the warehouse)")
+    parser.add_argument("--raw", help="raw landing folder (build-landing)")
+    parser.add_argument("--config", help="folder holding the configuration tables (build-landing)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--fail-on-error", action="store_true", help="exit non-zero when checks fail")
     args = parser.parse_args(argv)
@@ -35,7 +40,14 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(LAKE_DIR_CONF, args.lake)
     spark = builder.getOrCreate()
     try:
-        if args.job == "bronze-to-silver":
+        if args.job == "build-landing":
+            from clinlake.plans.bronze import build_landing_tables, copy_configuration
+            from clinlake.sources import landing
+
+            copy_configuration(spark, args.config, args.tables)
+            counts = build_landing_tables(spark, args.raw, landing.source_registry(spark, args.tables), args.tables)
+            result = spark.createDataFrame(sorted(counts.items()), "table_name string, rows_written long")
+        elif args.job == "bronze-to-silver":
             result = JOBS["bronze_to_silver_run"](spark, args.tables)
         elif args.job == "gold":
             from clinlake.plans.models import gold_build_and_test

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference queries that test each job.
+"""DuckDB SQL fragments used by the plain-SQL versions that test each job.
 
 Each job module states, next to its code, a plain-SQL version of what it
 returns. These fragments spell the shared cleaning rules once: spend text to

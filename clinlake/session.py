@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 LAKE_DIR_CONF = "spark.clinlake.lake.dir"
 
-# Stamp of the reference run: every row written by a batch job carries it.
+# Load stamp of the batch run: every row a batch job writes carries it.
 RUN_TIMESTAMP = _dt.datetime(2026, 3, 29, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Date that ages are measured on.
 AS_OF_DATE = _dt.date(2026, 3, 29)

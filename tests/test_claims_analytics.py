@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
+def test_job_matches_plain_sql(spark, small_dir, odd_dir, job, sql, which):
     root = small_dir if which == "small" else odd_dir
     assert_same(job(spark, root), sql, root)
 

@@ -55,3 +55,30 @@ def test_failed_sources_raise_after_logging(spark, small_dir, scratch_dir):
         la.run_ingestion_audit(spark, small_dir, days=["2026-03-02"], log_path=log, fail_on_error=True)
     logged = spark.read.schema(la.AUDIT_LOG_SCHEMA).parquet(log).where("run_id = '2026-03-02'").count()
     assert logged == 4
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from clinlake.plans import duckdb_sql as q
+    from clinlake.plans.patients_silver import silver_patients_frame
+    from clinlake.sources import landing
+    from clinlake.streaming import intake
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(la.late_file_report(spark, small_dir), la.LATE_FILE_REPORT_SQL, small_dir)
+        assert_same(la.landing_volume_daily(spark, small_dir), la.LANDING_VOLUME_DAILY_SQL, small_dir)
+        assert_same(
+            silver_patients_frame(landing.patient_bundles(spark, small_dir)),
+            f"WITH {q.SILVER_PATIENTS} SELECT * FROM silver_patients",
+            small_dir,
+        )
+        hourly = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+        from pyspark.sql import functions as F
+
+        windows = hourly.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "source").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes")
+        )
+        assert_same(windows, intake.ARRIVAL_HOURLY_COUNTS_SQL, small_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

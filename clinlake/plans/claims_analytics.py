@@ -461,7 +461,7 @@ def _profile_sql() -> str:
         distinct = f"count(DISTINCT CASE WHEN NOT {missing} THEN {text} END)" if i < 5 else "CAST(NULL AS BIGINT)"
         parts.append(
             f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) AS row_count, "
-            f"count_if({missing}) AS null_count, {inferred} AS inferred_type, {distinct} AS distinct_count FROM claim_rows"
+            f"CAST(count_if({missing}) AS BIGINT) AS null_count, {inferred} AS inferred_type, {distinct} AS distinct_count FROM claim_rows"
         )
     union = "\nUNION ALL ".join(parts)
     return f"""

@@ -398,7 +398,8 @@ def landing_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 LANDING_VOLUME_DAILY_SQL = """
-SELECT source, ds, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes, count_if(size_bytes = 0) AS empty_files,
-       count_if(CAST(CAST(arrived_at AS TIMESTAMP) AS DATE) > CAST(ds AS DATE)) AS late_files
+SELECT source, ds, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       CAST(count_if(size_bytes = 0) AS BIGINT) AS empty_files,
+       CAST(count_if(CAST(CAST(arrived_at AS TIMESTAMP) AS DATE) > CAST(ds AS DATE)) AS BIGINT) AS late_files
 FROM landed_files GROUP BY 1, 2
 """

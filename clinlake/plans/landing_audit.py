@@ -90,9 +90,13 @@ def source_day_grid(registry: DataFrame, listing: DataFrame) -> DataFrame:
     return grid
 
 
-def match_files(grid: DataFrame, listing: DataFrame) -> DataFrame:
+def template_depths(registry: DataFrame) -> list[int]:
+    """Distinct wildcard-free folder depths of the configured templates."""
+    return sorted({static_prefix_depth(r["path_template"]) for r in registry.select("path_template").collect()})
+
+
+def match_files(grid: DataFrame, listing: DataFrame, depths: list[int]) -> DataFrame:
     """(source, format, ds, path, size_bytes) for every listed path matching a grid row."""
-    depths = sorted({r["depth"] for r in grid.select("depth").distinct().collect()})
     matched = None
     for depth in depths:
         files = listing.select("path", "size_bytes", F.substring_index("path", "/", depth).alias("prefix"))
@@ -104,7 +108,7 @@ def match_files(grid: DataFrame, listing: DataFrame) -> DataFrame:
 
 def landing_manifest_frame(registry: DataFrame, listing: DataFrame) -> DataFrame:
     grid = source_day_grid(registry, listing)
-    matched = match_files(grid, listing)
+    matched = match_files(grid, listing, template_depths(registry))
     joined = grid.join(matched.drop("format"), ["source", "ds"], "left")
     agg = joined.groupBy("source", "ds", "expected").agg(
         F.count("path").alias("matched_files"),
@@ -181,7 +185,7 @@ def file_statistics(claim_lines: DataFrame, bundles: DataFrame, trials: DataFram
 def validate_frame(registry: DataFrame, listing: DataFrame, stats: DataFrame) -> DataFrame:
     """(source, ds, rows, nulls, status) for every configured source and landing day."""
     grid = source_day_grid(registry, listing)
-    matched = match_files(grid, listing)
+    matched = match_files(grid, listing, template_depths(registry))
     with_stats = matched.join(
         stats.select(F.col("source_file").alias("path"), F.col("format"), "rows", "nulls", "corrupt"),
         ["path", "format"],

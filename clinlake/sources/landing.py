@@ -107,13 +107,25 @@ def audit_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table read as a file stream: every new Parquet file named like it is a new input.
+    """A landing table read as a file stream: every new Parquet file of the table is a new input.
 
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams its parent folder filtered to the file's name.
     The schema is taken from the stored table, since file streams need one up
     front. Files are picked up in modification-time order.
     """
+    path = table_path(root, name)
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

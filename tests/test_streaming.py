@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from clinlake.plans.claims_silver import silver_claims_frame
 from clinlake.plans.patients_silver import silver_patients_frame
 from clinlake.plans.trials_analytics import TRIAL_LATEST_STATUS_SQL
@@ -47,3 +51,44 @@ def test_incremental_ingest_logs_each_file_once(spark, small_dir):
 def test_arrival_hourly_counts(spark, small_dir):
     assert_same(intake.arrival_hourly_counts(spark, small_dir), intake.ARRIVAL_HOURLY_COUNTS_SQL, small_dir)
     assert_same(intake.arrival_hourly_counts(spark, small_dir), intake.ARRIVAL_HOURLY_COUNTS_SQL, small_dir)
+
+
+def _copy_tables(spark, source, target, days):
+    """Land the given days of each landing table as new part files of a folder-shaped table."""
+    import shutil
+
+    for name in ["source_registry", "schema_contracts", "quality_rules", "audit_history"]:
+        dst = f"{target}/{name}.parquet"
+        if not os.path.exists(dst):
+            shutil.copy(f"{source}/{name}.parquet", dst)
+    for name in ["claim_rows", "patient_bundles", "trial_documents", "landed_files"]:
+        for day in days:
+            df = spark.read.parquet(f"{source}/{name}.parquet").where(F.col("ds") == day)
+            df.coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
+
+
+def _part_files(folder):
+    return len([f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet")])
+
+
+def test_streams_take_new_files_only_and_end_equal_to_batch(spark, tiny_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "landing")
+    os.makedirs(root)
+    days = sorted(r["ds"] for r in spark.read.parquet(f"{tiny_dir}/landed_files.parquet").select("ds").distinct().collect())
+    half = len(days) // 2
+    _copy_tables(spark, tiny_dir, root, days[:half])
+    claims = upserts.stream_claims(spark, root, max_files_per_trigger=1)
+    patients = upserts.stream_patients(spark, root, max_files_per_trigger=1)
+    first_claims = claims.commits().count()
+    assert first_claims == _part_files(f"{root}/claim_rows.parquet") > 1
+    first_intake = intake.incremental_ingest(spark, root).count()
+    _copy_tables(spark, tiny_dir, root, days[half:])
+    claims = upserts.stream_claims(spark, root, max_files_per_trigger=1)
+    patients = upserts.stream_patients(spark, root, max_files_per_trigger=1)
+    assert claims.commits().count() == _part_files(f"{root}/claim_rows.parquet") > first_claims
+    assert_same(intake.incremental_ingest(spark, root), intake.INCREMENTAL_INGEST_SQL, tiny_dir)
+    assert intake.incremental_ingest(spark, root).count() > first_intake
+    assert _rows(claims.read()) == _rows(silver_claims_frame(landing.claim_rows(spark, tiny_dir)))
+    got_patients = patients.read().select(*silver_patients_frame(landing.patient_bundles(spark, tiny_dir)).columns)
+    assert _rows(got_patients) == _rows(silver_patients_frame(landing.patient_bundles(spark, tiny_dir)))
+    assert_same(upserts.trials_stream_latest(spark, root), TRIAL_LATEST_STATUS_SQL, tiny_dir)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.operators.ranking import ROWS_PER_RANGE, global_row_number, with_previous
+from clinlake.operators.ranking import ROWS_PER_RANGE, fits_one_range, global_row_number, with_previous
 
 
 def scd2_versions(
@@ -30,13 +30,26 @@ def scd2_versions(
     No key is processed by a single task: observations and then versions are
     numbered over the whole table, and neighbours are found by joining on the
     number minus one; a version's number within its key is its global number
-    minus the key's first one.
+    minus the key's first one. Input that a count proves small enough for one
+    task uses windows over the key instead.
     """
     observed = with_previous(df, [key], order_by, attributes, rows_per_range=rows_per_range)
     changed = ~F.col("has_previous")
     for a in attributes:
         changed = changed | ~F.col(a).eqNullSafe(F.col(f"prev_{a}"))
     starts = observed.where(changed).select(key, *attributes, *order_by, F.col(effective).alias("valid_from"))
+    if fits_one_range(starts, rows_per_range):
+        # Bounded by the count: number each key's versions with a window over the key.
+        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+        valid_to = F.lead("valid_from").over(w)
+        return starts.select(
+            key,
+            F.row_number().over(w).cast("int").alias("version_no"),
+            *attributes,
+            "valid_from",
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
     numbered = global_row_number(starts, [key, *order_by], "__vseq", rows_per_range=rows_per_range)
     first = numbered.groupBy(key).agg(F.min("__vseq").alias("__first"))
     following = numbered.select(

@@ -60,6 +60,11 @@ def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges:
     return stored.withColumn(_RANGE, pid).withColumn(_POS, pos)
 
 
+def fits_one_range(df: DataFrame, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> bool:
+    """True when ``df`` has at most ``rows_per_range`` rows, counted; such input may sit in one task."""
+    return _range_count(df.count(), rows_per_range, max_ranges) == 1
+
+
 def global_row_number(
     df: DataFrame,
     order_by: Sequence[str],
@@ -191,6 +196,13 @@ def with_previous(
     the global number ``__seq``.
     """
     keys = list(key_cols)
+    if fits_one_range(df, rows_per_range, max_ranges):
+        # The size check bounds every key's history, so a window over the key is safe.
+        w = Window.partitionBy(*keys).orderBy(*_order_columns([*keys, *order_by], True))
+        out = df.withColumn("has_previous", F.row_number().over(w) > 1)
+        for c in columns:
+            out = out.withColumn(f"{prefix}{c}", F.when(F.col("has_previous"), F.lag(c).over(w)))
+        return out
     numbered = global_row_number(
         df, [*keys, *order_by], "__seq", nulls_last=True, rows_per_range=rows_per_range, max_ranges=max_ranges
     )

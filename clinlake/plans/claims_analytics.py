@@ -111,7 +111,7 @@ def facility_spend_index(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.col("fid").alias("facility_id"))
         .agg(F.count(hosp).alias("valid_rows"), F.avg(hosp).alias("avg_hospital_spend"), F.avg(state).alias("avg_state_spend"))
     )
-    return agg.withColumn("spend_index", F.col("avg_hospital_spend") / F.col("avg_state_spend"))
+    return agg.withColumn("spend_index", F.try_divide(F.col("avg_hospital_spend"), F.col("avg_state_spend")))
 
 
 FACILITY_SPEND_INDEX_SQL = f"""
@@ -238,7 +238,7 @@ def facility_spend_outliers(spark: SparkSession, root: str) -> DataFrame:
         .checkpoint()
     )
     scored = deviations.join(mads, deviations["claim_type"].eqNullSafe(mads["claim_type"])).drop(mads["claim_type"])
-    score = F.col("dev") / (F.lit(MAD_SCALE) * F.col("mad"))
+    score = F.try_divide(F.col("dev"), F.lit(MAD_SCALE) * F.col("mad"))
     return scored.where((F.col("mad") > 0) & (score > OUTLIER_SCORE)).select(
         "source_file", "line_no", "facility_id", "claim_type", "spend", score.alias("score")
     )

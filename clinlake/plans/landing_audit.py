@@ -51,7 +51,7 @@ def static_prefix_depth(template: str) -> int:
 
 def landing_days(listing: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest listed ``ds``, as ``ds`` text."""
-    bounds = listing.agg(F.min(F.to_date("ds")).alias("lo"), F.max(F.to_date("ds")).alias("hi"))
+    bounds = listing.agg(F.min(F.try_to_date(F.col("ds"), "yyyy-MM-dd")).alias("lo"), F.max(F.try_to_date(F.col("ds"), "yyyy-MM-dd")).alias("hi"))
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("d")).select(
         F.date_format("d", "yyyy-MM-dd").alias("ds")
     )
@@ -361,7 +361,7 @@ APPEND_AUDIT_LOG_SQL = VALIDATE_SOURCES_SQL.replace(
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Files that arrived on or after the day after their landing day, with days late."""
     files = landing.landed_files(spark, root)
-    days_late = F.datediff(utc_date(F.col("arrived_at")), F.to_date("ds"))
+    days_late = F.datediff(utc_date(F.col("arrived_at")), F.try_to_date(F.col("ds"), "yyyy-MM-dd"))
     return files.where(days_late >= 1).select("path", "source", "ds", "arrived_at", days_late.cast("int").alias("days_late"))
 
 
@@ -392,7 +392,7 @@ FROM landed_files WHERE size_bytes > 0 GROUP BY 1 HAVING count(*) >= 2
 def landing_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Files, bytes, empty files and late arrivals per source folder and landing day."""
     files = landing.landed_files(spark, root)
-    late = utc_date(F.col("arrived_at")) > F.to_date("ds")
+    late = utc_date(F.col("arrived_at")) > F.try_to_date(F.col("ds"), "yyyy-MM-dd")
     return files.groupBy("source", "ds").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").cast("long").alias("bytes"),

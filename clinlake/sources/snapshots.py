@@ -7,11 +7,22 @@ snapshot it produced. Readers use the snapshot named by the newest commit, so a
 job that stops halfway leaves the last committed snapshot in place, and a unit
 already in the log is never merged twice. With Delta Lake available, the same
 jobs map onto ``MERGE INTO`` and its transaction log.
+
+A partitioned table is copy-on-write per partition. A keyed merge
+(:meth:`SnapshotTable.upsert`) rewrites only the partitions that hold an
+incoming row or a stored row of an incoming key; its snapshot folder holds just
+those partitions, and a manifest (``_m000002``, one row per partition)
+records which snapshot holds each partition of the new version. Reading a
+version scans the partition folders its manifest names. When a version would
+span more than ``MAX_SNAPSHOTS_READ`` snapshot folders, the merge rewrites the
+whole table once instead, which folds the table back into one folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +30,12 @@ from clinlake.sources.files import append_table, read_stored, table_exists, writ
 
 COMMITS_SCHEMA = "unit string, version int, committed_at timestamp, note string"
 
+# Snapshot folders one version may be spread over before a merge rewrites the whole table.
+MAX_SNAPSHOTS_READ = 16
+
+# Folder name Spark gives a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SnapshotTable:
     """A table at ``path`` whose content changes only by whole committed snapshots."""
@@ -29,6 +46,7 @@ class SnapshotTable:
         self.schema = schema
         self.partition_by = list(partition_by) if partition_by else None
         self._log: list[tuple[str, int]] | None = None
+        self._manifests: dict[int, dict[tuple, int] | None] = {}
 
     def _load_log(self) -> list[tuple[str, int]]:
         """(unit, version) of every commit, read once; this object is the table's only writer meanwhile."""
@@ -56,24 +74,159 @@ class SnapshotTable:
     def snapshot_path(self, version: int) -> str:
         return f"{self.path}/_v{version:06d}"
 
+    def manifest_path(self, version: int) -> str:
+        return f"{self.path}/_m{version:06d}"
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def _column_names(self) -> list[str]:
+        return [f.name for f in self._empty().schema.fields]
+
+    # ------------------------------------------------------------ manifests
+
+    def _manifest_schema(self) -> str:
+        types = {f.name: f.dataType.simpleString() for f in self._empty().schema.fields}
+        return ", ".join([f"{c} {types[c]}" for c in self.partition_by] + ["holder int"])
+
+    def manifest(self, version: int) -> dict[tuple, int] | None:
+        """Partition values to the snapshot holding them, for a version written by a partial merge.
+
+        None for tables written before manifests existed, whose version folder holds every
+        partition. One row per partition, so the manifest is as small as the partition count.
+        """
+        if version not in self._manifests:
+            found = None
+            if self.partition_by and table_exists(self.spark, self.manifest_path(version)):
+                rows = read_stored(self.spark, self.manifest_path(version), self._manifest_schema()).collect()
+                found = {tuple(r[c] for c in self.partition_by): r["holder"] for r in rows}
+            self._manifests[version] = found
+        return self._manifests[version]
+
+    def _partitions_in(self, df: DataFrame) -> list[tuple]:
+        """Distinct partition values of ``df``; bounded by the table's partition count."""
+        return [tuple(r) for r in df.select(*self.partition_by).distinct().collect()]
+
+    def _written_partitions(self, version: int) -> list[tuple]:
+        """Partition values of the folders in a snapshot, from the file system listing alone."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = "/".join([self.snapshot_path(version)] + ["*=*"] * len(self.partition_by))
+        hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        kinds = {f.name: f.dataType.typeName() for f in self._empty().schema.fields}
+        found = []
+        for status in fs.globStatus(hpath) or []:
+            if not status.isDirectory():
+                continue
+            names = status.getPath().toString().rstrip("/").split("/")[-len(self.partition_by):]
+            found.append(tuple(self._partition_value(c, n.split("=", 1)[1], kinds[c])
+                               for c, n in zip(self.partition_by, names)))
+        return found
+
+    @staticmethod
+    def _partition_value(column: str, text: str, kind: str):
+        if text == NULL_PARTITION:
+            return None
+        if kind in ("integer", "long", "short", "byte"):
+            return int(text)
+        raise TypeError(f"partition column {column} of type {kind} is not supported")
+
+    def _holders(self, version: int) -> dict[tuple, int]:
+        listed = self.manifest(version)
+        if listed is not None:
+            return listed
+        return {p: version for p in self._written_partitions(version)}
+
+    def _partition_folder(self, holder: int, values: tuple) -> str:
+        parts = [f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(self.partition_by, values)]
+        return "/".join([self.snapshot_path(holder), *parts])
+
+    def _read_partitions(self, held: dict[tuple, int]) -> DataFrame:
+        """Rows of the given partitions, each read from the snapshot folder holding it."""
+        by_holder: dict[int, list[tuple]] = {}
+        for values, holder in held.items():
+            by_holder.setdefault(holder, []).append(values)
+        frames = [
+            self.spark.read.schema(self.schema)
+            .option("basePath", self.snapshot_path(holder))
+            .parquet(*[self._partition_folder(holder, v) for v in sorted(parts, key=repr)])
+            for holder, parts in sorted(by_holder.items())
+        ]
+        if not frames:
+            return self._empty()
+        return reduce(DataFrame.unionByName, frames).select(*self._column_names())
+
+    # ------------------------------------------------------------ reads and writes
+
     def read(self) -> DataFrame:
         """The newest committed snapshot, or an empty frame of the table schema."""
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return read_stored(self.spark, self.snapshot_path(version), self.schema)
+            return self._empty()
+        listed = self.manifest(version)
+        if listed is None or set(listed.values()) <= {version}:
+            return read_stored(self.spark, self.snapshot_path(version), self.schema)
+        return self._read_partitions(listed)
+
+    def _log_commit(self, unit: str, version: int, note: str | None) -> None:
+        stamp = _dt.datetime.now(_dt.timezone.utc)
+        log_row = self.spark.createDataFrame([(unit, version, stamp, note)], COMMITS_SCHEMA)
+        append_table(log_row.coalesce(1), self.commits_path)
+        self._load_log().append((unit, version))
 
     def commit(self, content: DataFrame, unit: str, note: str | None = None) -> int:
         """Write ``content`` as the next snapshot, then record ``unit`` in the commit log."""
         version = (self.current_version() or 0) + 1
         target = self.snapshot_path(version)
-        ordered = content.select(*[f.name for f in self.spark.createDataFrame([], self.schema).schema.fields])
+        ordered = content.select(*self._column_names())
         if self.partition_by:
             write_partitioned(ordered, target, self.partition_by)
+            self._write_manifest(version, {p: version for p in self._written_partitions(version)})
         else:
             write_table(ordered, target)
-        stamp = _dt.datetime.now(_dt.timezone.utc)
-        log_row = self.spark.createDataFrame([(unit, version, stamp, note)], COMMITS_SCHEMA)
-        append_table(log_row.coalesce(1), self.commits_path)
-        self._load_log().append((unit, version))
+        self._log_commit(unit, version, note)
         return version
+
+    def _write_manifest(self, version: int, manifest: dict[tuple, int]) -> None:
+        """Store the manifest of ``version``, replacing any left by a run that stopped before committing."""
+        rows = [(*p, h) for p, h in sorted(manifest.items(), key=repr)]
+        write_table(self.spark.createDataFrame(rows, self._manifest_schema()).coalesce(1), self.manifest_path(version))
+        self._manifests[version] = manifest
+
+    def upsert(self, incoming: DataFrame, keys: Sequence[str],
+               merge: Callable[[DataFrame, DataFrame], DataFrame], unit: str, note: str | None = None) -> int:
+        """Merge ``incoming`` by ``keys``, rewriting only the partitions the merge can change.
+
+        ``merge(stored, incoming)`` returns the merged rows of the stored rows it
+        is given; it must keep at most one row per key. The stored rows given to
+        it are those of the touched partitions: every partition that holds an
+        incoming row or a stored row whose key (nulls equal) is incoming. Every
+        row whose winner can change lies there, and a key's old row is dropped
+        even when its new winner moves to another partition. Untouched
+        partitions stay where they are and are referenced by the new manifest.
+        """
+        version = self.current_version()
+        if not self.partition_by or version is None:
+            return self.commit(merge(self.read(), incoming), unit, note)
+        held = self._holders(version)
+        if len(set(held.values())) >= MAX_SNAPSHOTS_READ:
+            return self.commit(merge(self.read(), incoming), unit, note)
+        stored = self.read()
+        incoming_keys = incoming.select(*keys).distinct()
+        matched = stored.join(
+            incoming_keys, reduce(lambda a, b: a & b, [stored[k].eqNullSafe(incoming_keys[k]) for k in keys]),
+            "left_semi",
+        )
+        parts = self.partition_by
+        touched = set(self._partitions_in(incoming.select(*parts).unionByName(matched.select(*parts))))
+        kept = {p: h for p, h in held.items() if p not in touched}
+        rewritten = {p: h for p, h in held.items() if p in touched}
+        merged = merge(self._read_partitions(rewritten), incoming).select(*self._column_names())
+        new_version = version + 1
+        target = self.snapshot_path(new_version)
+        write_partitioned(merged, target, self.partition_by)
+        manifest = dict(kept)
+        manifest.update({p: new_version for p in self._written_partitions(new_version)})
+        self._write_manifest(new_version, manifest)
+        self._log_commit(unit, new_version, note)
+        return new_version

@@ -34,22 +34,31 @@ def _now() -> _dt.datetime:
 def run_merge_stream(
     stream: DataFrame,
     table: SnapshotTable,
-    merge_batch: Callable[[DataFrame, DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     checkpoint: str,
     note: Callable[[DataFrame], str | None] | None = None,
 ) -> SnapshotTable:
-    """Merge every available micro-batch of ``stream`` into ``table``, then stop.
-
-    ``merge_batch(stored, batch)`` returns the new table content. A batch id
-    already in the commit log is skipped, which makes replays after a failure
-    exactly-once.
+    """Merge every available micro-batch of ``stream`` into ``table`` by ``keys``, then stop.
+
+    ``prepare(batch)`` turns a micro-batch into the rows to merge, and
+    ``merge(stored, incoming)`` keeps the winning row per key; only the
+    partitions the batch touches are rewritten. The prepared rows are cached
+    while the merge passes over them (a lost block is recomputed from the
+    batch's files). A batch id already in the commit log is skipped, which
+    makes replays after a failure exactly-once.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id}"
         if unit in table.committed_units():
             return
-        table.commit(merge_batch(table.read(), batch), unit, note(batch) if note else None)
+        incoming = prepare(batch).persist()
+        try:
+            table.upsert(incoming, keys, merge, unit, note(batch) if note else None)
+        finally:
+            incoming.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -67,10 +76,11 @@ def stream_claims(spark: SparkSession, root: str, max_files_per_trigger: int | N
     table = SnapshotTable(spark, lake_path(spark, root, "stream", "silver_claims"), schema, ["year", "month"])
     stream = landing.stream_table(spark, root, "claim_rows", max_files_per_trigger)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_claims(stored, silver_claims_frame(batch, run_ts=_now()))
+    def prepare(batch: DataFrame) -> DataFrame:
+        return silver_claims_frame(batch, run_ts=_now())
 
-    return run_merge_stream(stream, table, merge, stream_checkpoint(spark, root, "silver_claims"))
+    return run_merge_stream(stream, table, prepare, ["facility_id"], merge_claims,
+                            stream_checkpoint(spark, root, "silver_claims"))
 
 
 def claims_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -84,13 +94,14 @@ def stream_patients(spark: SparkSession, root: str, max_files_per_trigger: int |
     table = SnapshotTable(spark, lake_path(spark, root, "stream", "silver_patients"), schema, ["year", "month"])
     stream = landing.stream_table(spark, root, "patient_bundles", max_files_per_trigger)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return merge_patients(stored, patient_day_winners(batch, _now()))
+    def prepare(batch: DataFrame) -> DataFrame:
+        return patient_day_winners(batch, _now())
 
     def corrupt_count(batch: DataFrame) -> str:
         return f"corrupt_bundles={batch.where(F.col('_corrupt_record').isNotNull()).count()}"
 
-    return run_merge_stream(stream, table, merge, stream_checkpoint(spark, root, "silver_patients"), corrupt_count)
+    return run_merge_stream(stream, table, prepare, ["patient_id"], merge_patients,
+                            stream_checkpoint(spark, root, "silver_patients"), corrupt_count)
 
 
 def patients_stream_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -104,11 +115,14 @@ def stream_trials(spark: SparkSession, root: str, max_files_per_trigger: int | N
     table = SnapshotTable(spark, lake_path(spark, root, "stream", "trial_registry"), schema)
     stream = landing.stream_table(spark, root, "trial_documents", max_files_per_trigger)
 
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        incoming = study_reports(flatten_studies(batch))
+    def prepare(batch: DataFrame) -> DataFrame:
+        return study_reports(flatten_studies(batch))
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(incoming), ["nct_id"], report_winning_order())
 
-    return run_merge_stream(stream, table, merge, stream_checkpoint(spark, root, "trial_registry"))
+    return run_merge_stream(stream, table, prepare, ["nct_id"], merge,
+                            stream_checkpoint(spark, root, "trial_registry"))
 
 
 def trials_stream_latest(spark: SparkSession, root: str) -> DataFrame:

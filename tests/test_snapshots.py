@@ -1,0 +1,91 @@
+"""Snapshot tables: keyed merges rewrite only touched partitions and equal a brute-force merge."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from clinlake.sources import snapshots
+from clinlake.sources.snapshots import SnapshotTable
+
+SCHEMA = "k string, v int, stamp int, year int, month int"
+
+
+def _merge(stored, incoming):
+    w = Window.partitionBy("k").orderBy(F.col("stamp").desc())
+    both = stored.unionByName(incoming)
+    return both.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+
+
+def _brute(batches):
+    """Latest row per key (None one key) over all batches, by plain Python."""
+    best = {}
+    for batch in batches:
+        for row in batch:
+            if row[0] not in best or row[2] > best[row[0]][2]:
+                best[row[0]] = row
+    return sorted(best.values(), key=repr)
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.select("k", "v", "stamp", "year", "month").collect()), key=repr)
+
+
+def _folders(path):
+    found = set()
+    for year in os.listdir(path):
+        if year.startswith("year="):
+            for month in os.listdir(os.path.join(path, year)):
+                found.add(f"{year}/{month}")
+    return found
+
+
+def test_upsert_rewrites_touched_partitions_only(spark, scratch_dir):
+    table = SnapshotTable(spark, scratch_dir + "/t", SCHEMA, ["year", "month"])
+    day1 = [("a", 1, 1, 2020, 1), ("b", 2, 1, 2020, 2), ("c", 3, 1, 2021, 5), (None, 4, 1, 2021, 5),
+            ("d", 5, 1, None, None)]
+    # "a" moves from 2020/1 to 2022/3, the null key is replaced, "c" loses to its stored row.
+    day2 = [("a", 10, 2, 2022, 3), (None, 40, 2, 2021, 5), ("c", 30, 0, 2020, 2)]
+    day3 = [("d", 50, 3, None, None), ("e", 6, 3, 2020, 1)]
+    batches = [day1, day2, day3]
+    for i, batch in enumerate(batches):
+        table.upsert(spark.createDataFrame(batch, SCHEMA), ["k"], _merge, f"day{i + 1}")
+    assert _rows(table.read()) == _brute(batches)
+    # Day 2 touched 2022/3 (new row), 2021/5 (null key and stored "c"), 2020/1 (stored "a"), 2020/2 (incoming "c").
+    assert _folders(table.snapshot_path(2)) == {"year=2022/month=3", "year=2021/month=5", "year=2020/month=2"}
+    assert (2020, 1) not in table.manifest(2)
+    # Day 3 leaves 2021/5, 2020/2 and 2022/3 where day 2 wrote them.
+    assert table.manifest(3)[(2021, 5)] == 2
+    assert table.manifest(3)[(2022, 3)] == 2
+    assert _folders(table.snapshot_path(3)) == {"year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__",
+                                                "year=2020/month=1"}
+    # A fresh reader sees the same committed content.
+    again = SnapshotTable(spark, scratch_dir + "/t", SCHEMA, ["year", "month"])
+    assert _rows(again.read()) == _brute(batches)
+
+
+def test_upsert_compacts_when_spread_over_many_snapshots(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_SNAPSHOTS_READ", 3)
+    table = SnapshotTable(spark, scratch_dir + "/t", SCHEMA, ["year", "month"])
+    batches = [[(f"k{i}", i, i, 2000 + i, 1)] for i in range(5)]
+    for i, batch in enumerate(batches):
+        table.upsert(spark.createDataFrame(batch, SCHEMA), ["k"], _merge, f"day{i}")
+    holders = set(table.manifest(table.current_version()).values())
+    assert len(holders) < 3
+    assert _rows(table.read()) == _brute(batches)
+
+
+def test_unpartitioned_upsert_rewrites_whole_table(spark, scratch_dir):
+    schema = "k string, v int, stamp int"
+    table = SnapshotTable(spark, scratch_dir + "/t", schema)
+
+    def merge(stored, incoming):
+        w = Window.partitionBy("k").orderBy(F.col("stamp").desc())
+        return stored.unionByName(incoming).withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r")
+
+    table.upsert(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), ["k"], merge, "u1")
+    table.upsert(spark.createDataFrame([("a", 3, 2)], schema), ["k"], merge, "u2")
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, 2), ("b", 2, 1)]
+    assert table.manifest(2) is None

@@ -74,6 +74,7 @@ JOBS = {
     "trial_start_cohorts": trials_analytics.trial_start_cohorts,
     "profile_studies": trials_analytics.profile_studies,
     "trial_start_date_failures": trials_analytics.trial_start_date_failures,
+    "patient_duplicate_entries": patients_analytics.patient_duplicate_entries,
     # landing area and audit
     "landing_manifest": landing_audit.landing_manifest,
     "validate_sources": landing_audit.validate_sources,

@@ -232,6 +232,50 @@ WHERE p.patient_id IS NOT NULL
 # ---------------------------------------------------------------- history and linkage
 
 
+# Attributes that silver patients keeps from an entry; two entries with the same
+# stamp that differ in any of them leave the winner to the tie-breakers alone.
+TIE_ATTRIBUTES = ["birth_date_raw", "gender", "last_name", "first_name"]
+
+
+def patient_stamp_ties(bundles: DataFrame) -> DataFrame:
+    """Patient ids whose entries in several bundles share a lastUpdated stamp but differ in attributes.
+
+    Silver patients keeps the entry with the latest stamp; for these groups the
+    stamp cannot decide, so landing day, file name and entry position pick the
+    winner. Each row is one (patient id, stamp) group with its entry, bundle and
+    attribute-version counts. The grouping is a hash aggregate with partial
+    steps before the shuffle, so a patient id with very many entries is reduced
+    in every map task.
+    """
+    entries = patient_entries(bundles).where(F.col("patient_id").isNotNull() & F.col("last_updated").isNotNull())
+    version = F.struct(*[F.col(c) for c in TIE_ATTRIBUTES])
+    grouped = entries.groupBy("patient_id", "last_updated").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.countDistinct("source_file").alias("bundles"),
+        F.countDistinct(version).alias("versions"),
+    )
+    return grouped.where((F.col("bundles") >= 2) & (F.col("versions") >= 2))
+
+
+def patient_duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolvable same-stamp patient versions across bundles, to audit the silver tie-break."""
+    return patient_stamp_ties(landing.patient_bundles(spark, root))
+
+
+_TIE_VERSION_SQL = "struct_pack(" + ", ".join(f"{c} := {c}" for c in TIE_ATTRIBUTES) + ")"
+
+PATIENT_DUPLICATE_ENTRIES_SQL = f"""
+WITH {q.PATIENT_ENTRIES}
+SELECT patient_id, last_updated, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS bundles,
+       CAST(count(DISTINCT {_TIE_VERSION_SQL}) AS BIGINT) AS versions
+FROM patient_entries
+WHERE patient_id IS NOT NULL AND last_updated IS NOT NULL
+GROUP BY patient_id, last_updated
+HAVING count(DISTINCT source_file) >= 2 AND count(DISTINCT {_TIE_VERSION_SQL}) >= 2
+"""
+
+
 def patient_history(bundles: DataFrame) -> DataFrame:
     """Type-2 versions of each patient's gender, birth date text and name JSON."""
     entries = (

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake.plans import duckdb_sql as q
 from clinlake.plans import patients_analytics as pa
@@ -24,6 +27,7 @@ CASES = [
     (ta.trial_start_cohorts, ta.TRIAL_START_COHORTS_SQL),
     (ta.profile_studies, ta.PROFILE_STUDIES_SQL),
     (ta.trial_start_date_failures, ta.TRIAL_START_DATE_FAILURES_SQL),
+    (pa.patient_duplicate_entries, pa.PATIENT_DUPLICATE_ENTRIES_SQL),
 ]
 
 
@@ -91,3 +95,19 @@ def test_components_link_transitively(spark):
     assert got == {
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "x": ("x", 2), "y": ("x", 2), "z": ("z", 1), "w": ("w", 1)
     }
+
+
+def test_stamp_ties_on_resent_bundles(spark, small_dir, scratch_dir):
+    """Resend every bundle with the same stamps but a changed gender (made up for the test)."""
+    from clinlake.sources import landing
+
+    bundles = landing.patient_bundles(spark, small_dir)
+    resent = (
+        bundles.where(F.col("_corrupt_record").isNull())
+        .withColumn("source_file", F.concat("source_file", F.lit(".resend")))
+        .withColumn("entry", F.transform("entry", lambda e: e.withField("resource.gender", F.lit("changed"))))
+    )
+    bundles.unionByName(resent).write.parquet(os.path.join(scratch_dir, "patient_bundles.parquet"))
+    got = pa.patient_duplicate_entries(spark, scratch_dir)
+    assert got.count() > 0
+    assert_same(got, pa.PATIENT_DUPLICATE_ENTRIES_SQL, scratch_dir)

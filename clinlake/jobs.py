@@ -75,6 +75,7 @@ JOBS = {
     "profile_studies": trials_analytics.profile_studies,
     "trial_start_date_failures": trials_analytics.trial_start_date_failures,
     "patient_duplicate_entries": patients_analytics.patient_duplicate_entries,
+    "facility_resend_changes": claims_analytics.facility_resend_changes,
     # landing area and audit
     "landing_manifest": landing_audit.landing_manifest,
     "validate_sources": landing_audit.validate_sources,

@@ -522,3 +522,65 @@ SELECT state,
        count(*) AS row_count
 FROM claim_rows WHERE state IS NULL OR state NOT IN (SELECT code FROM codes) GROUP BY 1
 """
+
+
+# A landed claims file whose name (before the extension) ends with this marker
+# resends part of its landing day's lines, with new line numbers.
+RESEND_MARKER = "_resend"
+
+# Cleaned values that make up a silver claims row's content, lineage aside.
+CLAIM_CONTENT_COLUMNS = [
+    "facility_name", "state", "period", "claim_type", "avg_spending_hospital", "avg_spending_state",
+    "avg_spending_national", "percent_of_spndg_hospital", "patient_id", "end_date_raw", "standardized_date",
+]
+
+
+def is_resend_file(path) -> F.Column:
+    """True for files whose name, without its extension, ends with the resend marker."""
+    return path.rlike(RESEND_MARKER + r"(\.[^/.]*)?$")
+
+
+def resend_winner_changes(lines: DataFrame) -> DataFrame:
+    """Facilities whose winning silver row a day's resend files replace, one row per (day, facility).
+
+    Silver keeps the latest line per facility id (null one key). Just before a
+    day's resend files are merged, the winner is the best line of all earlier
+    days and of the day's other files; the resend changes the table where its
+    best line beats that. One aggregate (partial before its shuffle) reduces
+    the lines to the best resent and best other line per (day, facility); the
+    winner over earlier days is a running maximum over those day rows, so a
+    facility's window holds at most one row per landing day, however many
+    lines it has. The table is scanned once and nothing is joined.
+    ``content_changed`` tells whether the new row differs in any cleaned value
+    or only in its file and line number.
+    """
+    # Copies of a line are identical, so the maxima below need no copy removal first.
+    clean = clean_claim_lines(lines)
+    resend = is_resend_file(F.col("source_file"))
+    ranked = F.struct(
+        F.struct(*[F.col(c) for c in ["standardized_date", "ds", "source_file", "line_no"]]).alias("rank"),
+        F.struct(*[F.col(c) for c in CLAIM_CONTENT_COLUMNS]).alias("content"),
+    )
+    per_day = clean.groupBy("ds", "facility_id").agg(
+        F.max(F.when(resend, ranked)).alias("resent"),
+        F.max(F.when(~resend, ranked)).alias("original"),
+    )
+    earlier = Window.partitionBy("facility_id").orderBy("ds").rowsBetween(Window.unboundedPreceding, -1)
+    resend_days = per_day.withColumn("prior", F.max(F.greatest("resent", "original")).over(earlier)).where(
+        F.col("resent").isNotNull()
+    )
+    before = F.greatest(F.col("prior"), F.col("original"))
+    return resend_days.withColumn("before", before).where(F.col("before").isNull() | (F.col("resent") > F.col("before"))).select(
+        "ds",
+        "facility_id",
+        F.col("before.rank.source_file").alias("replaced_source_file"),
+        F.col("before.rank.line_no").alias("replaced_line_no"),
+        F.col("resent.rank.source_file").alias("resend_source_file"),
+        F.col("resent.rank.line_no").alias("resend_line_no"),
+        (~F.col("before.content").eqNullSafe(F.col("resent.content"))).alias("content_changed"),
+    )
+
+
+def facility_resend_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of late corrections: where merging a day's resend files changes the silver claims winner."""
+    return resend_winner_changes(landing.claim_rows(spark, root))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 
 from clinlake.plans import claims_analytics as ca
@@ -68,3 +71,72 @@ def test_approx_distinct_profile_within_five_percent(spark, small_dir):
     assert set(approx) == set(exact)
     for c, n in exact.items():
         assert abs(approx[c] - n) <= 0.05 * n
+
+
+def _brute_resend_changes(rows):
+    """Per resend day and facility, compare the best line before and after the resend, by plain Python."""
+
+    def rank(r):
+        return (r["standardized_date"] is not None, r["standardized_date"], r["ds"], r["source_file"], r["line_no"])
+
+    def content(r):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in (r[c] for c in ca.CLAIM_CONTENT_COLUMNS))
+
+    by_facility: dict = {}
+    for r in rows:
+        by_facility.setdefault(r["facility_id"], []).append(r)
+    out = {}
+    for fid, lines in by_facility.items():
+        for day in sorted({r["ds"] for r in lines if r["resend"]}):
+            before = [r for r in lines if r["ds"] < day or (r["ds"] == day and not r["resend"])]
+            resent = max((r for r in lines if r["ds"] == day and r["resend"]), key=rank)
+            best = max(before, key=rank) if before else None
+            if best is None or rank(resent) > rank(best):
+                out[(day, fid)] = (
+                    best and best["source_file"], best and best["line_no"], resent["source_file"], resent["line_no"],
+                    best is None or content(best) != content(resent),
+                )
+    return out
+
+
+def _resend_rows(spark, root):
+    from pyspark.sql import functions as F
+
+    from clinlake.plans.claims_silver import clean_claim_lines
+    from clinlake.sources import landing
+
+    lines = clean_claim_lines(landing.claim_rows(spark, root))
+    return lines.withColumn("resend", ca.is_resend_file(F.col("source_file"))).collect()
+
+
+def _got_resend_changes(spark, root):
+    return {
+        (r["ds"], r["facility_id"]): (r["replaced_source_file"], r["replaced_line_no"], r["resend_source_file"],
+                                      r["resend_line_no"], r["content_changed"])
+        for r in ca.facility_resend_changes(spark, root).collect()
+    }
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_resend_changes_match_brute_force(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    got = _got_resend_changes(spark, root)
+    assert got == _brute_resend_changes(_resend_rows(spark, root))
+
+
+def test_resend_with_corrected_values(spark, small_dir, scratch_dir):
+    """Second resend files, named to sort last, with a corrected state (made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from clinlake.sources import landing
+
+    lines = landing.claim_rows(spark, small_dir)
+    corrected = (
+        lines.where(ca.is_resend_file(F.col("source_file")))
+        .withColumn("source_file", F.regexp_replace("source_file", "_resend", "_z_resend"))
+        .withColumn("state", F.lit("ZZ"))
+    )
+    lines.unionByName(corrected).write.parquet(os.path.join(scratch_dir, "claim_rows.parquet"))
+    got = _got_resend_changes(spark, scratch_dir)
+    assert any(v[4] for v in got.values())
+    assert got == _brute_resend_changes(_resend_rows(spark, scratch_dir))

@@ -120,10 +120,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by=("year", "month"),
     """Replace the whole table at ``path``, partitioned by ``partition_by``.
 
     Rows are rebalanced on the partition columns first, so each partition gets
-    few files while a skewed partition is still split across tasks.
+    few files while a skewed partition is still split across tasks. The
+    overwrite is static even when the session asks for dynamic partition
+    overwrites, so no partition of an earlier write survives.
     """
     cols = list(partition_by)
-    (df.hint("rebalance", *cols).write.format(fmt).mode("overwrite").partitionBy(*cols).save(path))
+    writer = df.hint("rebalance", *cols).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*cols).save(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -89,3 +89,17 @@ def test_unpartitioned_upsert_rewrites_whole_table(spark, scratch_dir):
     table.upsert(spark.createDataFrame([("a", 3, 2)], schema), ["k"], merge, "u2")
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, 2), ("b", 2, 1)]
     assert table.manifest(2) is None
+
+
+def test_rewritten_version_drops_partitions_of_a_stopped_attempt(spark, scratch_dir):
+    """A stopped attempt left a partition in the next version's folder; the retry must not pick it up."""
+    table = SnapshotTable(spark, scratch_dir + "/t", SCHEMA, ["year", "month"])
+    table.upsert(spark.createDataFrame([("a", 1, 1, 2020, 1)], SCHEMA), ["k"], _merge, "day1")
+    stray = spark.createDataFrame([("z", 9, 9, 1999, 9)], SCHEMA)
+    stray.write.partitionBy("year", "month").parquet(table.snapshot_path(2))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        table.upsert(spark.createDataFrame([("b", 2, 1, 2021, 2)], SCHEMA), ["k"], _merge, "day2")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert _rows(table.read()) == [("a", 1, 1, 2020, 1), ("b", 2, 1, 2021, 2)]

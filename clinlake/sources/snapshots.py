@@ -47,6 +47,7 @@ class SnapshotTable:
         self.partition_by = list(partition_by) if partition_by else None
         self._log: list[tuple[str, int]] | None = None
         self._manifests: dict[int, dict[tuple, int] | None] = {}
+        self._struct = None
 
     def _load_log(self) -> list[tuple[str, int]]:
         """(unit, version) of every commit, read once; this object is the table's only writer meanwhile."""
@@ -78,15 +79,21 @@ class SnapshotTable:
         return f"{self.path}/_m{version:06d}"
 
     def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+        return self.spark.createDataFrame([], self._struct_type())
+
+    def _struct_type(self):
+        """The table schema as a struct type, resolved once (a schema string needs a Spark call)."""
+        if self._struct is None:
+            self._struct = self.spark.createDataFrame([], self.schema).schema
+        return self._struct
 
     def _column_names(self) -> list[str]:
-        return [f.name for f in self._empty().schema.fields]
+        return [f.name for f in self._struct_type().fields]
 
     # ------------------------------------------------------------ manifests
 
     def _manifest_schema(self) -> str:
-        types = {f.name: f.dataType.simpleString() for f in self._empty().schema.fields}
+        types = {f.name: f.dataType.simpleString() for f in self._struct_type().fields}
         return ", ".join([f"{c} {types[c]}" for c in self.partition_by] + ["holder int"])
 
     def manifest(self, version: int) -> dict[tuple, int] | None:
@@ -113,7 +120,7 @@ class SnapshotTable:
         pattern = "/".join([self.snapshot_path(version)] + ["*=*"] * len(self.partition_by))
         hpath = jvm.org.apache.hadoop.fs.Path(pattern)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        kinds = {f.name: f.dataType.typeName() for f in self._empty().schema.fields}
+        kinds = {f.name: f.dataType.typeName() for f in self._struct_type().fields}
         found = []
         for status in fs.globStatus(hpath) or []:
             if not status.isDirectory():
@@ -147,7 +154,7 @@ class SnapshotTable:
         for values, holder in held.items():
             by_holder.setdefault(holder, []).append(values)
         frames = [
-            self.spark.read.schema(self.schema)
+            self.spark.read.schema(self._struct_type())
             .option("basePath", self.snapshot_path(holder))
             .parquet(*[self._partition_folder(holder, v) for v in sorted(parts, key=repr)])
             for holder, parts in sorted(by_holder.items())
@@ -165,7 +172,7 @@ class SnapshotTable:
             return self._empty()
         listed = self.manifest(version)
         if listed is None or set(listed.values()) <= {version}:
-            return read_stored(self.spark, self.snapshot_path(version), self.schema)
+            return read_stored(self.spark, self.snapshot_path(version), self._struct_type())
         return self._read_partitions(listed)
 
     def _log_commit(self, unit: str, version: int, note: str | None) -> None:

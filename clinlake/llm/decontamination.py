@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 from clinlake.llm import text as tx
 
 WINDOW = 10
-# 2 million hashes take some 50 MB once broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _runs(words: Column, length: int, stride: int = 1) -> Column:
@@ -39,12 +37,8 @@ def _runs(words: Column, length: int, stride: int = 1) -> Column:
     return F.when(F.size(words) >= length, slices).otherwise(F.array().cast("array<array<string>>"))
 
 
-def _bounded(table: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
-
-
 def find_passages(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, max_broadcast_rows: int = tx.MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """(text_key, positions, item_ids) for every distinct document text that holds a test window.
 
@@ -71,7 +65,7 @@ def find_passages(
     suspects = (
         docs.select(F.xxhash64("text").alias("suspect"), lowered.alias("words"))
         .select("suspect", F.explode(F.concat(*probes)).alias("probe"))
-        .join(_bounded(known.distinct(), max_broadcast_rows), "probe", "left_semi")
+        .join(tx.broadcast_if_small(known.distinct(), max_broadcast_rows), "probe", "left_semi")
         .select("suspect")
         .distinct()
     )
@@ -87,7 +81,7 @@ def find_passages(
     for more in hits[1:]:
         every = every.union(more)
     return (
-        every.join(_bounded(test_windows, max_broadcast_rows), ["gram", "length"])
+        every.join(tx.broadcast_if_small(test_windows, max_broadcast_rows), ["gram", "length"])
         .select("text_key", "start", "length", "item_id")
         .distinct()
         .groupBy("text_key")

@@ -21,6 +21,9 @@ ALNUM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Distinct words a task remembers hashes of before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+# Rows of a table that may be broadcast: 2 million hashes take some 50 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
@@ -35,6 +38,11 @@ def alnum_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), NOT_ALNUM), "")
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table`` with a broadcast hint when its counted rows fit ``max_rows``; else left to ordinary joins."""
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often a lambda inside ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -1,52 +1,62 @@
-"""Connected components of a bipartite node-to-signature graph.
+"""Connected components of large graphs by alternating star contractions.
 
-Records are linked when they share a signature; clusters are the connected
-components, found by iterative minimum-label propagation: every signature takes
-the smallest label of its nodes, every node the smallest label of its
-signatures, until no label changes. Each round is two aggregations and a join,
-and the label table is checkpointed every round so lineage stays short.
+Every step re-hangs links on the smallest node in reach: a *large star* links a
+node's larger neighbours to its smallest neighbour, a *small star* links a node and
+its smaller neighbours to the smallest of them. Repeated in turn, they leave one
+star per component, centred on its smallest node, after a number of steps that
+grows with the logarithm of the graph, not with its longest chain.
+
+A step is one aggregation with a map-side part and one join, so a node with very
+many links is never gathered in one task. Links are checkpointed after each pair
+of steps, so lineage stays short and survives lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.session import ensure_checkpoint_dir
 
-# Rounds after which propagation stops even if labels still move; the
-# number of rounds needed is the graph's diameter in node-signature hops.
-MAX_ROUNDS = 100
 
+def _rehang(links: DataFrame, keep: Column) -> DataFrame:
+    """For links (a, b): every kept b, and a itself, linked to the smallest node among a and its b's."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    joined = links.join(smallest, "a").where(keep).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return joined.union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct()
 
-class ComponentsDidNotConverge(RuntimeError):
-    """Label propagation still changed labels after the allowed rounds."""
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """(node, component) for every node that is linked to another; ``component`` is the smallest node it can reach.
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ``links`` has two columns of one type, in any direction. Nulls, loops and repeats are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    a, b = links.columns
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (F.col(a) != F.col(b)).alias("proper"))
+    links = links.where("proper").select("a", "b").distinct().checkpoint()
+    state = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _rehang(both, F.col("b") > F.col("a"))
+        links = _rehang(large, F.lit(True)).checkpoint()
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size) for every node; ``component`` is the smallest node id in it.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``sig``. Node
-    ids compare as text in code-point order. Edges are deduplicated first, so a
-    node seen many times with the same signature adds one edge.
+    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``sig``: nodes that share a
+    signature are linked. Node ids compare as text in code-point order.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = edges.select("node", "sig").where(F.col("node").isNotNull() & F.col("sig").isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sig_label = links.join(labels, "node").groupBy("sig").agg(F.min("label").alias("sig_label"))
-        offered = links.join(sig_label, "sig").groupBy("node").agg(F.min("sig_label").alias("offered"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    shared = edges.select("node", "sig").where(F.col("node").isNotNull() & F.col("sig").isNotNull())
+    first = shared.groupBy("sig").agg(F.min("node").alias("first"))
+    roots = component_roots(shared.join(first, "sig").select("node", "first"))
+    labels = nodes.select("node").distinct().join(roots, "node", "left")
+    labels = labels.select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

@@ -8,6 +8,8 @@ do not depend on a locale.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,14 +69,19 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@functools.lru_cache(maxsize=64)
+def odd_numbers(count: int, seed: int) -> np.ndarray:
+    """Fixed random odd 64-bit factors."""
+    return np.random.default_rng(seed).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def window_hashes(words: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """64-bit hash of every run of ``width`` consecutive word hashes; empty when there are fewer words."""
     n = len(words) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    factors = np.random.default_rng(seed).integers(0, 2**63, width, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     total = np.zeros(n, np.uint64)
-    for i, factor in enumerate(factors):
+    for i, factor in enumerate(odd_numbers(width, seed)):
         total += words[i : i + n] * factor
     return mix(total)
 

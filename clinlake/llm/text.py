@@ -20,6 +20,9 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 ALNUM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# Byte table: A-Z to a-z, other ASCII but a-z and 0-9 to a space.
+ALNUM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
 # Distinct words a task remembers hashes of before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
@@ -56,6 +59,11 @@ def spaced_words(text: str | None, lower: bool = False) -> list[bytes]:
     return (data.lower() if lower else data).split()
 
 
+def alnum_words_of(text: str | None) -> list[bytes]:
+    """Lower-cased alphanumeric words as UTF-8 bytes."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(ALNUM_BYTES).split()
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered within a task because words repeat."""
 

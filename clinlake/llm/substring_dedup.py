@@ -59,6 +59,13 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel(), dtype=np.uint32)
 
 
+def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _cells(windows: np.ndarray, row: int, bits: int) -> np.ndarray:
     """Cell of each window hash in one row of the sketch."""
     return (windows if row == 0 else tx.mix(windows + np.uint64(row))) >> np.uint64(64 - bits)
@@ -110,7 +117,7 @@ def _merge(table: pa.Table) -> pa.Table:
     parts = [_unpack(x.as_py()) for x in table["cells"]]
     cells = np.sort(np.concatenate(parts))
     repeated = np.unique(cells[1:][cells[1:] == cells[:-1]])
-    kept = [_pack(np.intersect1d(part, repeated)) for part in parts]
+    kept = [_pack(np.unique(part[_within(part, repeated)])) for part in parts]
     return table.set_column(table.column_names.index("cells"), "cells", pa.array(kept, pa.binary()))
 
 
@@ -122,9 +129,7 @@ def _candidates(window: int, bits: int, range_bits: int):
             own = merged.filter(pa.compute.equal(merged["sketch_row"], row))
             high = [np.uint64(part.as_py() << (bits - range_bits)) | _unpack(x.as_py()) for part, x in zip(own["part"], own["cells"])]
             repeated = np.sort(np.concatenate([*high, np.empty(0, np.uint64)]))
-            cells = _cells(chunk.windows, row, bits)
-            at = np.minimum(np.searchsorted(repeated, cells), max(0, len(repeated) - 1))
-            chosen &= repeated[at] == cells if len(repeated) else False
+            chosen &= _within(_cells(chunk.windows, row, bits), repeated)
         data = [x[chosen].view(np.int64) for x in (chunk.windows, chunk.second, chunk.first)] if chunk else [[], [], []]
         number = docs["chunk"][0].as_py() if chunk else 0
         columns = [np.full(len(data[0]), number, np.int64), *data]

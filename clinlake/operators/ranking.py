@@ -20,8 +20,6 @@ from clinlake.session import ensure_checkpoint_dir
 
 # Rows that one range (one task) holds at most, on average.
 ROWS_PER_RANGE = 2_000_000
-# Upper bound on the number of ranges; the offsets table never exceeds it.
-MAX_RANGES = 50_000
 
 _RANGE = "__range_id"
 _POS = "__pos_in_range"
@@ -31,23 +29,13 @@ def _order_columns(cols: Sequence[str], nulls_last: bool) -> list[Column]:
     return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in cols]
 
 
-def _range_count(total: int, rows_per_range: int, max_ranges: int) -> int:
-    return max(1, min(max_ranges, math.ceil(total / max(1, rows_per_range))))
-
-
-def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges: int,
-            total: int | None = None) -> DataFrame:
+def _ranged(df: DataFrame, order: list[Column], rows_per_range: int) -> DataFrame:
     """``df`` sorted into contiguous ranges, one per partition, stored once.
 
-    Adds the range id and each row's 0-based position within its range. When
-    the counted input fits in one range, the single range is numbered by one
-    window task (bounded by ``rows_per_range`` rows) and nothing is stored.
+    Adds the range id and each row's 0-based position within its range.
     """
     spark = df.sparkSession
-    n = _range_count(df.count() if total is None else total, rows_per_range, max_ranges)
-    if n == 1:
-        one = Window.partitionBy(F.lit(0)).orderBy(*order)
-        return df.withColumn(_RANGE, F.lit(0)).withColumn(_POS, F.row_number().over(one) - F.lit(1))
+    n = max(1, math.ceil(df.count() / max(1, rows_per_range)))
     ensure_checkpoint_dir(spark)
     laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     stored = laid_out.checkpoint(eager=True)
@@ -60,18 +48,12 @@ def _ranged(df: DataFrame, order: list[Column], rows_per_range: int, max_ranges:
     return stored.withColumn(_RANGE, pid).withColumn(_POS, pos)
 
 
-def fits_one_range(df: DataFrame, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> bool:
-    """True when ``df`` has at most ``rows_per_range`` rows, counted; such input may sit in one task."""
-    return _range_count(df.count(), rows_per_range, max_ranges) == 1
-
-
 def global_row_number(
     df: DataFrame,
     order_by: Sequence[str],
     out_col: str = "seq",
     nulls_last: bool = True,
     rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
 ) -> DataFrame:
     """Number all rows 1..N ascending by ``order_by`` (code-point order for text).
 
@@ -79,7 +61,7 @@ def global_row_number(
     distinct numbers in an unspecified order, so give a total order for a
     repeatable result.
     """
-    ranged = _ranged(df, _order_columns(order_by, nulls_last), rows_per_range, max_ranges)
+    ranged = _ranged(df, _order_columns(order_by, nulls_last), rows_per_range)
     counts = ranged.groupBy(_RANGE).count().collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[_RANGE]):
@@ -99,7 +81,6 @@ def exact_percentiles(
     value_col: str,
     probs: Sequence[float],
     rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
 ) -> DataFrame:
     """Exact percentiles of ``value_col`` per group, with linear interpolation.
 
@@ -117,21 +98,8 @@ def exact_percentiles(
         .groupBy(*groups, value_col)
         .agg(F.count(F.lit(1)).alias("__w"))
     )
-    total = counted.count()
-    if _range_count(total, rows_per_range, max_ranges) == 1:
-        # The size check bounds every group by rows_per_range distinct values,
-        # so each group's running total is one window partition.
-        by_group = Window.partitionBy(*groups)
-        running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-        spans = (
-            counted.withColumn("n", F.sum("__w").over(by_group))
-            .withColumn("__end", F.sum("__w").over(running))
-            .withColumn("__start", F.col("__end") - F.col("__w"))
-        )
-        return _pick_percentiles(spans, groups, value_col, probs)
-
     order = [F.col(g).asc_nulls_last() for g in groups] + [F.col(value_col).asc()]
-    ranged = _ranged(counted, order, rows_per_range, max_ranges, total).drop(_POS)
+    ranged = _ranged(counted, order, rows_per_range).drop(_POS)
 
     # Weight of each group inside each range: at most ranges + groups rows.
     per_range = ranged.groupBy(_RANGE, *groups).agg(F.sum("__w").alias("__rw"))
@@ -184,7 +152,6 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
 ) -> DataFrame:
     """Add the previous row's ``columns`` within the same key, in ``order_by`` order.
 
@@ -196,16 +163,7 @@ def with_previous(
     the global number ``__seq``.
     """
     keys = list(key_cols)
-    if fits_one_range(df, rows_per_range, max_ranges):
-        # The size check bounds every key's history, so a window over the key is safe.
-        w = Window.partitionBy(*keys).orderBy(*_order_columns([*keys, *order_by], True))
-        out = df.withColumn("has_previous", F.row_number().over(w) > 1)
-        for c in columns:
-            out = out.withColumn(f"{prefix}{c}", F.when(F.col("has_previous"), F.lag(c).over(w)))
-        return out
-    numbered = global_row_number(
-        df, [*keys, *order_by], "__seq", nulls_last=True, rows_per_range=rows_per_range, max_ranges=max_ranges
-    )
+    numbered = global_row_number(df, [*keys, *order_by], "__seq", nulls_last=True, rows_per_range=rows_per_range)
     earlier = numbered.select(
         (F.col("__seq") + F.lit(1)).alias("__seq"),
         *[F.col(k).alias(f"__pk{i}") for i, k in enumerate(keys)],

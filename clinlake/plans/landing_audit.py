@@ -280,8 +280,13 @@ def audit_rows(validation: DataFrame) -> DataFrame:
 
 
 def ensure_audit_log(spark: SparkSession, root: str, path: str) -> None:
-    """Create the append-only log from the earlier audit history when it does not exist yet."""
-    if not table_exists(spark, path):
+    """Start the append-only log with the earlier audit history, unless an earlier run has finished doing so.
+
+    Rows of the history have no run id. It is written first and as one job, so the log holds all of
+    them or, after a stop, none.
+    """
+    started = table_exists(spark, path)
+    if not started or read_stored(spark, path, AUDIT_LOG_SCHEMA).where(F.col("run_id").isNull()).isEmpty():
         append_table(history_as_log(landing.audit_history(spark, root)), path)
 
 

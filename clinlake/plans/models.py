@@ -21,7 +21,7 @@ from clinlake.plans.patients_silver import SILVER_PATIENTS_PATH, silver_patients
 from clinlake.plans.trials_silver import silver_trials_frame
 from clinlake.session import AS_OF_DATE, lake_path
 from clinlake.sources import landing
-from clinlake.sources.files import is_fresh, read_stored, write_table
+from clinlake.sources.files import input_listing, is_fresh, mark_fresh, read_stored, write_table
 
 # Status given to a study that reports none.
 UNKNOWN_STATUS = "Unknown"
@@ -213,13 +213,17 @@ def join_patients_claims(patients: DataFrame, claims: DataFrame, key: str = "pat
 
 
 def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The stored silver patients and claims tables, rebuilt only when missing or older than their input."""
+    """The stored silver patients and claims tables, rebuilt unless they were built from exactly the files landed now."""
     patients_path = lake_path(spark, root, *SILVER_PATIENTS_PATH)
-    if not is_fresh(spark, patients_path, [landing.table_path(root, "patient_bundles")]):
-        write_silver_patients(spark, root)
     claims_path = lake_path(spark, root, *SILVER_CLAIMS_PATH)
-    if not is_fresh(spark, claims_path, [landing.table_path(root, "claim_rows")]):
-        write_silver_claims(spark, root)
+    for path, table, build in (
+        (patients_path, "patient_bundles", write_silver_patients),
+        (claims_path, "claim_rows", write_silver_claims),
+    ):
+        listing = input_listing(spark, [landing.table_path(root, table)])
+        if not is_fresh(spark, path, listing):
+            build(spark, root)
+            mark_fresh(spark, path, listing)
     patients_schema = silver_patients_frame(landing.patient_bundles(spark, root)).schema
     claims_schema = silver_claims_frame(landing.claim_rows(spark, root)).schema
     return read_stored(spark, patients_path, patients_schema), read_stored(spark, claims_path, claims_schema)

@@ -7,6 +7,9 @@ Sinks write tables with whole-table overwrite or append semantics.
 
 from __future__ import annotations
 
+import csv
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,47 +42,67 @@ def _relative(path_col, landing_root: str | None):
     return F.when(path_col.contains(prefix), F.substring_index(path_col, prefix, -1)).otherwise(path_col)
 
 
+def _parsed(header: str, columns: list[str]):
+    """A line as the given columns, read by its own file's ``header``; null for columns the file lacks."""
+    own = {c: i for i, c in enumerate(_clean_header(header))}
+    schema = ", ".join(f"_{i} string" for i in range(len(own)))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = F.from_csv(F.col("value"), F.lit(schema), options)
+    return F.struct(*[(fields[f"_{own[c]}"] if c in own else F.lit(None).cast("string")).alias(c) for c in columns])
+
+
+def _clean_header(header: str) -> list[str]:
+    """Column names of a header line; raise when two names clean to one."""
+    cleaned: dict[str, str] = {}
+    for raw in next(csv.reader([header.lstrip("\ufeff")])):
+        name = normalize_header(raw)
+        if name in cleaned:
+            raise HeaderCollisionError(f"headers {cleaned[name]!r} and {raw!r} both clean to {name!r}")
+        cleaned[name] = raw
+    return list(cleaned)
+
+
 def scan_csv(spark: SparkSession, paths, landing_root: str | None = None) -> DataFrame:
     """Landed claims CSV files as claims lines: every column text exactly as landed, headers cleaned.
 
     Adds ``source_file`` (relative to ``landing_root`` when given), ``line_no``
-    (the header is line 1, so data starts at 2; fields holding line breaks are
-    not supported) and ``ds``. Doubled quotes inside fields are unescaped.
+    and ``ds``. Each file is read by its own header, so files may order their
+    columns differently or lack some. The header is line 1, and blank lines
+    count but give no row. Fields holding line breaks are not supported.
 
-    Line numbers are exact even when a large file is split across tasks: rows
+    Line numbers are exact even when a large file is split across tasks: lines
     are counted per file block (from the hidden ``_metadata`` column), the
-    blocks of each file get running offsets, and a row's number is its block's
+    blocks of each file get running offsets, and a line's number is its block's
     offset plus its position inside the block, which one task reads in order.
     """
-    raw = spark.read.csv(
-        paths,
-        header=True,
-        escape='"',
-        inferSchema=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    data = normalize_headers(raw)
-    cols = data.columns
-    located = raw.select(
-        *[F.col(f"`{r}`").alias(c) for r, c in zip(raw.columns, cols)],
+    located = spark.read.text(paths).select(
+        "value",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
     )
     blocks = located.groupBy("__file", "__block").agg(
-        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")
+        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"), F.min_by("value", "__row").alias("__line")
     )
-    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    numbered = located.join(offsets, ["__file", "__block"])
-    line_no = (F.col("__offset") + F.col("__row") - F.col("__first") + F.lit(2)).cast("long")
+    in_file = Window.partitionBy("__file").orderBy("__block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumns(
+        {"__offset": F.coalesce(F.sum("__n").over(earlier), F.lit(0)), "__header": F.first("__line").over(in_file)}
+    ).drop("__line", "__n")
+    # Files share a few header lines, however many there are.
+    headers = sorted(r[0] for r in offsets.select("__header").distinct().collect())
+    columns = list(dict.fromkeys(c for h in headers for c in _clean_header(h)))
+    line = F.struct(*[F.lit(None).cast("string").alias(c) for c in columns])
+    for header in headers:
+        line = F.when(F.col("__header") == header, _parsed(header, columns)).otherwise(line)
+    line_no = (F.col("__offset") + F.col("__row") - F.col("__first") + F.lit(1)).cast("long")
     source_file = _relative(F.col("__file"), landing_root)
-    return numbered.select(
+    numbered = located.join(offsets, ["__file", "__block"]).withColumn("line_no", line_no)
+    return numbered.where((F.col("line_no") > 1) & (F.trim("value") != "")).withColumn("__line", line).select(
         source_file.alias("source_file"),
-        line_no.alias("line_no"),
+        "line_no",
         F.regexp_extract(source_file, _DS_FROM_PATH, 1).alias("ds"),
-        *cols,
+        *[F.col("__line")[c].alias(c) for c in columns],
     )
 
 
@@ -158,30 +181,43 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def modification_time(spark: SparkSession, path: str) -> int | None:
-    """Newest modification time (ms) of a file or of the files directly in a folder; None when absent."""
+def input_listing(spark: SparkSession, paths) -> str:
+    """Digest of the full listing of ``paths``: every file's name, size and modification time.
+
+    It changes whenever a file is added, removed or replaced, whatever its date.
+    """
+    digest = hashlib.sha256()
+    for path in paths:
+        for entry in sorted(_listed(spark, path)):
+            digest.update(repr(entry).encode())
+    return digest.hexdigest()
+
+
+def _listed(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    status = fs.getFileStatus(hpath)
-    if not status.isDirectory():
-        return int(status.getModificationTime())
-    times = [int(s.getModificationTime()) for s in fs.listStatus(hpath)]
-    return max(times) if times else int(status.getModificationTime())
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return found
 
 
-def is_fresh(spark: SparkSession, target: str, inputs) -> bool:
-    """True when ``target`` was committed after every input was last changed.
+def is_fresh(spark: SparkSession, target: str, listing: str) -> bool:
+    """True when ``target`` was built from inputs with this ``listing``.
 
-    A table counts as committed when its ``_SUCCESS`` marker exists.
+    The listing is stored inside the table's folder, so overwriting the table removes it.
     """
-    built = modification_time(spark, target.rstrip("/") + "/_SUCCESS")
-    if built is None:
-        return False
-    newest = [modification_time(spark, p) for p in inputs]
-    return all(t is not None and t <= built for t in newest)
+    marker = target.rstrip("/") + "/_inputs"
+    return table_exists(spark, marker + "/_SUCCESS") and spark.read.text(marker).first()["value"] == listing
+
+
+def mark_fresh(spark: SparkSession, target: str, listing: str) -> None:
+    """Record that ``target`` was built from inputs with this ``listing``, taken before the build."""
+    spark.createDataFrame([(listing,)], "value string").coalesce(1).write.mode("overwrite").text(target.rstrip("/") + "/_inputs")
 
 
 # Checksum of empty content, for files the binary reader returns no row for.

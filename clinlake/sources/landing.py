@@ -53,6 +53,14 @@ TRIALS_SCHEMA = (
     "lastUpdatePostDateStruct:struct<date:string>>>>>, _corrupt_record string"
 )
 
+_ORIGIN = "source_file string, ds string"
+# Schemas of the tables that hold landed content, for sources that have landed nothing yet.
+TABLE_SCHEMAS = {
+    "claim_rows": f"{_ORIGIN}, line_no bigint, " + ", ".join(f"{c} string" for c in CLAIM_CSV_COLUMNS),
+    "patient_bundles": f"{_ORIGIN}, {BUNDLE_SCHEMA}",
+    "trial_documents": f"{_ORIGIN}, {TRIALS_SCHEMA}",
+}
+
 TABLES = [
     "claim_rows",
     "patient_bundles",

@@ -13,14 +13,15 @@ A partitioned table is copy-on-write per partition. A keyed merge
 incoming row or a stored row of an incoming key; its snapshot folder holds just
 those partitions, and a manifest (``_m000002``, one row per partition)
 records which snapshot holds each partition of the new version. Reading a
-version scans the partition folders its manifest names. When a version would
-span more than ``MAX_SNAPSHOTS_READ`` snapshot folders, the merge rewrites the
-whole table once instead, which folds the table back into one folder.
+version scans the partition folders its manifest names. Merges never rewrite
+more than that; :meth:`SnapshotTable.compact`, run apart from them, moves the
+partitions of sparsely used snapshots together.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -30,9 +31,6 @@ from clinlake.sources.files import append_table, read_stored, table_exists, writ
 
 COMMITS_SCHEMA = "unit string, version int, committed_at timestamp, note string"
 
-# Snapshot folders one version may be spread over before a merge rewrites the whole table.
-MAX_SNAPSHOTS_READ = 16
-
 # Folder name Spark gives a partition whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -216,8 +214,6 @@ class SnapshotTable:
         if not self.partition_by or version is None:
             return self.commit(merge(self.read(), incoming), unit, note)
         held = self._holders(version)
-        if len(set(held.values())) >= MAX_SNAPSHOTS_READ:
-            return self.commit(merge(self.read(), incoming), unit, note)
         stored = self.read()
         incoming_keys = incoming.select(*keys).distinct()
         matched = stored.join(
@@ -228,12 +224,26 @@ class SnapshotTable:
         touched = set(self._partitions_in(incoming.select(*parts).unionByName(matched.select(*parts))))
         kept = {p: h for p, h in held.items() if p not in touched}
         rewritten = {p: h for p, h in held.items() if p in touched}
-        merged = merge(self._read_partitions(rewritten), incoming).select(*self._column_names())
-        new_version = version + 1
-        target = self.snapshot_path(new_version)
-        write_partitioned(merged, target, self.partition_by)
-        manifest = dict(kept)
-        manifest.update({p: new_version for p in self._written_partitions(new_version)})
-        self._write_manifest(new_version, manifest)
-        self._log_commit(unit, new_version, note)
-        return new_version
+        return self._replace(merge(self._read_partitions(rewritten), incoming), kept, version + 1, unit, note)
+
+    def _replace(self, rows: DataFrame, kept: dict[tuple, int], version: int, unit: str, note: str | None) -> int:
+        """Commit ``version``: ``rows`` as its own partitions, and the ``kept`` ones where they are."""
+        write_partitioned(rows.select(*self._column_names()), self.snapshot_path(version), self.partition_by)
+        self._write_manifest(version, kept | {p: version for p in self._written_partitions(version)})
+        self._log_commit(unit, version, note)
+        return version
+
+    def compact(self, folders: int = 16) -> int | None:
+        """Spread the table over at most ``folders`` snapshots, by rewriting the partitions of those that hold fewest.
+
+        Meant for quiet hours, not for the merges. Returns the new version, or None when nothing had to move.
+        """
+        version = self.current_version()
+        held = self._holders(version) if self.partition_by and version is not None else {}
+        counts = Counter(held.values())
+        if len(counts) <= folders:
+            return None
+        full = {holder for holder, _ in counts.most_common(folders - 1)}
+        moved = {p: h for p, h in held.items() if h not in full}
+        kept = {p: h for p, h in held.items() if h in full}
+        return self._replace(self._read_partitions(moved), kept, version + 1, f"compact-{version + 1}", None)

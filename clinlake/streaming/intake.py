@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import MISSING_TOKENS
 from clinlake.plans.landing_audit import DAY_SLOT, KNOWN_FORMATS, file_statistics, static_prefix_depth, template_regex
-from clinlake.session import lake_path, stream_checkpoint
+from clinlake.session import lake_path, stream_checkpoint, stream_unit
 from clinlake.sources import landing
 from clinlake.sources.files import append_table, read_stored, table_exists
 from clinlake.sources.snapshots import SnapshotTable
@@ -70,6 +70,12 @@ def classify_files(matched: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.select("path", "source", "ds", rows.alias("rows"), nulls.alias("nulls"), status.alias("status"), "arrived_at")
 
 
+def statistics_of(files: DataFrame, contents: list[DataFrame]) -> DataFrame:
+    """Statistics of the given ``files`` only: other files' rows are left out before anything is counted."""
+    paths = files.select(F.col("path").alias("source_file")).distinct()
+    return file_statistics(*[rows.join(paths, "source_file", "left_semi") for rows in contents])
+
+
 def ingest_new_files(spark: SparkSession, root: str, log_path: str | None = None,
                      checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Validate and log each newly listed file once; returns the intake log path.
@@ -77,19 +83,19 @@ def ingest_new_files(spark: SparkSession, root: str, log_path: str | None = None
     The listing streams in; each micro-batch is matched to sources, classified,
     sorted by arrival and appended to the intake log, skipping paths already
     logged, so a replayed batch adds nothing and late files are handled when
-    they appear in the listing.
+    they appear in the listing. Of the landed content, only rows of the batch's
+    own files are counted.
     """
     target = log_path or lake_path(spark, root, "audit", "file_intake")
     patterns = registry_patterns(spark, landing.source_registry(spark, root))
-    stats = file_statistics(
-        landing.claim_rows(spark, root), landing.patient_bundles(spark, root), landing.trial_documents(spark, root)
-    )
+    contents = [landing.claim_rows(spark, root), landing.patient_bundles(spark, root), landing.trial_documents(spark, root)]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = classify_files(match_own_day(batch, patterns), stats)
+        matched = match_own_day(batch, patterns)
         if table_exists(spark, target):
             logged = read_stored(spark, target, INTAKE_LOG_SCHEMA).select("path")
-            checked = checked.join(logged, "path", "left_anti")
+            matched = matched.join(logged, "path", "left_anti")
+        checked = classify_files(matched, statistics_of(matched, contents))
         append_table(checked.dropDuplicates(["path"]).orderBy("arrived_at", "path"), target)
 
     listing = landing.stream_table(spark, root, "landed_files", max_files_per_trigger)
@@ -115,26 +121,27 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 ARRIVAL_SCHEMA = "window_start timestamp, source string, files bigint, bytes bigint"
 
 
-def count_arrivals(spark: SparkSession, root: str, late_delay: str = "7 days",
-                   checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> SnapshotTable:
+def count_arrivals(spark: SparkSession, root: str, checkpoint: str | None = None,
+                   max_files_per_trigger: int | None = None) -> SnapshotTable:
     """Files and bytes per source in one-hour windows of arrival time (aligned to UTC hours).
 
-    A streaming aggregation keeps one state row per open window and source in
-    the checkpoint; the watermark lets Spark drop windows older than
-    ``late_delay`` behind the newest arrival. Updated windows are merged into a
-    snapshot table, replacing the previous counts of the same window.
+    A streaming aggregation keeps one state row per window and source in the
+    checkpoint. There is no watermark: listings may bring days of any age, and
+    the state has only as many rows as the result. Updated windows are merged
+    into a snapshot table, replacing the previous counts of the same window.
     """
     table = SnapshotTable(spark, lake_path(spark, root, "stream", "arrival_hourly"), ARRIVAL_SCHEMA)
     listing = landing.stream_table(spark, root, "landed_files", max_files_per_trigger)
     counts = (
-        listing.withWatermark("arrived_at", late_delay)
-        .groupBy(F.window("arrived_at", "1 hour"), "source")
+        listing.groupBy(F.window("arrived_at", "1 hour"), "source")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes"))
         .select(F.col("window.start").alias("window_start"), "source", "files", "bytes")
     )
 
+    progress = checkpoint or stream_checkpoint(spark, root, "arrival_hourly")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id}"
+        unit = stream_unit(spark, progress, batch_id)
         if unit in table.committed_units():
             return
         stored = table.read()
@@ -144,7 +151,7 @@ def count_arrivals(spark: SparkSession, root: str, late_delay: str = "7 days",
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, root, "arrival_hourly"))
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
     )

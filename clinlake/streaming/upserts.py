@@ -22,7 +22,7 @@ from clinlake.plans.incremental import merge_claims, merge_patients, patient_day
 from clinlake.plans.patients_silver import SILVER_PATIENT_COLUMNS
 from clinlake.plans.trials_analytics import REGISTRY_COLUMNS, report_winning_order, study_reports
 from clinlake.plans.trials_silver import flatten_studies
-from clinlake.session import lake_path, stream_checkpoint
+from clinlake.session import lake_path, stream_checkpoint, stream_unit
 from clinlake.sources import landing
 from clinlake.sources.snapshots import SnapshotTable
 
@@ -46,12 +46,15 @@ def run_merge_stream(
     ``merge(stored, incoming)`` keeps the winning row per key; only the
     partitions the batch touches are rewritten. The prepared rows are cached
     while the merge passes over them (a lost block is recomputed from the
-    batch's files). A batch id already in the commit log is skipped, which
-    makes replays after a failure exactly-once.
+    batch's files). A batch of this checkpoint already in the commit log is
+    skipped, so a replay after a failure merges once; a new checkpoint merges
+    everything again, which changes nothing already merged.
     """
 
+    spark = stream.sparkSession
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id}"
+        unit = stream_unit(spark, checkpoint, batch_id)
         if unit in table.committed_units():
             return
         incoming = prepare(batch).persist()

@@ -61,27 +61,30 @@ def test_exact_percentiles_match_brute_force(spark, rows_per_range):
 
 
 def test_latest_per_key_keeps_one_row_per_key_with_null_group(spark):
-    rows = [("P1", "2024-01-01 10:00:00", 1), ("P1", "2024-01-01 11:00:00", 2), ("P2", "2024-01-01 09:00:00", 3),
-            (None, None, 4), (None, "2024-01-01 08:00:00", 5), ("P3", None, 6), ("P3", None, 7)]
-    df = spark.createDataFrame(rows, "patient_id string, ts string, row_num int")
-    out = latest_per_key(df, ["patient_id"], [F.col("ts").desc_nulls_last(), F.col("row_num").desc()])
-    got = {r["patient_id"]: r["row_num"] for r in out.collect()}
-    assert got == {"P1": 2, "P2": 3, None: 5, "P3": 7}
-    assert "row_num" in out.columns
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot", "hot", "f1", "f2", None]), rng.choice([None, *range(4)]), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "facility string, stamp int, line int").repartition(6)
+    out = latest_per_key(df, ["facility"], [F.col("stamp").desc_nulls_last(), F.col("line").desc()])
+    # The greatest stamp wins, a missing one loses to any other, and the line breaks ties.
+    expected = {k: max((-1 if s is None else s, i) for f, s, i in rows if f == k)[1] for k, _, _ in rows}
+    assert out.columns == df.columns and {r["facility"]: r["line"] for r in out.collect()} == expected
 
 
 def test_headers_clean_as_documented():
-    assert [normalize_header(h) for h in ["Avg Spndg (EP)", "Facility-ID", "Field Name"]] == [
-        "avg_spndg_ep", "facility_id", "field_name"]
-    assert [normalize_header(h) for h in ["Facility Name", "Claim-Type"]] == ["facility_name", "claim_type"]
+    raw = ["Percent of Spndg (Hospital)", "PERIOD", "claim-type (code)", "Zip  Code", "état-civil", "already_clean"]
+    assert [normalize_header(h) for h in raw] == [
+        "percent_of_spndg_hospital", "period", "claim_type_code", "zip__code", "état_civil", "already_clean"]
 
 
 def test_date_and_spend_parsers(spark):
-    rows = [("10/01/2023",), ("2023-10-01",), ("Invalid Date",), ("1/5/2023",), ("02/30/2023",), ("1/5/23",),
-            (" 2023-10-01 ",), ("2023-10-01 x",), (None,)]
-    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_service_date("s")).collect()]
     d = dt.date
-    assert got == [d(2023, 10, 1), d(2023, 10, 1), None, d(2023, 1, 5), None, None, d(2023, 10, 1), None, None]
+    cases = {
+        "02/29/2024": d(2024, 2, 29), "02/29/2023": None, "2/9/2024": d(2024, 2, 9), "2/9/24": None,
+        "  2024-12-31 ": d(2024, 12, 31), "2024-12-31 x": None, "13/01/2024": None, "": None, None: None,
+    }
+    rows = [(text,) for text in cases]
+    got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_service_date("s")).collect()]
+    assert got == list(cases.values())
 
     rows = [("2019-03",), ("March 2019",), ("march 2019",), ("Mar 2019",), ("2019",), ("TBD",), ("3/15/2019",),
             (" 2019-3-5 ",)]

@@ -66,14 +66,14 @@ def test_upsert_rewrites_touched_partitions_only(spark, scratch_dir):
     assert _rows(again.read()) == _brute(batches)
 
 
-def test_upsert_compacts_when_spread_over_many_snapshots(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_SNAPSHOTS_READ", 3)
+def test_compaction_moves_sparse_snapshots_together(spark, scratch_dir):
     table = SnapshotTable(spark, scratch_dir + "/t", SCHEMA, ["year", "month"])
     batches = [[(f"k{i}", i, i, 2000 + i, 1)] for i in range(5)]
     for i, batch in enumerate(batches):
         table.upsert(spark.createDataFrame(batch, SCHEMA), ["k"], _merge, f"day{i}")
-    holders = set(table.manifest(table.current_version()).values())
-    assert len(holders) < 3
+    assert len(set(table.manifest(5).values())) == 5
+    assert table.compact(folders=3) == 6
+    assert len(set(table.manifest(6).values())) == 3 and table.compact(folders=3) is None
     assert _rows(table.read()) == _brute(batches)
 
 

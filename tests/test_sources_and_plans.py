@@ -48,6 +48,27 @@ def test_csv_scan_round_trips_claim_lines(spark, tiny_dir, scratch_dir):
     assert {r["ds"] for r in rows} == {"2026-03-01"}
 
 
+def test_csv_files_are_read_by_their_own_headers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "bronze", "claims", "2026-03-02")
+    os.makedirs(folder)
+    # Made-up files: other column order, a missing column, blank lines, quotes.
+    contents = {
+        "a.csv": 'Facility ID,State,Claim-Type\n0000001,NY,Hospice\n\n0000002,"a ""b"", c",\n',
+        "b.csv": "State,Facility ID\n\nCA, 0000003\n",
+        "c.csv": "State,Facility ID\n",
+    }
+    for name, text in contents.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(text)
+    scanned = files.scan_csv(spark, folder, scratch_dir)
+    got = sorted((r.source_file[-5:], r.line_no, r.facility_id, r.state, r.claim_type) for r in scanned.collect())
+    assert got == [
+        ("a.csv", 2, "0000001", "NY", "Hospice"),
+        ("a.csv", 4, "0000002", 'a "b", c', None),
+        ("b.csv", 3, " 0000003", "CA", None),
+    ]
+
+
 def test_header_collisions_are_refused(spark):
     df = spark.createDataFrame([("a", "b")], "`Facility ID` string, `facility-id` string")
     try:
@@ -118,20 +139,31 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "facility_name" not in plan
 
 
-def test_freshness_follows_input_changes(spark, scratch_dir):
-    import time
-
+def test_freshness_follows_every_input_file(spark, scratch_dir):
     source = os.path.join(scratch_dir, "input.parquet")
     target = os.path.join(scratch_dir, "derived")
-    spark.range(3).write.parquet(source)
-    assert not files.is_fresh(spark, target, [source])
-    time.sleep(1.1)
-    files.write_table(spark.range(2), target)
-    assert files.is_fresh(spark, target, [source])
-    time.sleep(1.1)
-    spark.range(4).write.mode("overwrite").parquet(source)
-    assert not files.is_fresh(spark, target, [source])
-    assert not files.is_fresh(spark, target, [os.path.join(scratch_dir, "missing")])
+    spark.range(3).coalesce(1).write.parquet(source)
+
+    def fresh():
+        return files.is_fresh(spark, target, files.input_listing(spark, [source]))
+
+    def build():
+        listing = files.input_listing(spark, [source])
+        files.write_table(spark.read.parquet(source), target)
+        assert not fresh()
+        files.mark_fresh(spark, target, listing)
+        assert fresh() and spark.read.parquet(target).count() == spark.read.parquet(source).count()
+
+    assert not fresh()
+    build()
+    # A file that carries an old date, as copies may, and then a file that has gone.
+    added = os.path.join(source, "part-old.parquet")
+    spark.range(4).toPandas().to_parquet(added)
+    os.utime(added, (1_000_000_000, 1_000_000_000))
+    assert not fresh()
+    build()
+    os.remove(added)
+    assert not fresh()
 
 
 def test_landing_listing_includes_empty_files(spark, scratch_dir):

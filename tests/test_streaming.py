@@ -53,6 +53,28 @@ def test_arrival_hourly_counts(spark, small_dir):
     assert_same(intake.arrival_hourly_counts(spark, small_dir), intake.ARRIVAL_HOURLY_COUNTS_SQL, small_dir)
 
 
+def test_older_arrivals_in_a_later_file_are_counted(spark, small_dir, scratch_dir):
+    listing = landing.landed_files(spark, small_dir)
+    target = f"{scratch_dir}/landed_files.parquet"
+    listing.where("ds >= '2026-03-20'").coalesce(1).write.parquet(target)
+    intake.count_arrivals(spark, scratch_dir)
+    listing.where("ds < '2026-03-20'").coalesce(1).write.mode("append").parquet(target)
+    assert_same(intake.arrival_hourly_counts(spark, scratch_dir), intake.ARRIVAL_HOURLY_COUNTS_SQL, small_dir)
+
+
+def test_new_checkpoint_over_a_stored_table_loses_nothing(spark, tiny_dir, scratch_dir):
+    documents = landing.trial_documents(spark, tiny_dir)
+    target = f"{scratch_dir}/trial_documents.parquet"
+    documents.where("ds < '2026-03-15'").coalesce(1).write.parquet(target)
+    upserts.stream_trials(spark, scratch_dir)
+    documents.where("ds >= '2026-03-15'").coalesce(1).write.mode("append").parquet(target)
+    spark.conf.set("spark.sql.streaming.checkpointLocation", f"{scratch_dir}/new-checkpoints")
+    try:
+        assert_same(upserts.trials_stream_latest(spark, scratch_dir), TRIAL_LATEST_STATUS_SQL, tiny_dir)
+    finally:
+        spark.conf.unset("spark.sql.streaming.checkpointLocation")
+
+
 def _copy_tables(spark, source, target, days):
     """Land the given days of each landing table as new part files of a folder-shaped table."""
     import shutil

@@ -1,11 +1,13 @@
 """Command line: run one job over a folder of landing tables.
 
-    python -m clinlake JOB --tables DIR [--lake DIR] [--show N] [--fail-on-error]
+    python -m clinlake JOB --tables DIR [--lake DIR] [--run-date DAY] [--show N]
     python -m clinlake build-landing --raw DIR --config DIR --tables DIR
 
 ``bronze-to-silver`` builds silver claims, then silver patients, and exits
 non-zero when a step fails; ``gold`` builds staging and gold models and runs
-the quality rules; ``audit`` runs the daily ingestion audit; ``build-landing``
+the quality rules; ``audit`` runs the ingestion audit for ``--day``, or for all
+landing days. Both print their report and then exit with 1 when a rule or
+source failed, unless ``--allow-failures`` is given. ``build-landing``
 scans a raw landing folder into landing tables, copying the configuration
 tables from ``--config``. Any other job name of ``clinlake.jobs.JOBS`` prints
 its result.
@@ -20,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from clinlake.jobs import JOBS
-from clinlake.session import LAKE_DIR_CONF
+from clinlake.session import LAKE_DIR_CONF, RUN_DATE_CONF
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,14 +33,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--raw", help="raw landing folder (build-landing)")
     parser.add_argument("--config", help="folder holding the configuration tables (build-landing)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--fail-on-error", action="store_true", help="exit non-zero when checks fail")
+    parser.add_argument("--day", action="append", help="landing day to audit, yyyy-MM-dd; may be repeated (audit)")
+    parser.add_argument("--run-date", help="day to stamp rows with and to measure ages on, yyyy-MM-dd")
+    parser.add_argument("--allow-failures", action="store_true", help="exit with 0 even when checks fail (audit, gold)")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     builder = SparkSession.builder.appName(f"clinlake-{args.job}")
     if args.lake:
         builder = builder.config(LAKE_DIR_CONF, args.lake)
+    if args.run_date:
+        builder = builder.config(RUN_DATE_CONF, args.run_date)
     spark = builder.getOrCreate()
+    failures = "false"
     try:
         if args.job == "build-landing":
             from clinlake.plans.bronze import build_landing_tables, copy_configuration
@@ -52,14 +59,18 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "gold":
             from clinlake.plans.models import gold_build_and_test
 
-            result = gold_build_and_test(spark, args.tables, fail_on_error=args.fail_on_error)
+            result = gold_build_and_test(spark, args.tables)
+            failures = "NOT passed"
         elif args.job == "audit":
             from clinlake.plans.landing_audit import run_ingestion_audit
 
-            result = run_ingestion_audit(spark, args.tables, fail_on_error=args.fail_on_error)
+            result = run_ingestion_audit(spark, args.tables, days=args.day)
+            failures = "status != 'ok'"
         else:
             result = JOBS[args.job](spark, args.tables)
         result.show(args.show, truncate=False)
+        if not args.allow_failures and not result.where(failures).isEmpty():
+            return 1
     except Exception:
         logging.getLogger("clinlake").exception("job %s failed", args.job)
         return 1

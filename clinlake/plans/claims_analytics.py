@@ -16,6 +16,7 @@ from clinlake.functions.dates import parse_service_date, period_end
 from clinlake.functions.numbers import is_spend_missing, valid_spend
 from clinlake.functions.text import MISSING_TOKENS, is_blank, repair_facility_id
 from clinlake.operators.dedup import dedupe_lines, latest_per_key
+from clinlake.operators.joins import broadcast_if_small
 from clinlake.operators.profile import approx_distinct_by_column, profile_columns
 from clinlake.operators.ranking import exact_percentiles
 from clinlake.plans import duckdb_sql as q
@@ -230,6 +231,8 @@ def facility_spend_outliers(spark: SparkSession, root: str) -> DataFrame:
     medians = exact_percentiles(valid, ["claim_type"], "spend", [0.5]).select(
         "claim_type", F.col("p_0").alias("m")
     ).checkpoint()
+    # A few types hold most lines, so the statistics go to the lines, not the lines to their type's task.
+    medians = broadcast_if_small(medians)
     with_m = valid.join(medians, valid["claim_type"].eqNullSafe(medians["claim_type"])).drop(medians["claim_type"])
     deviations = with_m.withColumn("dev", F.abs(F.col("spend") - F.col("m")))
     mads = (
@@ -237,6 +240,7 @@ def facility_spend_outliers(spark: SparkSession, root: str) -> DataFrame:
         .select("claim_type", F.col("p_0").alias("mad"))
         .checkpoint()
     )
+    mads = broadcast_if_small(mads)
     scored = deviations.join(mads, deviations["claim_type"].eqNullSafe(mads["claim_type"])).drop(mads["claim_type"])
     score = F.try_divide(F.col("dev"), F.lit(MAD_SCALE) * F.col("mad"))
     return scored.where((F.col("mad") > 0) & (score > OUTLIER_SCORE)).select(

@@ -18,7 +18,7 @@ from clinlake.functions.dates import parse_service_date, period_end
 from clinlake.functions.numbers import parse_spend
 from clinlake.operators.dedup import latest_per_key
 from clinlake.operators.quality import schema_issues
-from clinlake.session import RUN_TIMESTAMP, lake_path
+from clinlake.session import RUN_TIMESTAMP, lake_path, run_timestamp
 from clinlake.sources import landing
 from clinlake.sources.files import normalize_headers, read_stored, write_partitioned
 
@@ -46,13 +46,21 @@ SILVER_CLAIMS_PATH = ("silver", "claims")
 
 def clean_claim_lines(lines: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
     """Typed claims lines, one per landed line; other landed columns pass through unchanged."""
+    return with_typed_spends(with_service_dates(lines, run_ts))
+
+
+def with_typed_spends(df: DataFrame) -> DataFrame:
+    return df.withColumns({new: parse_spend(F.col(new)) for new in SPEND_RENAMES.values() if new in df.columns})
+
+
+def with_service_dates(lines: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
+    """Claims lines under their silver names, dated and stamped, with spends still as text."""
     df = normalize_headers(lines).withColumnsRenamed(SPEND_RENAMES)
-    spend = {new: parse_spend(F.col(new)) for new in SPEND_RENAMES.values() if new in df.columns}
     derived = {}
     if "period" in df.columns:
         end_raw = period_end("period")
         derived = {"end_date_raw": end_raw, "standardized_date": parse_service_date(end_raw)}
-    return df.withColumns(spend).withColumns({**derived, "ingestion_timestamp": F.lit(run_ts)})
+    return df.withColumns({**derived, "ingestion_timestamp": F.lit(run_ts)})
 
 
 def with_date_parts(df: DataFrame, date_col: str) -> DataFrame:
@@ -61,10 +69,12 @@ def with_date_parts(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def silver_claims_frame(lines: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
-    """Silver claims rows: the winning cleaned line per facility id, with year and month."""
-    clean = clean_claim_lines(lines, run_ts)
-    latest = latest_per_key(clean, ["facility_id"], claims_winning_order())
-    return with_date_parts(latest, "standardized_date")
+    """Silver claims rows: the winning cleaned line per facility id, with year and month.
+
+    Only the winners' spends are parsed; the order of lines does not depend on them.
+    """
+    latest = latest_per_key(with_service_dates(lines, run_ts), ["facility_id"], claims_winning_order())
+    return with_date_parts(with_typed_spends(latest), "standardized_date")
 
 
 def claims_contract_report(spark: SparkSession, root: str, silver: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def write_silver_claims(spark: SparkSession, root: str, path: str | None = None)
 
     Schema problems are logged and the run continues. Returns the stored table.
     """
-    silver = silver_claims_frame(landing.claim_rows(spark, root))
+    silver = silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark))
     problems = claims_contract_report(spark, root, silver).collect()
     for p in problems:
         log.warning("claims schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])

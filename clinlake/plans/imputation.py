@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.numbers import is_spend_missing, valid_spend
 from clinlake.operators.dedup import dedupe_lines
 from clinlake.plans.claims_silver import clean_claim_lines
+from clinlake.session import ensure_checkpoint_dir
 from clinlake.sources import landing
 
 FEATURE_INPUTS = ["log_state", "log_national"]
@@ -101,7 +102,8 @@ def held_out_score(features: DataFrame, test_fraction: float = 0.2, seed: int =
 
 def impute_hospital_spend(lines: DataFrame) -> DataFrame:
     """Lines whose hospital spend is the sentinel, with the model's estimate of it."""
-    features = spend_features(lines).cache()
+    ensure_checkpoint_dir(lines.sparkSession)
+    features = spend_features(lines).checkpoint()
     model = fit_imputer(features)
     missing = features.where(F.col("hospital_missing"))
     scored = model.transform(missing)

@@ -380,12 +380,15 @@ FROM landed_files WHERE CAST(CAST(arrived_at AS TIMESTAMP) AS DATE) > CAST(ds AS
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty files delivered more than once with identical content, grouped by checksum."""
     files = landing.landed_files(spark, root).where(F.col("size_bytes") > 0)
+    # Most checksums have one file; their paths are never gathered.
+    repeated = files.groupBy(F.col("content_md5").alias("md5")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    files = files.join(repeated, files["content_md5"].eqNullSafe(repeated["md5"]), "left_semi")
     groups = files.groupBy("content_md5").agg(
         F.count(F.lit(1)).alias("files"),
         F.array_sort(F.collect_list("path")).alias("paths"),
         F.sum("size_bytes").cast("long").alias("bytes"),
     )
-    return groups.where(F.col("files") >= 2)
+    return groups
 
 
 DUPLICATE_DELIVERIES_SQL = """

@@ -19,7 +19,7 @@ from clinlake.plans import duckdb_sql as q
 from clinlake.plans.claims_silver import SILVER_CLAIMS_PATH, silver_claims_frame, write_silver_claims
 from clinlake.plans.patients_silver import SILVER_PATIENTS_PATH, silver_patients_frame, write_silver_patients
 from clinlake.plans.trials_silver import silver_trials_frame
-from clinlake.session import AS_OF_DATE, lake_path
+from clinlake.session import AS_OF_DATE, as_of_date, lake_path, run_timestamp
 from clinlake.sources import landing
 from clinlake.sources.files import input_listing, is_fresh, mark_fresh, read_stored, write_table
 
@@ -77,17 +77,17 @@ def stg_trials_frame(silver: DataFrame) -> DataFrame:
 
 def stg_claims(spark: SparkSession, root: str) -> DataFrame:
     """Staged claims from all landed lines."""
-    return stg_claims_frame(silver_claims_frame(landing.claim_rows(spark, root)))
+    return stg_claims_frame(silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark)))
 
 
 def stg_patients(spark: SparkSession, root: str) -> DataFrame:
     """Staged patients from all landed bundles."""
-    return stg_patients_frame(silver_patients_frame(landing.patient_bundles(spark, root)))
+    return stg_patients_frame(silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark)))
 
 
 def stg_trials(spark: SparkSession, root: str) -> DataFrame:
     """Staged trials from all landed dumps."""
-    return stg_trials_frame(silver_trials_frame(landing.trial_documents(spark, root)))
+    return stg_trials_frame(silver_trials_frame(landing.trial_documents(spark, root), run_timestamp(spark)))
 
 
 STG_CLAIMS_SQL = f"""
@@ -147,14 +147,14 @@ def _publish(spark: SparkSession, root: str, df: DataFrame, *parts: str) -> Data
 
 def patient_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """Gold cohort summary as of the run date, published as a gold table."""
-    gold = cohort_summary_frame(stg_patients(spark, root))
+    gold = cohort_summary_frame(stg_patients(spark, root), as_of_date(spark))
     stored = _publish(spark, root, gold, "gold", "patient_cohort_summary")
     return stored.orderBy(F.col("age_group").asc_nulls_last(), F.col("gender").asc_nulls_last())
 
 
 def patient_cohort_summary_completed_age(spark: SparkSession, root: str) -> DataFrame:
     """Cohort summary with age in completed years."""
-    return cohort_summary_frame(stg_patients(spark, root), completed_age=True)
+    return cohort_summary_frame(stg_patients(spark, root), as_of_date(spark), completed_age=True)
 
 
 def trial_completion_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +309,8 @@ def bridge_link(patients: DataFrame, claims: DataFrame, buckets: int = BRIDGE_BU
 
 def bridge_join(spark: SparkSession, root: str) -> DataFrame:
     """Demo bucket link of silver patients to silver claims."""
-    patients = silver_patients_frame(landing.patient_bundles(spark, root))
-    claims = silver_claims_frame(landing.claim_rows(spark, root))
+    patients = silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark))
+    claims = silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark))
     return bridge_link(patients, claims)
 
 
@@ -353,8 +353,8 @@ UNION ALL SELECT 'patients', count(*) FROM silver_patients
 def schema_check_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing columns and type mismatches of both silver tables against the declared contracts."""
     contracts = landing.schema_contracts(spark, root)
-    claims = silver_claims_frame(landing.claim_rows(spark, root))
-    patients = silver_patients_frame(landing.patient_bundles(spark, root))
+    claims = silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark))
+    patients = silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark))
     return schema_issues(claims, contracts.where(F.col("contract") == "claims")).unionByName(
         schema_issues(patients, contracts.where(F.col("contract") == "patients"))
     )
@@ -362,8 +362,8 @@ def schema_check_report(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (year, month) partition of silver claims and silver patients."""
-    claims = silver_claims_frame(landing.claim_rows(spark, root))
-    patients = silver_patients_frame(landing.patient_bundles(spark, root))
+    claims = silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark))
+    patients = silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark))
 
     def counts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count")).select(

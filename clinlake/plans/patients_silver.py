@@ -19,7 +19,7 @@ from clinlake.functions.names import parse_json_names, primary_name
 from clinlake.operators.dedup import latest_per_key
 from clinlake.operators.quality import schema_issues
 from clinlake.plans.claims_silver import with_date_parts
-from clinlake.session import RUN_TIMESTAMP, lake_path
+from clinlake.session import RUN_TIMESTAMP, lake_path, run_timestamp
 from clinlake.sources import landing
 from clinlake.sources.files import read_stored, write_partitioned
 
@@ -110,7 +110,7 @@ def silver_patients_frame(bundles: DataFrame, run_ts: _dt.datetime = RUN_TIMESTA
 
 def write_silver_patients(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build silver patients, check the schema, overwrite the stored table; returns it."""
-    silver = silver_patients_frame(landing.patient_bundles(spark, root))
+    silver = silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark))
     contracts = landing.schema_contracts(spark, root).where(F.col("contract") == "patients")
     for p in schema_issues(silver, contracts).collect():
         log.warning("patients schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])

@@ -16,6 +16,8 @@ import re
 from pyspark.sql import SparkSession
 
 LAKE_DIR_CONF = "spark.clinlake.lake.dir"
+# Day that a batch run stamps its rows with and measures ages on, as yyyy-MM-dd.
+RUN_DATE_CONF = "spark.clinlake.run.date"
 
 # Load stamp of the batch run: every row a batch job writes carries it.
 RUN_TIMESTAMP = _dt.datetime(2026, 3, 29, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -23,12 +25,34 @@ RUN_TIMESTAMP = _dt.datetime(2026, 3, 29, 0, 0, 0, tzinfo=_dt.timezone.utc)
 AS_OF_DATE = _dt.date(2026, 3, 29)
 
 
+def run_timestamp(spark: SparkSession) -> _dt.datetime:
+    """Load stamp of this session's batch runs: midnight UTC of the configured run date, or the default stamp."""
+    day = spark.conf.get(RUN_DATE_CONF, None)
+    return _dt.datetime.combine(_dt.date.fromisoformat(day), _dt.time(), _dt.timezone.utc) if day else RUN_TIMESTAMP
+
+
+def as_of_date(spark: SparkSession) -> _dt.date:
+    """Date that this session measures ages on: the configured run date, or the default one."""
+    day = spark.conf.get(RUN_DATE_CONF, None)
+    return _dt.date.fromisoformat(day) if day else AS_OF_DATE
+
+
+class LocalStorageError(RuntimeError):
+    """Tables of a cluster would be stored on one machine."""
+
+
 def lake_dir(spark: SparkSession) -> str:
-    """Root folder of the stored bronze, silver and gold tables."""
+    """Root folder of the stored bronze, silver and gold tables.
+
+    A configured folder is taken as it is. Without one, a cluster needs a shared warehouse: a local
+    one would scatter the tables over its machines.
+    """
     configured = spark.conf.get(LAKE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise LocalStorageError(f"{warehouse} is a local folder; set {LAKE_DIR_CONF} to shared storage")
     return warehouse.rstrip("/") + "/clinlake"
 
 

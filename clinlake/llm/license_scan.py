@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.operators.joins import broadcast_if_small
+from clinlake.session import ensure_checkpoint_dir
 
 GRAM = 4
 # Diagonals closer than this belong to one copy of a notice.
@@ -126,6 +128,7 @@ def license_report(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     ``matches`` lists the confirmed notices as (label, start word, end word, share of its words found);
     ``score`` is the largest share, 0 without a match.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     split = [tx.alnum_words_of(notice) for _, notice in notices]
 
     def share(words: list[bytes], notice: list[bytes]) -> float:
@@ -163,7 +166,7 @@ def license_report(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     match = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])
     longs, texts = ("doc_id", "n_words", "n_base", "first_word", "last_word"), ("base_labels", "labels")
     schema = pa.schema([*[(c, pa.int64()) for c in longs], *[(c, pa.string()) for c in texts], ("score", pa.float64()), ("matches", pa.list_(match))])
-    spans = tx.broadcast_if_small(notice_spans(docs, notices).checkpoint(), max_rows=200_000)
+    spans = broadcast_if_small(notice_spans(docs, notices).checkpoint(), max_rows=200_000)
     joined = docs.select(docs["doc_id"].cast("bigint"), "text", F.md5("text").alias("text_key")).join(spans, "text_key", "left")
     return joined.select("doc_id", "text", "spans").mapInArrow(
         scan,

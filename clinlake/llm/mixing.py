@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.operators.joins import broadcast_if_small
 
 SEED = 20
 # Exponent on a source's share: 1 keeps natural shares, 0 makes all sources equal.
@@ -69,7 +70,7 @@ def poisson_mix(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFram
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     tables = rates.select(F.col("source").alias("_rated"), draws.alias("_draws"), _distribution(F.col("rate") / draws).alias("_below"))
     key = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    drawn = docs.drop("copy").withColumn("_key", key).join(tx.broadcast_if_small(tables), docs["source"].eqNullSafe(F.col("_rated")))
+    drawn = docs.drop("copy").withColumn("_key", key).join(broadcast_if_small(tables), docs["source"].eqNullSafe(F.col("_rated")))
     one = lambda draw: F.size(F.filter("_below", lambda p: p <= _uniform(F.col("_key"), draw)))
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda total, draw: total + one(draw))
     return (

@@ -86,7 +86,7 @@ def _measured(docs: DataFrame, judge=None, passed: list[str] | None = None) -> D
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = tx.WordHashes()
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             found = [_statistics(text.as_py() or "", hashes) for text in batch.column("_text")]
             features = np.array([f for _, f in found], float).reshape(-1, len(FEATURES))
             columns = [batch.column(i) for i in range(len(passed))]

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.session import ensure_checkpoint_dir
 
 SCOPE = 300
 
@@ -103,6 +104,7 @@ def link_parts(found: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 def secret_report(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """(doc_id, strong, reported): arrays of spans per document; ``reported`` adds linked weak parts to ``strong``."""
+    ensure_checkpoint_dir(docs.sparkSession)
     found = find_parts(docs).checkpoint()
     strong = F.filter("parts", lambda p: ~p["weak"])
     linked = F.coalesce("linked", F.array().cast(f"array<{PART}>"))

@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.operators.joins import broadcast_if_small
+from clinlake.session import ensure_checkpoint_dir
 
 WINDOW = 13
 # Bytes of text in a chunk, and of text whose windows one cell range holds.
@@ -161,11 +163,12 @@ def _cut(window: int):
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) per document; kept words are joined by one space."""
+    ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.coalesce(docs["doc_id"].cast("bigint"), F.lit(LAST_ID)).alias("id"), "text")
     keyed = keyed.withColumns({"key": F.xxhash64("text"), "other": F.xxhash64(F.lit(1), "text")})
     same = keyed.groupBy("key", "other").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     copies = keyed.select("key", "other", "id").join(same, ["key", "other"]).where("id > owner").select("key", "other", "id").distinct()
-    copies = tx.broadcast_if_small(copies.checkpoint())
+    copies = broadcast_if_small(copies.checkpoint())
 
     # A copy's windows all start in an earlier document.
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACES), "")

@@ -9,8 +9,10 @@ do not depend on a locale.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,7 @@ ALNUM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 ALNUM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 # Distinct words a task remembers hashes of before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-
-# Rows of a table that may be broadcast: 2 million hashes take some 50 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,11 +42,6 @@ def alnum_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), NOT_ALNUM), "")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``table`` with a broadcast hint when its counted rows fit ``max_rows``; else left to ordinary joins."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often a lambda inside ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
@@ -64,6 +58,13 @@ def alnum_words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(ALNUM_BYTES).split()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so what a task makes of a batch stays small, too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered within a task because words repeat."""
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from clinlake.session import ensure_checkpoint_dir
 
 WINDOW = 10
 
@@ -38,7 +40,7 @@ def _runs(words: Column, length: int, stride: int = 1) -> Column:
 
 
 def find_passages(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW, max_broadcast_rows: int = tx.MAX_BROADCAST_ROWS
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """(text_key, positions, item_ids) for every distinct document text that holds a test window.
 
@@ -65,11 +67,15 @@ def find_passages(
     suspects = (
         docs.select(F.xxhash64("text").alias("suspect"), lowered.alias("words"))
         .select("suspect", F.explode(F.concat(*probes)).alias("probe"))
-        .join(tx.broadcast_if_small(known.distinct(), max_broadcast_rows), "probe", "left_semi")
+        .join(broadcast_if_small(known.distinct(), max_broadcast_rows), "probe", "left_semi")
         .select("suspect")
         .distinct()
     )
 
+    # Suspects are few: sent to the documents, they spare moving all texts.
+    ensure_checkpoint_dir(docs.sparkSession)
+    suspects = broadcast_if_small(suspects.checkpoint())
+
     test_windows = tests.select("item_id", "length", F.explode(_own_windows(words, lengths)).alias("gram")).distinct()
     found = docs.select("text").where(F.col("text").isNotNull()).withColumn("suspect", F.xxhash64("text"))
     found = found.join(suspects, "suspect", "left_semi").select(F.md5("text").alias("text_key"), lowered.alias("words"))
@@ -81,7 +87,7 @@ def find_passages(
     for more in hits[1:]:
         every = every.union(more)
     return (
-        every.join(tx.broadcast_if_small(test_windows, max_broadcast_rows), ["gram", "length"])
+        every.join(broadcast_if_small(test_windows, max_broadcast_rows), ["gram", "length"])
         .select("text_key", "start", "length", "item_id")
         .distinct()
         .groupBy("text_key")

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
+from clinlake.operators.joins import broadcast_if_small
+from clinlake.session import ensure_checkpoint_dir
 
 MIN_CHARS = 20
 COARSE_PARTS = 2
@@ -81,7 +83,7 @@ def _line_keys(docs: DataFrame) -> DataFrame:
     """(id, text_key, line, whole, keys) for every line that is long enough to be dropped."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             counts, lines, wholes, found = [], [], [np.empty(0, np.uint64)], [np.empty((0, 2 * COARSE_PARTS), np.uint64)]
             for text in batch.column(2):
                 hashed = _Hashed(text.as_py())
@@ -101,9 +103,11 @@ def _line_keys(docs: DataFrame) -> DataFrame:
 
 
 def _sharing(lines: DataFrame) -> DataFrame:
-    """Places of the ``lines`` (place, keys) that share a key with another of them."""
-    keys = lines.select("place", F.explode(F.array_distinct("keys")).alias("key"))
-    return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key").select("place").distinct()
+    """The ``lines`` (place, keys) that share a key with another of them. Places travel as hashes, which are a third as long."""
+    keys = lines.select(F.xxhash64("place").alias("place_key"), F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key").select("place_key").distinct()
+    shared = broadcast_if_small(shared.checkpoint())
+    return lines.join(shared, F.xxhash64("place") == F.col("place_key"), "left_semi")
 
 
 def _expanded(lines: DataFrame, parts: int | None) -> DataFrame:
@@ -120,7 +124,7 @@ def _expanded(lines: DataFrame, parts: int | None) -> DataFrame:
         return keys.view(np.int64), np.repeat([0, 1, 2], [n, 1, len(longer)])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             for i, text in enumerate(batch.column(1)):
                 one, text = batch.slice(i, 1), text.as_py()
                 if parts:
@@ -140,17 +144,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``id``, ``text_key`` and ``text``.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     place = F.struct("id", "text_key", "line")
     keyed = _line_keys(docs).select(place.alias("place"), "whole", "keys").checkpoint()
     firsts = keyed.groupBy("whole").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n"))
     equal = keyed.select("place", "whole").join(firsts.where("n > 1"), "whole").where("earlier < place").select("place", "earlier")
 
-    distinct = keyed.join(firsts.select(F.col("earlier").alias("place"), "whole"), ["place", "whole"], "left_semi").dropDuplicates(["place"])
-    asked = _sharing(distinct).groupBy("place.id", "place.text_key").agg(F.collect_set("place.line").alias("lines"))
-    texts = docs.join(tx.broadcast_if_small(asked.checkpoint(), 500_000), ["id", "text_key"]).dropDuplicates(["id", "text_key"])
-    texts = texts.select("id", "text_key", F.explode("lines").alias("line"), F.split("text", "\n").alias("all_lines"))
-    fine = _expanded(texts.select(place.alias("place"), F.get("all_lines", F.col("line")).alias("line_text")), FINE_PARTS).checkpoint()
-    close = fine.join(_sharing(fine), "place", "left_semi").select("place", "line_text").checkpoint()
+    later = broadcast_if_small(equal.select("place").distinct().checkpoint())
+    asked = _sharing(keyed.join(later, "place", "left_anti").select("place", "keys").distinct())
+    asked = asked.groupBy("place.id", "place.text_key").agg(F.collect_set("place.line").alias("lines"))
+    texts = docs.join(broadcast_if_small(asked.checkpoint(), 500_000), ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    one = lambda every, n: F.struct(n.alias("line"), F.get(every, n).alias("line_text"))
+    chosen = tx.let(F.split("text", "\n"), lambda every: F.transform("lines", lambda n: one(every, n)))
+    texts = texts.select("id", "text_key", F.inline(chosen)).select(place.alias("place"), "line_text")
+    fine = _expanded(texts, FINE_PARTS).checkpoint()
+    close = _sharing(fine).select("place", "line_text").checkpoint()
 
     keys = _expanded(close, None)
     earliest = keys.groupBy("key").agg(
@@ -169,11 +177,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, n_lines, n_dropped, kept_text) per document."""
     keyed = docs.select(F.coalesce(docs["doc_id"].cast("bigint"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
     dropped = repeated_lines(keyed).groupBy("place.id", "place.text_key").agg(F.collect_set("place.line").alias("dropped"))
-    joined = keyed.join(dropped, ["id", "text_key"], "left").withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("dropped", i))
+    joined = keyed.join(broadcast_if_small(dropped.checkpoint(), 500_000), ["id", "text_key"], "left")
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+    kept = tx.let(F.split("text", "\n"), lambda lines: F.transform(left(lines), lambda i: F.get(lines, i)))
     return joined.select(
         F.when(F.col("id") != LAST_ID, F.col("id")).alias("doc_id"),
-        F.size("lines").cast("long").alias("n_lines"),
+        F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"),
     )

@@ -63,14 +63,14 @@ class _Hashed:
 
     def all_but_one_part(self, begin: np.ndarray, end: np.ndarray, parts: int) -> np.ndarray:
         """A row of keys per line: its hash without each part, cut as a line of its own length and as one a character longer than its partner."""
-        keys, factor = [], tx.odd_numbers(4, seed=6)
+        factor, part, keys = tx.odd_numbers(4, seed=6), np.arange(parts), []
+        begin, end = begin[:, None], end[:, None]
         for length in (end - begin, end - begin - 1):
-            for part in range(parts):
-                head = self.stretch(begin, begin + part * length // parts)
-                tail = self.stretch(end - (length - (part + 1) * length // parts), end)
-                kind = np.uint64(part) * factor[2:3] + length.astype(np.uint64) * factor[3]
-                keys.append(tx.mix(head * factor[0] + tail * factor[1] + kind))
-        return np.stack(keys, axis=1)
+            head = self.stretch(begin, begin + part * length // parts)
+            tail = self.stretch(end - (length - (part + 1) * length // parts), end)
+            kind = part.astype(np.uint64) * factor[2] + length.astype(np.uint64) * factor[3]
+            keys.append(tx.mix(head * factor[0] + tail * factor[1] + kind))
+        return np.concatenate(keys, axis=1)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -124,16 +124,18 @@ def _expanded(lines: DataFrame, parts: int | None) -> DataFrame:
         return keys.view(np.int64), np.repeat([0, 1, 2], [n, 1, len(longer)])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.small_batches(batches):
-            for i, text in enumerate(batch.column(1)):
-                one, text = batch.slice(i, 1), text.as_py()
-                if parts:
-                    keys = _Hashed(text).all_but_one_part(np.array([0]), np.array([len(text)]), parts)
-                    yield pa.RecordBatch.from_arrays([one.column(0), one.column(1), _lists(keys)], names=["place", "line_text", "keys"])
-                else:
-                    keys, role = variants(text)
-                    place = one.column(0).take(pa.array(np.zeros(len(keys), np.int64)))
-                    yield pa.RecordBatch.from_arrays([place, pa.array(keys), pa.array(role, pa.int32())], names=["place", "key", "role"])
+        for batch in tx.small_batches(batches, 200):
+            texts = [text.as_py() for text in batch.column(1)]
+            if parts:
+                keys = [_Hashed(t).all_but_one_part(np.array([0]), np.array([len(t)]), parts) for t in texts]
+                columns = [batch.column(0), batch.column(1), _lists(np.concatenate(keys))]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "line_text", "keys"])
+            else:
+                found = [variants(t) for t in texts]
+                at = pa.array(np.repeat(np.arange(len(texts)), [len(keys) for keys, _ in found]))
+                keys, roles = (np.concatenate(x) for x in zip(*found))
+                columns = [batch.column(0).take(at), pa.array(keys), pa.array(roles, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "key", "role"])
 
     place = f"place struct<{PLACE.replace(' ', ': ').replace(',:', ',')}>"
     return lines.select("place", "line_text").mapInArrow(expand, f"{place}, line_text string, keys array<bigint>" if parts else f"{place}, key bigint, role int")

@@ -9,11 +9,11 @@ shares no key with probability under ``2 * (1 - s ** hashes) ** half_keys``: 0.0
 with the defaults, and far less above it.
 
 Equal sets are one node of the link graph, so copies are never compared. Documents that
-share a key are compared with a pivot of that key: its member with the most company over
-all keys, which lies near the centre of a group of near copies. So a group of n costs
-about n comparisons, not n squared. Members of one key that still stand in different
-components are then compared with each other, except where their distances to the pivot
-rule a link out (Jaccard distance obeys the triangle inequality). All comparisons use the
+share a key are compared with its ``PIVOTS`` members that have the most company over all
+keys: all members of a small group, and those near the centre of a large one. So a group
+of n near copies costs a multiple of n comparisons, not n squared. A document that comes
+near a pivot without being linked may still be linked to others of that group: it is then
+compared with ``PARTNERS`` hash-chosen members of each key it has. All comparisons use the
 full sets.
 
 Results depend on ids and texts alone. A text with fewer words than a shingle is one
@@ -29,16 +29,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
 from clinlake.operators.components import component_roots
+from clinlake.operators.joins import broadcast_if_small
+from clinlake.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 HALF_KEYS = 10
 HASHES = 2
+PIVOTS = 4
+PARTNERS = 4
+# How near an unlinked document must come to a pivot to ask for more partners, in largest distances of a link.
+NEAR = 1.25
+# Shingles of compared partners that may be broadcast, 8 bytes each.
+MAX_BROADCAST_SHINGLES = 4_000_000
 # Shingles hashed at once, which bounds the memory a very long text takes.
 BLOCK = 8192
 
@@ -60,7 +68,7 @@ def sketches(docs: DataFrame, shingle_words: int, half_keys: int = HALF_KEYS, ha
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tx.WordHashes()
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             sizes, nodes, halves = [], [], []
             for text in batch.column(2):
                 shingles = _shingles(tx.spaced_words(text.as_py(), lower=True), shingle_words, words)
@@ -78,21 +86,36 @@ def sketches(docs: DataFrame, shingle_words: int, half_keys: int = HALF_KEYS, ha
 
 
 def _shared_keys(nodes: DataFrame, half_keys: int) -> DataFrame:
-    """(key, node, pivot) for every table key that two or more nodes share."""
+    """(key, node, size, members) for every table key that two or more nodes share."""
     first = F.posexplode(F.slice("halves", 1, half_keys)).alias("i", "first")
     second = F.posexplode(F.slice("halves", half_keys + 1, half_keys)).alias("j", "second")
-    keys = nodes.select("node", "halves", first).select("node", "i", "first", second)
-    keys = keys.select(F.xxhash64("i", "j", "first", "second").alias("key"), "node")
-    company = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = keys.join(company, "key").checkpoint()
-    ranked = shared.join(shared.groupBy("node").agg(F.sum("members").alias("company")), "node")
-    pivots = ranked.groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
-    return shared.join(pivots, "key").select("key", "node", "pivot")
+    keys = nodes.select("node", "size", "halves", first).select("node", "size", "i", "first", second)
+    keys = keys.select(F.xxhash64("i", "j", "first", "second").alias("key"), "node", "size")
+    return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key")
+
+
+def _pairs(asking: DataFrame, keys: DataFrame, count: int, reach: float, *order: Column) -> DataFrame:
+    """(a, b), each pair once: nodes of ``asking`` with the first ``count`` nodes of each of their keys by ``order``.
+
+    Sets whose sizes alone keep them further apart than ``reach`` are left out.
+    """
+    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    chosen = ranked.where(F.col("rank") <= count).select("key", F.col("node").alias("other"), F.col("size").alias("other_size"))
+    alike = F.least("size", "other_size") >= (1 - reach) * F.greatest("size", "other_size")
+    pairs = asking.select("key", "node", "size").join(chosen, "key").where((F.col("node") != F.col("other")) & alike)
+    both = [F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")]
+    once = pairs.groupBy(*both).agg(F.min("other").alias("b"))
+    return once.select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with their exact Jaccard distance and whether they are linked."""
+    pairs = pairs.checkpoint()
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+    right = right.join(pairs.select("b").distinct(), "b", "left_semi")
+    if (right.agg(F.sum(F.size("b_set"))).first()[0] or 0) <= MAX_BROADCAST_SHINGLES:
+        # The chosen partners are few: sent out once, they spare moving a set for every pair.
+        right = F.broadcast(right)
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     both = both.select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
@@ -107,44 +130,41 @@ def _shingle_sets(docs: DataFrame, sketched: DataFrame, shared: DataFrame, shing
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tx.WordHashes()
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             found = [_shingles(tx.spaced_words(t.as_py(), lower=True), shingle_words, words) for t in batch.column(0)]
             nodes = [np.int64(xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63) for x in found]
             sets = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), sets], names=["node", "shingles"])
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    texts = texts.join(tx.broadcast_if_small(wanted), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    texts = texts.join(broadcast_if_small(wanted), "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
     return texts.mapInArrow(shingles, "node bigint, shingles array<bigint>").dropDuplicates(["node"]).checkpoint()
 
 
 def _links(docs: DataFrame, sketched: DataFrame, shingle_words: int, percent: int, half_keys: int) -> DataFrame:
-    """(a, b): links enough to connect all nodes that belong together."""
-    nodes = sketched.where("node IS NOT NULL").select("node", "halves").distinct()
+    """(a, b): links enough to connect the nodes that belong together."""
+    nodes = sketched.where("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), "halves").distinct()
+    reach = NEAR * (1 - percent / 100) + 1e-9
     shared = _shared_keys(nodes, half_keys).checkpoint()
     sets = _shingle_sets(docs, sketched, shared, shingle_words)
-    to_pivot = shared.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    to_pivot = _compared(to_pivot, sets, percent).checkpoint()
-    linked = to_pivot.where("linked").select("a", "b")
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    to_pivots = _pairs(shared, shared.join(company, "node"), PIVOTS, reach, F.desc("company"), F.col("node"))
+    to_pivots = _compared(to_pivots, sets, percent).checkpoint()
+    linked = to_pivots.where("linked").select("a", "b")
 
+    # Just outside the reach of a pivot: most likely to be linked to another member of its group.
+    near = to_pivots.where(~F.col("linked") & (F.col("distance") <= reach))
     roots = component_roots(linked)
-    pivot_roots = roots.select(F.col("node").alias("pivot"), F.col("component").alias("pivot_root"))
-    distances = to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance")
-    members = (
-        shared.join(distances, ["node", "pivot"])
-        .join(roots, "node", "left")
-        .join(pivot_roots, "pivot", "left")
-        .select("key", "node", "distance", F.coalesce("component", "node").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root"))
-    )
-    apart = members.where("root != pivot_root").select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "distance", "root")])
-    near = F.abs(F.col("distance") - F.col("other_distance")) <= 1 - percent / 100 + 1e-9
-    rest = (
-        apart.join(members, "key")
-        .where((F.col("root") != F.col("other_root")) & near)
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .distinct()
-    )
-    return linked.union(_compared(rest, sets, percent).where("linked").select("a", "b"))
+    for side in "ab":
+        near = near.join(roots.select(F.col("node").alias(side), F.col("component").alias(f"{side}_root")), side, "left")
+    apart = near.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+    # Of both, the one in fewer comparisons is the newcomer; a pivot has many.
+    times = to_pivots.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("times"))
+    for side in "ab":
+        apart = apart.join(times.select(F.col("node").alias(side), F.col("times").alias(f"{side}_times")), side)
+    asking = apart.select(F.when(F.col("a_times") <= F.col("b_times"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct()
+    partners = _pairs(shared.join(asking, "node", "left_semi"), shared, PARTNERS, reach, F.xxhash64("key", "node"))
+    return linked.union(_compared(partners, sets, percent).where("linked").select("a", "b"))
 
 
 def near_duplicate_groups(
@@ -155,6 +175,7 @@ def near_duplicate_groups(
     ``group`` is shared by all documents connected through links and null for empty
     ones; ``component_id`` is the smallest id in the group, or the document's own.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketches(docs, shingle_words, half_keys, hashes).checkpoint()
     roots = component_roots(_links(docs, sketched, shingle_words, percent, half_keys))
     grouped = sketched.drop("halves").join(roots, "node", "left").withColumn("group", F.coalesce("component", "node"))
@@ -177,7 +198,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     marks = marks.select(times["doc_id"].alias("_id"), times["text_key"].alias("_text_key"), "rows", F.coalesce("stays", F.lit(False)).alias("stays"))
     odd = marks.where("NOT stays OR rows > 1").checkpoint()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text_key"))
-    untouched = docs.join(tx.broadcast_if_small(odd), same, "left_anti")
+    untouched = docs.join(broadcast_if_small(odd), same, "left_anti")
     repeated = docs.join(odd.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return untouched.union(repeated)
 

@@ -11,10 +11,13 @@ with the defaults, and far less above it.
 Equal sets are one node of the link graph, so copies are never compared. Documents that
 share a key are compared with its ``PIVOTS`` members that have the most company over all
 keys: all members of a small group, and those near the centre of a large one. So a group
-of n near copies costs a multiple of n comparisons, not n squared. A document that comes
-near a pivot without being linked may still be linked to others of that group: it is then
-compared with ``PARTNERS`` hash-chosen members of each key it has. All comparisons use the
-full sets.
+of n near copies costs a multiple of n comparisons, not n squared.
+
+Members of one key that still stand in different components may be linked all the same.
+All links among them are found by a prefix filter: with shingles ordered from rare to common,
+two linked sets share one of the first ``size - ceil(size * percent / 100) + 1`` of each.
+Members of the component that holds most sets with a shingle do not ask each other. All
+comparisons use the full sets.
 
 Results depend on ids and texts alone. A text with fewer words than a shingle is one
 shingle; a null or empty one has none and is linked with nothing. Documents that repeat
@@ -28,8 +31,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm import text as tx
@@ -42,9 +46,8 @@ PERCENT = 80
 HALF_KEYS = 10
 HASHES = 2
 PIVOTS = 4
-PARTNERS = 4
-# How near an unlinked document must come to a pivot to ask for more partners, in largest distances of a link.
-NEAR = 1.25
+# Shingles are counted by their first bits to tell rare from common ones.
+COUNTED_BITS = 18
 # Shingles of compared partners that may be broadcast, 8 bytes each.
 MAX_BROADCAST_SHINGLES = 4_000_000
 # Shingles hashed at once, which bounds the memory a very long text takes.
@@ -94,22 +97,25 @@ def _shared_keys(nodes: DataFrame, half_keys: int) -> DataFrame:
     return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key")
 
 
-def _pairs(asking: DataFrame, keys: DataFrame, count: int, reach: float, *order: Column) -> DataFrame:
-    """(a, b), each pair once: nodes of ``asking`` with the first ``count`` nodes of each of their keys by ``order``.
-
-    Sets whose sizes alone keep them further apart than ``reach`` are left out.
-    """
-    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    chosen = ranked.where(F.col("rank") <= count).select("key", F.col("node").alias("other"), F.col("size").alias("other_size"))
-    alike = F.least("size", "other_size") >= (1 - reach) * F.greatest("size", "other_size")
-    pairs = asking.select("key", "node", "size").join(chosen, "key").where((F.col("node") != F.col("other")) & alike)
+def _once(pairs: DataFrame) -> DataFrame:
+    """(a, b) for pairs (node, other), each pair once in either direction; ``b`` is one of the ``other``."""
     both = [F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")]
     once = pairs.groupBy(*both).agg(F.min("other").alias("b"))
     return once.select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with their exact Jaccard distance and whether they are linked."""
+def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """(a, b): nodes with the pivots of each of their keys, but for sets whose sizes alone rule a link out."""
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    order = Window.partitionBy("key").orderBy(F.desc("company"), "node")
+    ranked = shared.join(company, "node").withColumn("rank", F.row_number().over(order))
+    pivots = ranked.where(F.col("rank") <= PIVOTS).select("key", F.col("node").alias("other"), F.col("size").alias("other_size"))
+    alike = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return _once(shared.select("key", "node", "size").join(pivots, "key").where((F.col("node") != F.col("other")) & alike))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough."""
     pairs = pairs.checkpoint()
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     right = right.join(pairs.select("b").distinct(), "b", "left_semi")
@@ -119,8 +125,54 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     both = both.select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
-    union = F.col("sizes") - F.col("common")
-    return both.select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked"))
+    return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
+
+
+def _apart(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """(node, root) for nodes that share a key with a node of another component and may not have been compared with it."""
+    # Every pair of a smaller key has a pivot in it.
+    large = shared.where(F.col("members") > PIVOTS + 1).select("key", "node")
+    rooted = large.join(component_roots(linked), "node", "left").select("key", "node", F.coalesce("component", "node").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rooted.join(mixed, "key", "left_semi").select("node", "root").distinct()
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, root, size, place): of each set (node, root, shingles), the rarest shingles, one of which any linked set has among its own."""
+    shift = 64 - COUNTED_BITS
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", shift).alias("bits"))
+    counted = counted.agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[counted["bits"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.small_batches(batches, 200):
+            found = []
+            for shingles in batch.column(2):
+                shingles = shingles.values.to_numpy().view(np.uint64)
+                order = np.lexsort((shingles, counts[shingles >> np.uint64(shift)]))
+                found.append(shingles[order[: len(shingles) + percent * len(shingles) // -100 + 1]])
+            lengths = [len(x) for x in found]
+            at = pa.array(np.repeat(np.arange(len(found)), lengths))
+            size = pc.list_value_length(batch.column(2)).cast(pa.int64()).take(at)
+            place = pa.array(np.concatenate([np.arange(n) for n in lengths]))
+            columns = [pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), size, place]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "node", "root", "size", "place"])
+
+    return sets.select("node", "root", "shingles").mapInArrow(rarest, "shingle bigint, node bigint, root bigint, size bigint, place bigint")
+
+
+def _pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every pair of ``sets`` (node, root, shingles) with different roots that may be linked."""
+    rare = _rare_shingles(sets, percent).checkpoint()
+    holders = rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    holders = holders.agg(F.max_by("root", "n").alias("most"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    held = rare.join(holders.drop("roots"), "shingle").checkpoint()
+    asking = held.where("root != most").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("root", "size", "place")], F.col("node").alias("other"))
+    # The first shingle that two sets share leaves them no more in common than what follows it in either.
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = (100 + percent) * left >= percent * (F.col("size") + F.col("other_size"))
+    return _once(held.join(asking, "shingle").where((F.col("root") != F.col("other_root")) & enough))
 
 
 def _shingle_sets(docs: DataFrame, sketched: DataFrame, shared: DataFrame, shingle_words: int) -> DataFrame:
@@ -142,29 +194,15 @@ def _shingle_sets(docs: DataFrame, sketched: DataFrame, shared: DataFrame, shing
 
 
 def _links(docs: DataFrame, sketched: DataFrame, shingle_words: int, percent: int, half_keys: int) -> DataFrame:
-    """(a, b): links enough to connect the nodes that belong together."""
+    """(a, b): links enough to connect all nodes that belong together."""
     nodes = sketched.where("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), "halves").distinct()
-    reach = NEAR * (1 - percent / 100) + 1e-9
     shared = _shared_keys(nodes, half_keys).checkpoint()
     sets = _shingle_sets(docs, sketched, shared, shingle_words)
-    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
-    to_pivots = _pairs(shared, shared.join(company, "node"), PIVOTS, reach, F.desc("company"), F.col("node"))
-    to_pivots = _compared(to_pivots, sets, percent).checkpoint()
-    linked = to_pivots.where("linked").select("a", "b")
-
-    # Just outside the reach of a pivot: most likely to be linked to another member of its group.
-    near = to_pivots.where(~F.col("linked") & (F.col("distance") <= reach))
-    roots = component_roots(linked)
-    for side in "ab":
-        near = near.join(roots.select(F.col("node").alias(side), F.col("component").alias(f"{side}_root")), side, "left")
-    apart = near.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-    # Of both, the one in fewer comparisons is the newcomer; a pivot has many.
-    times = to_pivots.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("times"))
-    for side in "ab":
-        apart = apart.join(times.select(F.col("node").alias(side), F.col("times").alias(f"{side}_times")), side)
-    asking = apart.select(F.when(F.col("a_times") <= F.col("b_times"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct()
-    partners = _pairs(shared.join(asking, "node", "left_semi"), shared, PARTNERS, reach, F.xxhash64("key", "node"))
-    return linked.union(_compared(partners, sets, percent).where("linked").select("a", "b"))
+    linked = _linked(_pivot_pairs(shared, percent), sets, percent).checkpoint()
+    apart = _apart(shared, linked).checkpoint()
+    if apart.isEmpty():
+        return linked
+    return linked.union(_linked(_pairs_apart(sets.join(apart, "node"), percent), sets, percent))
 
 
 def near_duplicate_groups(

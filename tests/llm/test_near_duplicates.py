@@ -62,3 +62,16 @@ def test_one_document_of_each_group_stays(spark, rows):
     groups = nd.near_duplicate_groups(docs).where("`group` IS NOT NULL").select("group").distinct().count()
     assert len(got) == groups + len(empty)
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_links_to_few_members_of_a_large_group(spark):
+    """Each of ten texts is similar enough to just one of 400 near copies that share nearly all keys."""
+    rng = random.Random(3)
+    core = [f"word{i}" for i in range(100)]
+    changed = lambda words, places, name: [f"{name}{i}" if i in places else w for i, w in enumerate(words)]
+    copies = [changed(core, {k % 100}, f"copy{k}x") for k in range(400)]
+    few = [changed(copies[k], rng.sample([i for i in range(100) if i != k], 11), f"far{k}x") for k in range(10)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(copies + few)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicate_groups(docs, 1).collect()]
+    assert sorted(got) == expected(rows, 1) == [(i, 100, 0) for i in range(410)]

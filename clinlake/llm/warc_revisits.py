@@ -69,11 +69,13 @@ def _agree(a: Column, b: Column) -> Column:
 
 
 def earlier_responses(records: DataFrame) -> DataFrame:
-    """(record_id, validators, response) for every revisit, with the latest earlier response's id and validators, or null."""
+    """Every revisit (record_id, url, captured_at, own_headers, validators) with ``response``: the latest earlier one's id and validators, or null."""
     ensure_checkpoint_dir(records.sparkSession)
     full = (F.col("record_type") == "response") & (F.col("status") == 200)
+    # Revisits carry their own columns along, as their ids may be null or repeated.
+    own_columns = [F.when(~full, F.col("url")).alias("url"), F.when(~full, F.coalesce("headers", F.array().cast(HEADERS))).alias("own_headers")]
     events = records.where(full | (F.col("record_type") == "revisit")).select(
-        "record_id", canonical_url(records["url"]).alias("page"), "captured_at", _validators(records).alias("validators"), full.alias("full")
+        "record_id", canonical_url(records["url"]).alias("page"), "captured_at", _validators(records).alias("validators"), full.alias("full"), *own_columns
     )
     # At one instant revisits come first, so that a response there is not earlier.
     order = ["captured_at", "full", "record_id"]
@@ -86,7 +88,8 @@ def earlier_responses(records: DataFrame) -> DataFrame:
     found = events.withColumn("own", own).where("NOT full").join(carried, ["page", "stretch"], "left")
     known = F.col("captured_at").isNotNull() & F.col("page").isNotNull()
     found = found.withColumn("response", F.when(known, F.coalesce("own", "carried")))
-    return found.select("record_id", "validators", F.when(F.col("response.captured_at").isNotNull(), F.col("response")).alias("response"))
+    columns = ["record_id", "url", "captured_at", "own_headers", "validators"]
+    return found.select(*columns, F.when(F.col("response.captured_at").isNotNull(), F.col("response")).alias("response"))
 
 
 def merged_headers(stored: Column, update: Column) -> Column:
@@ -102,18 +105,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``outcome`` is ``resolved``, ``validators differ`` or ``no earlier response``. Only resolved revisits get
     merged headers and a body; the others keep their own headers.
     """
-    found = earlier_responses(records).distinct().checkpoint()
+    found = earlier_responses(records)
     found = found.withColumn("agrees", F.coalesce(_agree(F.col("validators"), F.col("response.validators")), F.lit(False)))
     outcome = F.when(F.col("response").isNull(), "no earlier response").when(F.col("agrees"), "resolved").otherwise("validators differ")
-    found = found.select("record_id", outcome.alias("outcome"), F.when(F.col("agrees"), F.col("response.record_id")).alias("response_id"))
-    found = found.dropDuplicates(["record_id"])
+    response_id = F.when(F.col("agrees"), F.col("response.record_id")).alias("response_id")
+    revisits = found.select("record_id", "url", "captured_at", "own_headers", outcome.alias("outcome"), response_id).checkpoint()
 
-    empty = F.array().cast(HEADERS)
-    revisits = records.where("record_type = 'revisit'")
-    revisits = revisits.select("record_id", "url", "captured_at", F.coalesce("headers", empty).alias("own_headers")).join(found, "record_id")
-    used = found.where("response_id IS NOT NULL").select("response_id").distinct()
+    used = revisits.where("response_id IS NOT NULL").select("response_id").distinct()
     bodies = records.where("record_type = 'response' AND status = 200")
-    bodies = bodies.select(F.col("record_id").alias("response_id"), F.coalesce("headers", empty).alias("stored"), "body")
+    bodies = bodies.select(F.col("record_id").alias("response_id"), F.coalesce("headers", F.array().cast(HEADERS)).alias("stored"), "body")
     bodies = bodies.join(used, "response_id", "left_semi").dropDuplicates(["response_id"])
     headers = F.when(F.col("response_id").isNull(), F.col("own_headers")).otherwise(merged_headers(F.col("stored"), F.col("own_headers")))
     joined = revisits.join(bodies, "response_id", "left")

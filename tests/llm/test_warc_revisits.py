@@ -46,3 +46,14 @@ def test_headers_urls_and_odd_rows(spark):
     assert got[2].body == "page" and [tuple(h) for h in got[2].headers] == [("Content-Type", "text/html"), ("Server", "s"), ("ETag", '"v"'), ("date", "new"), ("X", "1")]
     assert [got[i].outcome for i in (3, 4, 5, 6, 7)] == ["no earlier response"] * 3 + ["validators differ", "no earlier response"]
     assert wr.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_revisits_without_an_id(spark):
+    rows = [record(i, "response", f"http://site{i}.example.com/", 0, '"v"', body=f"body {i}") for i in (1, 2)]
+    rows += [record(None, "revisit", f"http://site{i}.example.com/", 5, '"v"') for i in (1, 2, 3)]
+    got = wr.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.url, r.outcome, r.body) for r in got) == [
+        ("http://site1.example.com/", "resolved", "body 1"),
+        ("http://site2.example.com/", "resolved", "body 2"),
+        ("http://site3.example.com/", "no earlier response", None),
+    ]

@@ -15,7 +15,9 @@ neither loses a pair. Equal lines are reduced to the earliest. And as one edit l
 one part of a line as it was, only lines that share all but one of 2 parts, and then of
 16 parts, with a different line are expanded.
 
-Lines under ``MIN_CHARS`` characters are never dropped. Null and empty texts have no lines to drop.
+Lines under ``MIN_CHARS`` characters are never dropped, not even equal ones: blank lines between
+paragraphs, closing brackets, list marks and short headings repeat everywhere, and a text without
+them loses its structure. Null and empty texts have no lines to drop.
 Documents that repeat an id are ordered by a hash of their texts, and rows that repeat both get equal
 results. A null id comes last. An empty table gives an empty result. Other columns are ignored.
 """

@@ -1,7 +1,7 @@
 """Date and time expressions.
 
-All parsers are lenient: text that does not match gives null instead of failing
-the job, whatever the session's ANSI setting. Patterns are guarded by regular
+All parsers are lenient by default: text that does not match gives null instead of
+failing the job, whatever the session's ANSI setting. Patterns are guarded by regular
 expressions so that the result does not depend on parser leniency.
 """
 
@@ -73,10 +73,16 @@ def parse_partial_date(text) -> Column:
     )
 
 
-def parse_iso_date_strict(text) -> Column:
-    """Text written exactly ``yyyy-MM-dd`` that names a real date; else null."""
+def parse_iso_date_strict(text, strict: bool = False) -> Column:
+    """Text written exactly ``yyyy-MM-dd`` that names a real date; else null.
+
+    With ``strict`` any other text fails the job, and only null gives null.
+    """
     t = _col(text)
-    return _guarded(t, _ISO_DATE_STRICT, "yyyy-MM-dd")
+    date = _guarded(t, _ISO_DATE_STRICT, "yyyy-MM-dd")
+    if not strict:
+        return date
+    return F.when(t.isNotNull(), F.coalesce(date, F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), t))))
 
 
 def parse_iso_instant(text) -> Column:

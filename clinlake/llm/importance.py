@@ -38,8 +38,9 @@ SEED = 42
 # Share of eligible documents that is drawn, and the words that make a document eligible.
 PERCENT = 5
 LEAST_WORDS = 20
-# Most frequent words whose states are sent out, and how many of them also form pairs.
-HEAD_WORDS = 20_000
+# Words with at least one in so many occurrences form the head, so it holds no more words than that. The
+# most frequent of them also form pairs.
+HEAD_WORDS = 50_000
 PAIR_WORDS = 255
 # Words of up to this many bytes are continued by table lookups.
 TABLED_BYTES = 63
@@ -135,8 +136,9 @@ def _word_blocks(texts: pa.Array) -> Iterator[list[list[bytes]]]:
         yield block
 
 
-def frequent_words(docs: DataFrame, count: int = HEAD_WORDS) -> list[bytes]:
-    """The most frequent words of all texts, the most frequent first."""
+def frequent_words(docs: DataFrame, most: int = HEAD_WORDS) -> list[bytes]:
+    """Words that make up at least one in ``most`` of all words, the most frequent first."""
+    ensure_checkpoint_dir(docs.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -149,8 +151,10 @@ def frequent_words(docs: DataFrame, count: int = HEAD_WORDS) -> list[bytes]:
                     counts.clear()
         yield part()
 
-    words = docs.select("text").mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(row.word) for row in words.orderBy(F.desc("n"), "word").limit(count).collect()]
+    words = docs.select("text").mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = words.agg(F.sum("n")).first()[0] or 0
+    head = words.where(F.col("n") * most >= total).collect()
+    return [bytes(row.word) for row in sorted(head, key=lambda row: (-row.n, row.word))]
 
 
 def bucket_totals(docs: DataFrame, head: list[bytes], buckets: int = BUCKETS) -> np.ndarray:

@@ -4,7 +4,8 @@
     python -m clinlake build-landing --raw DIR --config DIR --tables DIR
 
 ``bronze-to-silver`` builds silver claims, then silver patients, and exits
-non-zero when a step fails; ``gold`` builds staging and gold models and runs
+non-zero when a step fails, with ``--strict`` also at unreadable values;
+``daily_run`` audits and builds everything for one landing day (``--day``); ``gold`` builds staging and gold models and runs
 the quality rules; ``audit`` runs the ingestion audit for ``--day``, or for all
 landing days. Both print their report and then exit with 1 when a rule or
 source failed, unless ``--allow-failures`` is given. ``build-landing``
@@ -16,6 +17,7 @@ its result.
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import logging
 import sys
 
@@ -33,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--raw", help="raw landing folder (build-landing)")
     parser.add_argument("--config", help="folder holding the configuration tables (build-landing)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--day", action="append", help="landing day to audit, yyyy-MM-dd; may be repeated (audit)")
+    parser.add_argument("--day", action="append", help="landing day, yyyy-MM-dd (audit, where it may be repeated, and daily_run)")
+    parser.add_argument("--strict", action="store_true", help="fail at unreadable values, before anything is written (bronze-to-silver)")
     parser.add_argument("--run-date", help="day to stamp rows with and to measure ages on, yyyy-MM-dd")
     parser.add_argument("--allow-failures", action="store_true", help="exit with 0 even when checks fail (audit, gold)")
     args = parser.parse_args(argv)
@@ -55,7 +58,10 @@ def main(argv: list[str] | None = None) -> int:
             counts = build_landing_tables(spark, args.raw, landing.source_registry(spark, args.tables), args.tables)
             result = spark.createDataFrame(sorted(counts.items()), "table_name string, rows_written long")
         elif args.job == "bronze-to-silver":
-            result = JOBS["bronze_to_silver_run"](spark, args.tables)
+            result = JOBS["bronze_to_silver_run"](spark, args.tables, strict=args.strict)
+        elif args.job == "daily_run" and args.day:
+            run_date = _dt.date.fromisoformat(args.run_date) if args.run_date else None
+            result = JOBS["daily_run"](spark, args.tables, args.day[0], run_date)
         elif args.job == "gold":
             from clinlake.plans.models import gold_build_and_test
 

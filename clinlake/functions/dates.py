@@ -49,6 +49,11 @@ def period_end(period) -> Column:
     return F.try_element_at(F.split(_col(period), PERIOD_SEPARATOR), F.lit(2))
 
 
+def period_start(period) -> Column:
+    """Text before the first period separator; the whole text without one."""
+    return F.substring_index(_col(period), PERIOD_SEPARATOR, 1)
+
+
 def parse_service_date(text) -> Column:
     """Trimmed text as ``M/d/yyyy``, else ``yyyy-M-d``; anything else is null.
 
@@ -100,8 +105,8 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
-def age_years(birth_date, as_of: _dt.date, completed: bool = False) -> Column:
-    """Age on ``as_of``.
+def age_years(birth_date, as_of: _dt.date | Column, completed: bool = False) -> Column:
+    """Age on ``as_of``, a date or a date column.
 
     By default the difference of calendar years, so a birthday later in the
     year already counts. With ``completed`` the number of full years lived.

@@ -20,13 +20,17 @@ def _readable(trimmed: Column) -> Column:
     return trimmed.rlike(_DECIMAL) | (trimmed == F.lit("NaN"))
 
 
-def parse_spend(text, sentinel: float = SPEND_SENTINEL) -> Column:
+def parse_spend(text, sentinel: float = SPEND_SENTINEL, strict: bool = False) -> Column:
     """Trimmed decimal text (or ``NaN``) as a double; anything else is the sentinel.
 
-    Thousands separators, ``n/a``, empty text and null all become the sentinel.
+    Thousands separators, ``n/a``, empty text and null all become the sentinel. With ``strict`` any such text
+    fails the job, and only null becomes the sentinel.
     """
     t = F.trim(_col(text))
-    return F.when(_readable(t), t.try_cast("double")).otherwise(F.lit(float(sentinel)))
+    spend = F.when(_readable(t), t.try_cast("double"))
+    if strict:
+        spend = spend.when(t.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), t)).cast("double"))
+    return spend.otherwise(F.lit(float(sentinel)))
 
 
 def is_spend_missing(text) -> Column:

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from clinlake.plans import (
+    care,
     claims_analytics,
     claims_silver,
+    cohorts,
+    daily,
+    directory,
     imputation,
     incremental,
     landing_audit,
     models,
     patients_analytics,
     patients_silver,
+    strict_load,
     trials_analytics,
     trials_silver,
+    volumes,
 )
-from clinlake.streaming import intake, upserts
+from clinlake.streaming import intake, matching, upserts
 
 JOBS = {
     # bronze to silver
@@ -24,6 +30,8 @@ JOBS = {
     "bronze_to_silver_run": models.bronze_to_silver_run,
     "schema_check_report": models.schema_check_report,
     "silver_partition_counts": models.silver_partition_counts,
+    "strict_load_report": strict_load.strict_load_report,
+    "daily_run": daily.daily_run,
     # staging and gold
     "stg_claims": models.stg_claims,
     "stg_patients": models.stg_patients,
@@ -32,6 +40,7 @@ JOBS = {
     "patient_cohort_summary_completed_age": models.patient_cohort_summary_completed_age,
     "trial_completion_rates": models.trial_completion_rates,
     "gold_build_and_test": models.gold_build_and_test,
+    "cohort_backfill": cohorts.cohort_backfill,
     "patient_claims_view": models.patient_claims_view,
     "patient_claims_preview": models.patient_claims_preview,
     "patient_sequence_ids": models.patient_sequence_ids,
@@ -68,6 +77,10 @@ JOBS = {
     "patient_claim_counts": patients_analytics.patient_claim_counts,
     "patient_versions_scd2": patients_analytics.patient_versions_scd2,
     "patient_record_linkage": patients_analytics.patient_record_linkage,
+    "care_episodes": care.care_episodes,
+    "patient_timeline": care.patient_timeline,
+    "deidentified_claims": care.deidentified_claims,
+    "record_directory": directory.record_directory,
     # trials
     "trial_latest_status": trials_analytics.trial_latest_status,
     "trial_status_transitions": trials_analytics.trial_status_transitions,
@@ -79,6 +92,7 @@ JOBS = {
     # landing area and audit
     "landing_manifest": landing_audit.landing_manifest,
     "validate_sources": landing_audit.validate_sources,
+    "source_volume_check": volumes.source_volume_check,
     "ingestion_audit": landing_audit.ingestion_audit,
     "append_audit_log": landing_audit.append_audit_log,
     "late_file_report": landing_audit.late_file_report,
@@ -90,6 +104,7 @@ JOBS = {
     "silver_trials_append": incremental.silver_trials_append,
     "incremental_ingest": intake.incremental_ingest,
     "arrival_hourly_counts": intake.arrival_hourly_counts,
+    "claims_patient_match_stream": matching.claims_patient_match_stream,
     "claims_stream_upsert": upserts.claims_stream_upsert,
     "patients_stream_latest": upserts.patients_stream_latest,
     "trials_stream_latest": upserts.trials_stream_latest,

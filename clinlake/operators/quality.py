@@ -114,3 +114,16 @@ def raise_on_failures(report_rows) -> None:
     if failed:
         names = ", ".join(f"{r['model']}.{r['column_name']} {r['rule']} ({r['failures']})" for r in failed)
         raise QualityCheckFailed(f"quality rules failed: {names}")
+
+
+class UnreadableValues(RuntimeError):
+    """Landed files hold values that a strict run does not accept."""
+
+
+def refuse_unaccepted(acceptance: DataFrame, named: int = 10) -> None:
+    """Raise when a file of an acceptance report (source_file, accepted, first_position, first_value) is not accepted."""
+    refused = acceptance.where(~F.col("accepted"))
+    first = refused.orderBy("source_file").limit(named).collect()
+    if first:
+        faults = "; ".join(f"{r['source_file']} at {r['first_position']}: {r['first_value']!r}" for r in first)
+        raise UnreadableValues(f"{refused.count()} files hold unreadable values, first {faults}")

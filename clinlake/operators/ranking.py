@@ -75,6 +75,38 @@ def global_row_number(
     return numbered.drop(_RANGE, _POS, "__offset")
 
 
+def keyed_row_number(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_by: Sequence[str],
+    out_col: str = "seq",
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Number the rows of each key from 1 by ``order_by``, nulls last, without gathering a key in one task.
+
+    Rows are laid out in ranges by (key, order). A row's number is its place among the rows of its key in its range,
+    plus the key's rows in earlier ranges. Only the first key of a range can have such rows, so one
+    number per range is carried over. Null keys are keys like others.
+    """
+    keys = list(key_cols)
+    ranged = _ranged(df, _order_columns([*keys, *order_by], True), rows_per_range)
+    runs = ranged.groupBy(_RANGE, F.struct(*keys).alias("__key")).agg(F.min(_POS).alias("__at"), F.count(F.lit(1)).alias("__n"))
+    ends = runs.groupBy(_RANGE).agg(
+        F.min_by("__key", "__at").alias("first"), F.max_by("__key", "__at").alias("last"), F.max_by("__n", "__at").alias("tail")
+    )
+    carried, last, tail = [(-1, 0)], None, 0
+    for row in sorted(ends.collect(), key=lambda r: r[_RANGE]):
+        earlier = tail if row["first"] == last else 0
+        carried.append((row[_RANGE], earlier))
+        tail = row["tail"] + (earlier if row["first"] == row["last"] else 0)
+        last = row["last"]
+    offsets = df.sparkSession.createDataFrame(carried, f"{_RANGE} int, __earlier long")
+    of_key = Window.partitionBy(_RANGE, *keys)
+    placed = ranged.join(F.broadcast(offsets), _RANGE).withColumn("__start", F.min(_POS).over(of_key))
+    number = F.col(_POS) - F.col("__start") + 1 + F.when(F.col("__start") == 0, F.col("__earlier")).otherwise(0)
+    return placed.withColumn(out_col, number).select(*df.columns, out_col)
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: Sequence[str],

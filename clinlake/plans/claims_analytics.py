@@ -23,7 +23,7 @@ from clinlake.plans import duckdb_sql as q
 from clinlake.plans.claims_silver import claims_winning_order, clean_claim_lines
 from clinlake.session import ensure_checkpoint_dir, lake_path
 from clinlake.sources import landing
-from clinlake.sources.files import read_stored, write_table
+from clinlake.sources.builds import write_build
 
 # Robust z-score scale for a median absolute deviation and the outlier cut-off.
 MAD_SCALE = 1.4826
@@ -401,8 +401,7 @@ def claims_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of failing claims lines, stored as its own table."""
     bad = quarantine_claim_lines(landing.claim_rows(spark, root))
     path = lake_path(spark, root, "quarantine", "claims")
-    write_table(bad, path)
-    return read_stored(spark, path, bad.schema)
+    return write_build(bad, path)
 
 
 CLAIMS_QUARANTINE_SQL = f"""

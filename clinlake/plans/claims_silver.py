@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.dates import parse_service_date, period_end
-from clinlake.functions.numbers import parse_spend
-from clinlake.operators.dedup import latest_per_key
-from clinlake.operators.quality import schema_issues
+from clinlake.functions.numbers import is_spend_missing, parse_spend
+from clinlake.operators.dedup import dedupe_lines, latest_per_key
+from clinlake.operators.quality import refuse_unaccepted, schema_issues
 from clinlake.session import RUN_TIMESTAMP, lake_path, run_timestamp
 from clinlake.sources import landing
-from clinlake.sources.files import normalize_headers, read_stored, write_partitioned
+from clinlake.sources.builds import write_build
+from clinlake.sources.files import normalize_headers
 
 log = logging.getLogger(__name__)
 
@@ -82,18 +83,40 @@ def claims_contract_report(spark: SparkSession, root: str, silver: DataFrame) ->
     return schema_issues(silver, contracts)
 
 
-def write_silver_claims(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build silver claims from the landing tables, check the schema, overwrite the stored table.
+def claims_acceptance(lines: DataFrame) -> DataFrame:
+    """Whether a load that stops at unreadable spends accepts each claims file, and where it would stop.
 
-    Schema problems are logged and the run continues. Returns the stored table.
+    Columns: source_file, accepted, bad_values, first_position (a line number), first_value. Missing spends are
+    no fault; empty text is. Copies of a line count once.
     """
-    silver = silver_claims_frame(landing.claim_rows(spark, root), run_timestamp(spark))
+    spends = list(SPEND_RENAMES)
+    bad = {c: F.when(F.col(c).isNotNull() & is_spend_missing(c), F.col(c)) for c in spends}
+    checked = dedupe_lines(lines, columns=spends).select(
+        "source_file",
+        sum((F.when(b.isNotNull(), 1).otherwise(0) for b in bad.values()), F.lit(0)).alias("n"),
+        F.when(F.coalesce(*bad.values()).isNotNull(), F.struct("line_no", F.coalesce(*bad.values()).alias("value"))).alias("fault"),
+    )
+    found = checked.groupBy("source_file").agg(F.sum("n").cast("bigint").alias("bad_values"), F.min("fault").alias("fault"))
+    return found.select(
+        "source_file", (F.col("bad_values") == 0).alias("accepted"), "bad_values", F.col("fault.line_no").alias("first_position"), F.col("fault.value").alias("first_value")
+    )
+
+
+def write_silver_claims(spark: SparkSession, root: str, path: str | None = None, strict: bool = False) -> DataFrame:
+    """Build silver claims from the landing tables, check the schema, replace the stored table.
+
+    Schema problems are logged and the run continues. A ``strict`` run fails before it writes anything when
+    a landed file holds an unreadable spend. Returns the stored table.
+    """
+    lines = landing.claim_rows(spark, root)
+    if strict:
+        refuse_unaccepted(claims_acceptance(lines))
+    silver = silver_claims_frame(lines, run_timestamp(spark))
     problems = claims_contract_report(spark, root, silver).collect()
     for p in problems:
         log.warning("claims schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])
     target = path or lake_path(spark, root, *SILVER_CLAIMS_PATH)
-    write_partitioned(silver, target, ("year", "month"))
-    return read_stored(spark, target, silver.schema)
+    return write_build(silver, target, ("year", "month"))
 
 
 def silver_claims(spark: SparkSession, root: str) -> DataFrame:

@@ -57,15 +57,15 @@ def landing_days(listing: DataFrame) -> DataFrame:
     )
 
 
-def source_day_grid(registry: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per configured source and landing day with its expected path and match keys.
+def source_day_grid(registry: DataFrame, listing: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
+    """One row per configured source and landing day (those in ``days``, if given) with its expected path and match keys.
 
     The registry is configuration (a handful of rows), so its templates are
     read on the driver to build the match expressions; the days come from the
     listing. The grid has sources x days rows.
     """
     sources = registry.select("name", "format", "path_template").collect()
-    days = landing_days(listing)
+    days = landing_days(listing) if days is None else listing.sparkSession.createDataFrame([(day,) for day in days], "ds string")
     grids = []
     for s in sources:
         depth = static_prefix_depth(s["path_template"])
@@ -182,9 +182,9 @@ def file_statistics(claim_lines: DataFrame, bundles: DataFrame, trials: DataFram
     return csv.unionByName(documents(bundles, "entry", "fhir_json")).unionByName(documents(trials, "studies", "json"))
 
 
-def validate_frame(registry: DataFrame, listing: DataFrame, stats: DataFrame) -> DataFrame:
-    """(source, ds, rows, nulls, status) for every configured source and landing day."""
-    grid = source_day_grid(registry, listing)
+def validate_frame(registry: DataFrame, listing: DataFrame, stats: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
+    """(source, ds, rows, nulls, status) for every configured source and landing day (those in ``days``, if given)."""
+    grid = source_day_grid(registry, listing, days)
     matched = match_files(grid, listing, template_depths(registry))
     with_stats = matched.join(
         stats.select(F.col("source_file").alias("path"), F.col("format"), "rows", "nulls", "corrupt"),
@@ -215,12 +215,17 @@ def validate_frame(registry: DataFrame, listing: DataFrame, stats: DataFrame) ->
     )
 
 
-def validate_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Records, null cells and outcome for every configured source and landing day."""
-    stats = file_statistics(
-        landing.claim_rows(spark, root), landing.patient_bundles(spark, root), landing.trial_documents(spark, root)
-    )
-    return validate_frame(landing.source_registry(spark, root), landing.landed_files(spark, root), stats)
+def validate_sources(spark: SparkSession, root: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Records, null cells and outcome for every configured source and landing day.
+
+    With ``days`` only these are validated, whether or not anything has landed on them. Sources whose paths all
+    name the day are then read for these days alone.
+    """
+    registry = landing.source_registry(spark, root)
+    tables = [landing.read_table(spark, root, t) for t in ("landed_files", "claim_rows", "patient_bundles", "trial_documents")]
+    if days is not None and all(DAY_SLOT in r["path_template"] for r in registry.select("path_template").collect()):
+        tables = [t.where(F.col("ds").isin(list(days))) for t in tables]
+    return validate_frame(registry, tables[0], file_statistics(*tables[1:]), days)
 
 
 def _stats_sql() -> str:
@@ -322,10 +327,7 @@ def run_ingestion_audit(spark: SparkSession, root: str, days: Sequence[str] | No
     rerun of a logged day appends nothing. Returns the audit rows of these runs.
     """
     path = log_path or lake_path(spark, root, *AUDIT_LOG_PATH)
-    validation = validate_sources(spark, root)
-    if days is not None:
-        validation = validation.where(F.col("ds").isin(list(days)))
-    runs = audit_rows(validation).cache()
+    runs = audit_rows(validate_sources(spark, root, days)).cache()
     ensure_audit_log(spark, root, path)
     append_runs(spark, runs, path)
     if fail_on_error:

@@ -21,7 +21,8 @@ from clinlake.plans.patients_silver import SILVER_PATIENTS_PATH, silver_patients
 from clinlake.plans.trials_silver import silver_trials_frame
 from clinlake.session import AS_OF_DATE, as_of_date, lake_path, run_timestamp
 from clinlake.sources import landing
-from clinlake.sources.files import input_listing, is_fresh, mark_fresh, read_stored, write_table
+from clinlake.sources.builds import latest_build, write_build
+from clinlake.sources.files import input_listing, is_fresh, mark_fresh, read_stored
 
 # Status given to a study that reports none.
 UNKNOWN_STATUS = "Unknown"
@@ -140,9 +141,7 @@ def trial_counts_frame(stg: DataFrame) -> DataFrame:
 
 
 def _publish(spark: SparkSession, root: str, df: DataFrame, *parts: str) -> DataFrame:
-    path = lake_path(spark, root, *parts)
-    write_table(df, path)
-    return read_stored(spark, path, df.schema)
+    return write_build(df, lake_path(spark, root, *parts))
 
 
 def patient_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -214,19 +213,22 @@ def join_patients_claims(patients: DataFrame, claims: DataFrame, key: str = "pat
 
 def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The stored silver patients and claims tables, rebuilt unless they were built from exactly the files landed now."""
-    patients_path = lake_path(spark, root, *SILVER_PATIENTS_PATH)
-    claims_path = lake_path(spark, root, *SILVER_CLAIMS_PATH)
-    for path, table, build in (
-        (patients_path, "patient_bundles", write_silver_patients),
-        (claims_path, "claim_rows", write_silver_claims),
+    patients_schema = silver_patients_frame(landing.patient_bundles(spark, root)).schema
+    claims_schema = silver_claims_frame(landing.claim_rows(spark, root)).schema
+    tables = []
+    for parts, table, build, schema in (
+        (SILVER_PATIENTS_PATH, "patient_bundles", write_silver_patients, patients_schema),
+        (SILVER_CLAIMS_PATH, "claim_rows", write_silver_claims, claims_schema),
     ):
+        path = lake_path(spark, root, *parts)
         listing = input_listing(spark, [landing.table_path(root, table)])
-        if not is_fresh(spark, path, listing):
+        folder = latest_build(spark, path)
+        if folder is None or not is_fresh(spark, folder, listing):
             build(spark, root)
-            mark_fresh(spark, path, listing)
-    patients_schema = silver_patients_frame(landing.patient_bundles(spark, root)).schema
-    claims_schema = silver_claims_frame(landing.claim_rows(spark, root)).schema
-    return read_stored(spark, patients_path, patients_schema), read_stored(spark, claims_path, claims_schema)
+            folder = latest_build(spark, path)
+            mark_fresh(spark, folder, listing)
+        tables.append(read_stored(spark, folder, schema))
+    return tables[0], tables[1]
 
 
 def patient_claims_view(spark: SparkSession, root: str) -> DataFrame:
@@ -327,13 +329,14 @@ SELECT p.patient_id, c.facility_id, c.bridge_key FROM c JOIN p ON c.bridge_key =
 # ---------------------------------------------------------------- runs and reports
 
 
-def bronze_to_silver_run(spark: SparkSession, root: str) -> DataFrame:
+def bronze_to_silver_run(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Build silver claims, then silver patients; one row per table with the rows written.
 
-    A failure in the claims step propagates before patients are touched.
+    A failure in the claims step propagates before patients are touched. ``strict`` runs fail at unreadable values.
+    Rows are counted in the builds themselves, which later runs leave as they are.
     """
-    claims = write_silver_claims(spark, root)
-    patients = write_silver_patients(spark, root)
+    claims = write_silver_claims(spark, root, strict=strict)
+    patients = write_silver_patients(spark, root, strict=strict)
 
     def written(stored: DataFrame, name: str) -> DataFrame:
         return stored.agg(F.count(F.lit(1)).alias("rows_written")).select(

@@ -26,7 +26,7 @@ from clinlake.plans.patients_silver import (
 )
 from clinlake.session import lake_path
 from clinlake.sources import landing
-from clinlake.sources.files import read_stored, write_table
+from clinlake.sources.builds import write_build
 
 # Gender codes a staged patient may carry; anything else is a violation.
 ACCEPTED_GENDERS = ["male", "female", "other", "unknown"]
@@ -150,8 +150,7 @@ def patient_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of failing patient entries, stored as its own table."""
     bad = quarantine_patient_entries(landing.patient_bundles(spark, root))
     path = lake_path(spark, root, "quarantine", "patients")
-    write_table(bad, path)
-    return read_stored(spark, path, bad.schema)
+    return write_build(bad, path)
 
 
 PATIENT_QUARANTINE_SQL = f"""
@@ -298,8 +297,7 @@ def patient_versions_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 patient history, stored as a table; a rerun on the same input gives the same versions."""
     history = patient_history(landing.patient_bundles(spark, root))
     path = lake_path(spark, root, "gold", "patient_versions_scd2")
-    write_table(history, path)
-    return read_stored(spark, path, history.schema)
+    return write_build(history, path)
 
 
 PATIENT_VERSIONS_SCD2_SQL = f"""
@@ -347,5 +345,4 @@ def patient_record_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of patient ids that probably denote one person, stored as a table."""
     linked = link_patient_records(landing.patient_bundles(spark, root))
     path = lake_path(spark, root, "gold", "patient_record_linkage")
-    write_table(linked, path)
-    return read_stored(spark, path, linked.schema)
+    return write_build(linked, path)

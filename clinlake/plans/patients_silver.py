@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from clinlake.functions.dates import parse_iso_date_strict, parse_iso_instant
 from clinlake.functions.names import parse_json_names, primary_name
 from clinlake.operators.dedup import latest_per_key
-from clinlake.operators.quality import schema_issues
+from clinlake.operators.quality import refuse_unaccepted, schema_issues
 from clinlake.plans.claims_silver import with_date_parts
 from clinlake.session import RUN_TIMESTAMP, lake_path, run_timestamp
 from clinlake.sources import landing
-from clinlake.sources.files import read_stored, write_partitioned
+from clinlake.sources.builds import write_build
 
 log = logging.getLogger(__name__)
 
@@ -70,8 +70,17 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
 
 def patient_entries(bundles: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
     """Typed patient entries, before keeping one version per patient."""
-    entries = bundle_entries(bundles).where(F.col("resource_type") == PATIENT_RESOURCE)
+    return with_primary_names(patient_versions(bundles, run_ts))
+
+
+def with_primary_names(versions: DataFrame) -> DataFrame:
     last_name, first_name = primary_name(parse_json_names(F.col("name_json")))
+    return versions.withColumns({"last_name": last_name, "first_name": first_name})
+
+
+def patient_versions(bundles: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
+    """Patient entries with typed dates and names still as JSON text."""
+    entries = bundle_entries(bundles).where(F.col("resource_type") == PATIENT_RESOURCE)
     return entries.select(
         "source_file",
         "ds",
@@ -79,8 +88,6 @@ def patient_entries(bundles: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) ->
         F.col("resource_id").alias("patient_id"),
         "birth_date_raw",
         "gender",
-        last_name.alias("last_name"),
-        first_name.alias("first_name"),
         parse_iso_date_strict(F.col("birth_date_raw")).alias("birth_date"),
         parse_iso_instant(F.col("last_updated")).alias("last_updated"),
         F.lit(run_ts).alias("ingestion_timestamp"),
@@ -103,20 +110,42 @@ SILVER_PATIENT_COLUMNS = [
 
 
 def silver_patients_frame(bundles: DataFrame, run_ts: _dt.datetime = RUN_TIMESTAMP) -> DataFrame:
-    """Silver patient rows: latest version per patient id, with birth year and month."""
-    latest = latest_per_key(patient_entries(bundles, run_ts), ["patient_id"], patient_winning_order())
-    return with_date_parts(latest, "birth_date").select(*SILVER_PATIENT_COLUMNS)
+    """Silver patient rows: latest version per patient id, with birth year and month.
+
+    Only the winners' names are parsed; the order of versions does not depend on them.
+    """
+    latest = latest_per_key(patient_versions(bundles, run_ts), ["patient_id"], patient_winning_order())
+    return with_date_parts(with_primary_names(latest), "birth_date").select(*SILVER_PATIENT_COLUMNS)
 
 
-def write_silver_patients(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build silver patients, check the schema, overwrite the stored table; returns it."""
-    silver = silver_patients_frame(landing.patient_bundles(spark, root), run_timestamp(spark))
+def bundles_acceptance(bundles: DataFrame) -> DataFrame:
+    """Whether a load that stops at unreadable birth dates accepts each readable bundle, and where it would stop.
+
+    Columns as in ``claims_acceptance``; ``first_position`` is an entry's 0-based place. A missing birth date is no fault.
+    """
+    entries = F.transform("entry", lambda e, i: F.struct(i.cast("bigint").alias("position"), e["resource"]["resourceType"].alias("type"), e["resource"]["birthDate"].alias("value")))
+    bad = F.filter(entries, lambda e: (e["type"] == PATIENT_RESOURCE) & e["value"].isNotNull() & parse_iso_date_strict(e["value"]).isNull())
+    found = readable(bundles).select("source_file", F.coalesce(bad, F.array().cast("array<struct<position:bigint,type:string,value:string>>")).alias("bad"))
+    first = F.get("bad", F.lit(0))
+    return found.select(
+        "source_file", (F.size("bad") == 0).alias("accepted"), F.size("bad").cast("bigint").alias("bad_values"), first["position"].alias("first_position"), first["value"].alias("first_value")
+    )
+
+
+def write_silver_patients(spark: SparkSession, root: str, path: str | None = None, strict: bool = False) -> DataFrame:
+    """Build silver patients, check the schema, replace the stored table; returns it.
+
+    A ``strict`` run fails before it writes anything when a landed bundle holds an unreadable birth date.
+    """
+    bundles = landing.patient_bundles(spark, root)
+    if strict:
+        refuse_unaccepted(bundles_acceptance(bundles))
+    silver = silver_patients_frame(bundles, run_timestamp(spark))
     contracts = landing.schema_contracts(spark, root).where(F.col("contract") == "patients")
     for p in schema_issues(silver, contracts).collect():
         log.warning("patients schema: %s %s expected %s got %s", p["column_name"], p["issue"], p["expected"], p["actual"])
     target = path or lake_path(spark, root, *SILVER_PATIENTS_PATH)
-    write_partitioned(silver, target, ("year", "month"))
-    return read_stored(spark, target, silver.schema)
+    return write_build(silver, target, ("year", "month"))
 
 
 def silver_patients(spark: SparkSession, root: str) -> DataFrame:

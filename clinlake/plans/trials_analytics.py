@@ -40,8 +40,8 @@ def report_winning_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in REPORT_WINNING_COLUMNS]
 
 
-def study_reports(studies: DataFrame) -> DataFrame:
-    """Reports with a study id, keyed by the normalised id, with the columns that order them."""
+def study_reports(studies: DataFrame, *more: str) -> DataFrame:
+    """Reports with a study id, keyed by the normalised id, with the columns that order them and those in ``more``."""
     return studies.where(F.col("nct_id").isNotNull()).select(
         _norm_id().alias("nct_id"),
         "status",
@@ -50,6 +50,7 @@ def study_reports(studies: DataFrame) -> DataFrame:
         "source_file",
         "ds",
         "study_index",
+        *more,
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clinlake.plans.patients_silver import readable
 from clinlake.session import RUN_TIMESTAMP, lake_path, run_timestamp
 from clinlake.sources import landing
-from clinlake.sources.files import read_stored, write_table
+from clinlake.sources.builds import write_build
 
 SILVER_TRIALS_COLUMNS = [
     "source_file",
@@ -62,8 +62,7 @@ def silver_trials_frame(documents: DataFrame, run_ts: _dt.datetime = RUN_TIMESTA
 def write_silver_trials(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     silver = silver_trials_frame(landing.trial_documents(spark, root), run_timestamp(spark))
     target = path or lake_path(spark, root, *SILVER_TRIALS_PATH)
-    write_table(silver, target)
-    return read_stored(spark, target, silver.schema)
+    return write_build(silver, target)
 
 
 def silver_trials(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from clinlake.plans import models
 from clinlake.plans.claims_silver import write_silver_claims
 from clinlake.plans.patients_silver import silver_patients_frame
 from clinlake.sources import files, landing
+from clinlake.sources.builds import read_latest
 from tests.compare import normalized
 
 RAW_HEADERS = {
@@ -112,7 +113,7 @@ def test_silver_rerun_leaves_table_unchanged(spark, tiny_dir, scratch_dir):
     first = normalized(write_silver_claims(spark, tiny_dir, path).collect())
     second = normalized(write_silver_claims(spark, tiny_dir, path).collect())
     assert sorted(first, key=repr) == sorted(second, key=repr)
-    pruned = spark.read.parquet(path).where("year = 2025 AND month = 1")
+    pruned = read_latest(spark, path).where("year = 2025 AND month = 1")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
 

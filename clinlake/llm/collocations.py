@@ -40,6 +40,8 @@ LEAST_COUNT = 30
 INSIDE_PERCENT = 80
 PHRASES = 2000
 FILTER_BITS = 1 << 26
+# Low bits of a hash that phrases are counted by, before they are counted as texts.
+HASH_BITS = 40
 # Text, in bytes, whose tokens a task holds at once.
 BLOCK_BYTES = 6_000_000
 
@@ -159,7 +161,7 @@ def _frequent_hashes(chunks: DataFrame, lengths: range, pairs: _Filter | None, l
                 whole = np.all([paired[at + i] for i in range(length - 1)], axis=0) if length > 1 else slice(None)
                 keys.append(found[whole])
                 counts.append(block.count[block.row[at[whole]]])
-            found, total, _ = _summed(np.concatenate(keys), np.concatenate(counts))
+            found, total, _ = _summed(np.concatenate(keys) & np.uint64(2**HASH_BITS - 1), np.concatenate(counts))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], names=["key", "n"])
 
     rows = chunks.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))

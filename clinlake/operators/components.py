@@ -8,21 +8,28 @@ grows with the logarithm of the graph, not with its longest chain.
 
 A step is one aggregation with a map-side part and one join, so a node with very
 many links is never gathered in one task. Links are checkpointed after each pair
-of steps, so lineage stays short and survives lost executors.
+of steps, so lineage stays short and survives lost executors. As links are counted
+after each pair of steps, small graphs are joined by broadcast and read in few tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.operators.joins import MAX_BROADCAST_ROWS
 from clinlake.session import ensure_checkpoint_dir
 
+# Links that one task reads at least.
+LINKS_PER_TASK = 200_000
+
 
-def _rehang(links: DataFrame, keep: Column) -> DataFrame:
-    """For links (a, b): every kept b, and a itself, linked to the smallest node among a and its b's."""
+def _rehang(links: DataFrame, keep: Column, few: bool) -> DataFrame:
+    """For links (a, b): every kept b, and a itself, linked to the smallest node among a and its b's; ``few`` may be broadcast."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = links.join(smallest, "a").where(keep).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    joined = links.join(F.broadcast(smallest) if few else smallest, "a").where(keep).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return joined.union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct()
 
 
@@ -35,12 +42,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (F.col(a) != F.col(b)).alias("proper"))
     links = links.where("proper").select("a", "b").distinct().checkpoint()
-    state = None
+    state = (links.count(), None)
     while True:
+        links = links.coalesce(max(1, math.ceil(state[0] / LINKS_PER_TASK)))
+        # Neither step makes more links than twice those it gets.
+        few = 4 * state[0] <= MAX_BROADCAST_ROWS
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _rehang(both, F.col("b") > F.col("a"))
-        links = _rehang(large, F.lit(True)).checkpoint()
-        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        large = _rehang(both, F.col("b") > F.col("a"), few)
+        links = _rehang(large, F.lit(True), few).checkpoint()
+        before, state = state, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -128,11 +128,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _apart(shared: DataFrame, linked: DataFrame) -> DataFrame:
+def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
     """(node, root) for nodes that share a key with a node of another component and may not have been compared with it."""
     # Every pair of a smaller key has a pivot in it.
     large = shared.where(F.col("members") > PIVOTS + 1).select("key", "node")
-    rooted = large.join(component_roots(linked), "node", "left").select("key", "node", F.coalesce("component", "node").alias("root"))
+    rooted = large.join(roots, "node", "left").select("key", "node", F.coalesce("component", "node").alias("root"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     return rooted.join(mixed, "key", "left_semi").select("node", "root").distinct()
 
@@ -193,16 +193,17 @@ def _shingle_sets(docs: DataFrame, sketched: DataFrame, shared: DataFrame, shing
     return texts.mapInArrow(shingles, "node bigint, shingles array<bigint>").dropDuplicates(["node"]).checkpoint()
 
 
-def _links(docs: DataFrame, sketched: DataFrame, shingle_words: int, percent: int, half_keys: int) -> DataFrame:
-    """(a, b): links enough to connect all nodes that belong together."""
+def _components(docs: DataFrame, sketched: DataFrame, shingle_words: int, percent: int, half_keys: int) -> DataFrame:
+    """(node, component) for all nodes that links connect to others."""
     nodes = sketched.where("node IS NOT NULL").select("node", F.col("n_shingles").alias("size"), "halves").distinct()
     shared = _shared_keys(nodes, half_keys).checkpoint()
     sets = _shingle_sets(docs, sketched, shared, shingle_words)
-    linked = _linked(_pivot_pairs(shared, percent), sets, percent).checkpoint()
-    apart = _apart(shared, linked).checkpoint()
+    roots = component_roots(_linked(_pivot_pairs(shared, percent), sets, percent))
+    apart = _apart(shared, roots).checkpoint()
     if apart.isEmpty():
-        return linked
-    return linked.union(_linked(_pairs_apart(sets.join(apart, "node"), percent), sets, percent))
+        return roots
+    # Each component is known already and stands for its links; only new links can join two of them.
+    return component_roots(roots.toDF("a", "b").union(_linked(_pairs_apart(sets.join(apart, "node"), percent), sets, percent)))
 
 
 def near_duplicate_groups(
@@ -215,7 +216,7 @@ def near_duplicate_groups(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketched = sketches(docs, shingle_words, half_keys, hashes).checkpoint()
-    roots = component_roots(_links(docs, sketched, shingle_words, percent, half_keys))
+    roots = _components(docs, sketched, shingle_words, percent, half_keys)
     grouped = sketched.drop("halves").join(roots, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "group", "left").select(
@@ -233,12 +234,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     kept = groups.groupBy("group").agg(F.min(row).alias("kept")).select("kept.doc_id", "kept.text_key")
     times = groups.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
     marks = times.join(kept.withColumn("stays", F.lit(True)), times["doc_id"].eqNullSafe(kept["doc_id"]) & (times["text_key"] == kept["text_key"]), "left")
-    marks = marks.select(times["doc_id"].alias("_id"), times["text_key"].alias("_text_key"), "rows", F.coalesce("stays", F.lit(False)).alias("stays"))
+    marks = marks.select(F.struct(times["doc_id"], times["text_key"]).alias("odd"), "rows", F.coalesce("stays", F.lit(False)).alias("stays"))
     odd = marks.where("NOT stays OR rows > 1").checkpoint()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text_key"))
-    untouched = docs.join(broadcast_if_small(odd), same, "left_anti")
-    repeated = docs.join(odd.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return untouched.union(repeated)
+    # The input row travels as one column, so that its columns may have any names.
+    rows = docs.select(F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("key"), F.struct("*").alias("row"))
+    same = F.col("key").eqNullSafe(F.col("odd"))
+    untouched = rows.join(broadcast_if_small(odd), same, "left_anti")
+    repeated = rows.join(odd.where("stays"), same, "left_semi").dropDuplicates(["key"])
+    return untouched.union(repeated).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_links_to_few_members_of_a_large_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicate_groups(docs, 1).collect()]
     assert sorted(got) == expected(rows, 1) == [(i, 100, 0) for i in range(410)]
+
+
+def test_columns_may_have_any_names(spark, rows):
+    names = ["_id", "_text_key", "odd", "key", "row", "stays"]
+    docs = spark.createDataFrame([(i, t, *[i] * len(names)) for i, t in rows], "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    kept = nd.drop_near_duplicates(docs).collect()
+    assert len(kept) == nd.drop_near_duplicates(docs.select("doc_id", "text")).count()
+    assert all(r[n] == r.doc_id for r in kept for n in names)

@@ -138,11 +138,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, with hit words cut out of ``text``; what stands between words stays."""
     found = find_passages(docs, items, window).select("text_key", "positions")
-    pieces = F.struct(F.split(docs["text"], tx.ALNUM).alias("gaps"), tx.alnum_words(docs["text"]).alias("words"), "positions")
+    # The input row travels as one column, so that its columns may have any names.
+    rows = docs.select("text", F.md5("text").alias("text_key"), F.struct("*").alias("row"))
+    pieces = F.struct(F.split("text", tx.ALNUM).alias("gaps"), tx.alnum_words(F.col("text")).alias("words"), "positions")
     clean = tx.let(pieces, lambda p: _cut(p["gaps"], p["words"], p["positions"]))
-    joined = docs.join(found, F.md5(docs["text"]) == found["text_key"], "left")
-    text = F.when(F.col("positions").isNull(), docs["text"]).otherwise(clean).alias("text")
-    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(F.col("positions").isNull(), F.col("text")).otherwise(clean).alias("text")
+    return rows.join(found, "text_key", "left").select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _cut(gaps: Column, words: Column, positions: Column) -> Column:

@@ -68,19 +68,20 @@ def _distribution(mean: Column) -> Column:
 def poisson_mix(docs: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` replicated at the rate of their source and shuffled; ``copy`` numbers a document's copies from 1."""
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
-    tables = rates.select(F.col("source").alias("_rated"), draws.alias("_draws"), _distribution(F.col("rate") / draws).alias("_below"))
-    key = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    drawn = docs.drop("copy").withColumn("_key", key).join(broadcast_if_small(tables), docs["source"].eqNullSafe(F.col("_rated")))
-    one = lambda draw: F.size(F.filter("_below", lambda p: p <= _uniform(F.col("_key"), draw)))
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda total, draw: total + one(draw))
+    tables = rates.select(F.col("source").alias("rated"), draws.alias("draws"), _distribution(F.col("rate") / draws).alias("below"))
+    # The input row travels as one column, so that its columns may have any names.
+    rows = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), "source", F.struct(*[docs[c] for c in docs.columns if c != "copy"]).alias("row"))
+    drawn = rows.join(broadcast_if_small(tables), F.col("source").eqNullSafe(F.col("rated")))
+    one = lambda draw: F.size(F.filter("below", lambda p: p <= _uniform(F.col("key"), draw)))
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda total, draw: total + one(draw))
     return (
-        drawn.withColumn("_copies", copies)
-        .where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .withColumn("_place", F.xxhash64("_key", "copy", F.lit(seed + 1)))
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .select(*[c for c in docs.columns if c != "copy"], "copy")
+        drawn.select("key", "row", copies.alias("copies"))
+        .where("copies > 0")
+        .select("key", "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .withColumn("place", F.xxhash64("key", "copy", F.lit(seed + 1)))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .select("row.*", "copy")
     )
 
 

@@ -87,3 +87,14 @@ def test_query_digests(spark, tmp_path):
     rows = {r.doc_id: r for r in dc.benchmark_contamination(spark, str(tmp_path)).collect()}
     assert rows[1].items_sha256 == hashlib.sha256(b"12,7").hexdigest() and rows[1].n_items == 2 and rows[1].contaminated
     assert rows[2].items_sha256 == hashlib.sha256(b"").hexdigest() and not rows[2].contaminated
+
+
+def test_columns_may_have_any_names(spark, case):
+    docs, items = case
+    d, b = tables(spark, docs, items)
+    names = ["positions", "row", "text_key", "item_ids"]
+    named = d.select("*", *[d["doc_id"].alias(n) for n in names if n not in d.columns])
+    cut, plain = dc.remove_passages(named, b), dc.remove_passages(d, b)
+    assert cut.columns == named.columns
+    assert sorted(map(repr, cut.select(*d.columns).collect())) == sorted(map(repr, plain.collect()))
+    assert dc.drop_contaminated(named, b).count() == dc.drop_contaminated(d, b).count()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clinlake.llm import mixing
 
 
@@ -51,3 +53,10 @@ def test_odd_rows_and_order(spark):
     twice = mixing.poisson_mix(d.where("text = ''"), d.select("source").distinct().selectExpr("source", "9D AS rate"))
     assert {n % 2 for n in Counter(r.doc_id for r in twice.collect()).values()} == {0}
     assert mixing.temperature_mix(d.limit(0)).count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    names = ["key", "row", "place", "copies", "rated", "draws", "below", "_key", "_below"]
+    d = docs(spark, 50).select("*", *[F.col("doc_id").alias(n) for n in names])
+    rows = mixing.temperature_mix(d).collect()
+    assert rows and all(r[n] == r.doc_id for r in rows for n in names)

@@ -80,7 +80,7 @@ def earlier_responses(records: DataFrame) -> DataFrame:
     # At one instant revisits come first, so that a response there is not earlier.
     order = ["captured_at", "full", "record_id"]
     events = events.repartitionByRange("page", *order).withColumn("stretch", F.spark_partition_id()).checkpoint()
-    response = F.when(F.col("full"), F.struct("captured_at", "record_id", "validators"))
+    response = F.when(F.col("full"), F.struct("captured_at", "record_id", "validators", "page"))
     own = F.last(response, ignorenulls=True).over(Window.partitionBy("page", "stretch").orderBy(*order))
     ends = events.groupBy("page", "stretch").agg(F.max(response).alias("end"))
     before = Window.partitionBy("page").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,12 +109,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = found.withColumn("agrees", F.coalesce(_agree(F.col("validators"), F.col("response.validators")), F.lit(False)))
     outcome = F.when(F.col("response").isNull(), "no earlier response").when(F.col("agrees"), "resolved").otherwise("validators differ")
     response_id = F.when(F.col("agrees"), F.col("response.record_id")).alias("response_id")
-    revisits = found.select("record_id", "url", "captured_at", "own_headers", outcome.alias("outcome"), response_id).checkpoint()
+    # A response is known by its page and time, too, since its id may be null or repeated.
+    capture = lambda page, time, record: F.sha2(F.to_json(F.struct(page.alias("page"), F.unix_micros(time).alias("time"), record.alias("id"))), 256)
+    used_capture = F.when(F.col("agrees"), capture(F.col("response.page"), F.col("response.captured_at"), F.col("response.record_id"))).alias("capture")
+    revisits = found.select("record_id", "url", "captured_at", "own_headers", outcome.alias("outcome"), response_id, used_capture).checkpoint()
 
-    used = revisits.where("response_id IS NOT NULL").select("response_id").distinct()
+    used = revisits.where("capture IS NOT NULL").select("capture").distinct()
     bodies = records.where("record_type = 'response' AND status = 200")
-    bodies = bodies.select(F.col("record_id").alias("response_id"), F.coalesce("headers", F.array().cast(HEADERS)).alias("stored"), "body")
-    bodies = bodies.join(used, "response_id", "left_semi").dropDuplicates(["response_id"])
-    headers = F.when(F.col("response_id").isNull(), F.col("own_headers")).otherwise(merged_headers(F.col("stored"), F.col("own_headers")))
-    joined = revisits.join(bodies, "response_id", "left")
+    bodies = bodies.select(
+        capture(canonical_url(records["url"]), F.col("captured_at"), F.col("record_id")).alias("capture"), F.coalesce("headers", F.array().cast(HEADERS)).alias("stored"), "body"
+    )
+    bodies = bodies.join(used, "capture", "left_semi").dropDuplicates(["capture"])
+    headers = F.when(F.col("capture").isNull(), F.col("own_headers")).otherwise(merged_headers(F.col("stored"), F.col("own_headers")))
+    joined = revisits.join(bodies, "capture", "left")
     return joined.select("record_id", "url", "captured_at", "outcome", "response_id", headers.alias("headers"), "body")

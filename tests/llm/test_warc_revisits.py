@@ -57,3 +57,10 @@ def test_revisits_without_an_id(spark):
         ("http://site2.example.com/", "resolved", "body 2"),
         ("http://site3.example.com/", "no earlier response", None),
     ]
+
+
+def test_responses_without_an_id(spark):
+    rows = [record(None, "response", f"http://site{i}.example.com/", 0, '"v"', body=f"body {i}") for i in (1, 2)]
+    rows += [record(i, "revisit", f"http://site{i}.example.com/", 5, '"v"') for i in (1, 2)]
+    got = wr.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.record_id, r.outcome, r.response_id, r.body) for r in got) == [(1, "resolved", None, "body 1"), (2, "resolved", None, "body 2")]

@@ -115,9 +115,10 @@ def _phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         wanted = f" {phrase} ".encode()
-        at = line.find(wanted)
+        at, counted, word = line.find(wanted), 0, 0
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
+            word, counted = word + line.count(b" ", counted, at), at
+            found.append((word, label))
             at = line.find(wanted, at + 1)
     return found
 

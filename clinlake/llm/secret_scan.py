@@ -47,7 +47,7 @@ KINDS = [
     Kind("hex", r"([0-9a-f]{32,})", "secret"),
     Kind("login", r"""(?i:user(?:_?name|_?id)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", "identifier", 3, weak=True),
     Kind("random", r"([A-Za-z0-9+/_-]{24,}={0,2})", "secret", needs=r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", weak=True),
-    Kind("endpoint", r"""((?:https?|ftp|jdbc:[a-z]+|[a-z]+db|redis|amqp)://[^\s"'<>]+)""", "endpoint", 12, weak=True),
+    Kind("endpoint", r"""((?:https?|ftp|jdbc:[a-z]+|(?<![a-z])[a-z]{1,20}db|redis|amqp)://[^\s"'<>]+)""", "endpoint", 12, weak=True),
 ]
 COMPLETED_BY = {"identifier": ["secret"], "secret": ["identifier"], "endpoint": ["identifier", "secret"]}
 

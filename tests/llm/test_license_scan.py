@@ -44,3 +44,8 @@ def test_phrases_and_notices(spark):
     assert by[4].labels == by[5].labels == by[6].labels == by[7].labels == ""
     assert by[8].labels == "cc-by,cc-by-nc-4.0" and len(by[8].matches) == 3
     assert ls.license_report(docs.limit(0)).count() == 0
+
+
+def test_very_many_phrases_take_linear_time():
+    words = b"mit license x".split() * 100_000
+    assert [at for at, _ in ls._phrase_places(words)] == list(range(0, 300_000, 3))

@@ -48,7 +48,7 @@ def texts():
         lambda: f"https://db.{word()}.example.com/x", lambda: "PassWord:secret:abcdefgh1", lambda: "api_key==xx=yyyyyy\x00\x02🙂",
     ]  # each makes one odd or ordinary part
     out = [" ".join(rng.choice(bits)() if rng.random() < 0.08 else word() for _ in range(rng.randrange(400))) for _ in range(150)]
-    return out + [None, "", "\x00", "token=", "AKIA" * 9, "0" * 100_000, "user=alice " * 3000, out[3], "x " * 299 + "user=bob\n" + "f" * 32]
+    return out + [None, "", "\x00", "token=", "AKIA" * 9, "0" * 100_000, "a" * 1_000_000, "user=alice " * 3000, out[3], "x " * 299 + "user=bob\n" + "f" * 32]
 
 
 def test_spans_equal_plain_version(spark, tmp_path):

@@ -15,9 +15,9 @@ neither loses a pair. Equal lines are reduced to the earliest. And as one edit l
 one part of a line as it was, only lines that share all but one of 2 parts, and then of
 16 parts, with a different line are expanded.
 
-Lines under ``MIN_CHARS`` characters are never dropped, not even equal ones: blank lines between
+Lines under ``min_chars`` characters are never dropped, not even equal ones: blank lines between
 paragraphs, closing brackets, list marks and short headings repeat everywhere, and a text without
-them loses its structure. Null and empty texts have no lines to drop.
+them loses its structure. Longer lines are compared with them all the same. With 0, every line may be dropped. Null and empty texts have no lines to drop.
 Documents that repeat an id are ordered by a hash of their texts, and rows that repeat both get equal
 results. A null id comes last. An empty table gives an empty result. Other columns are ignored.
 """
@@ -81,27 +81,28 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()))
 
 
-def _line_keys(docs: DataFrame) -> DataFrame:
-    """(id, text_key, line, whole, keys) for every line that is long enough to be dropped."""
+def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(id, text_key, line, long, whole, keys) for every line that may be dropped (``long``) or be within one edit of such a line."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.small_batches(batches):
-            counts, lines, wholes, found = [], [], [np.empty(0, np.uint64)], [np.empty((0, 2 * COARSE_PARTS), np.uint64)]
+            counts, lines, longs, wholes, found = [], [], [np.empty(0, bool)], [np.empty(0, np.uint64)], [np.empty((0, 2 * COARSE_PARTS), np.uint64)]
             for text in batch.column(2):
                 hashed = _Hashed(text.as_py())
-                long = np.flatnonzero(hashed.ends - hashed.begins >= MIN_CHARS)
-                begin, end = hashed.begins[long], hashed.ends[long]
-                counts.append(len(long))
-                lines.append(long)
+                chosen = np.flatnonzero(hashed.ends - hashed.begins >= min_chars - 1)
+                begin, end = hashed.begins[chosen], hashed.ends[chosen]
+                counts.append(len(chosen))
+                lines.append(chosen)
+                longs.append(end - begin >= min_chars)
                 wholes.append(tx.mix(hashed.stretch(begin, end) + (end - begin).astype(np.uint64)))
                 found.append(hashed.all_but_one_part(begin, end, COARSE_PARTS))
             at = pa.array(np.repeat(np.arange(batch.num_rows), counts))
             line = pa.array(np.concatenate([*lines, np.empty(0, np.int64)]), pa.int32())
             whole = pa.array(np.concatenate(wholes).view(np.int64))
-            columns = [batch.column(0).take(at), batch.column(1).take(at), line, whole, _lists(np.concatenate(found))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "line", "whole", "keys"])
+            columns = [batch.column(0).take(at), batch.column(1).take(at), line, pa.array(np.concatenate(longs)), whole, _lists(np.concatenate(found))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "line", "long", "whole", "keys"])
 
-    return docs.where("text IS NOT NULL").mapInArrow(keys, f"{PLACE}, whole bigint, keys array<bigint>")
+    return docs.where("text IS NOT NULL").mapInArrow(keys, f"{PLACE}, long boolean, whole bigint, keys array<bigint>")
 
 
 def _sharing(lines: DataFrame) -> DataFrame:
@@ -143,16 +144,16 @@ def _expanded(lines: DataFrame, parts: int | None) -> DataFrame:
     return lines.select("place", "line_text").mapInArrow(expand, f"{place}, line_text string, keys array<bigint>" if parts else f"{place}, key bigint, role int")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(place, earlier) for every line to drop: an equal line, or one within one edit, that stands earlier.
 
     ``docs`` has ``id``, ``text_key`` and ``text``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     place = F.struct("id", "text_key", "line")
-    keyed = _line_keys(docs).select(place.alias("place"), "whole", "keys").checkpoint()
+    keyed = _line_keys(docs, min_chars).select(place.alias("place"), "long", "whole", "keys").checkpoint()
     firsts = keyed.groupBy("whole").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n"))
-    equal = keyed.select("place", "whole").join(firsts.where("n > 1"), "whole").where("earlier < place").select("place", "earlier")
+    equal = keyed.select("place", "long", "whole").join(firsts.where("n > 1"), "whole").where("earlier < place").select("place", "earlier", "long")
 
     later = broadcast_if_small(equal.select("place").distinct().checkpoint())
     asked = _sharing(keyed.join(later, "place", "left_anti").select("place", "keys").distinct())
@@ -172,15 +173,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     pairs = keys.join(earliest, "key").select("place", F.when(F.col("role") == 1, F.col("longer")).otherwise(F.col("first")).alias("earlier"))
     pairs = pairs.where("earlier < place").distinct()
     other = close.select(F.col("place").alias("earlier"), F.col("line_text").alias("earlier_text"))
-    edited = pairs.join(close, "place").join(other, "earlier").where(F.levenshtein("line_text", "earlier_text", 1) >= 0)
+    edited = pairs.join(close, "place").join(other, "earlier").where((F.length("line_text") >= min_chars) & (F.levenshtein("line_text", "earlier_text", 1) >= 0))
     # What holds for the first of some equal lines holds for all of them, which are dropped anyway.
-    return equal.union(edited.groupBy("place").agg(F.min("earlier").alias("earlier")))
+    return equal.where("long").drop("long").union(edited.groupBy("place").agg(F.min("earlier").alias("earlier")))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, n_lines, n_dropped, kept_text) per document."""
     keyed = docs.select(F.coalesce(docs["doc_id"].cast("bigint"), F.lit(LAST_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    dropped = repeated_lines(keyed).groupBy("place.id", "place.text_key").agg(F.collect_set("place.line").alias("dropped"))
+    dropped = repeated_lines(keyed, min_chars).groupBy("place.id", "place.text_key").agg(F.collect_set("place.line").alias("dropped"))
     joined = keyed.join(broadcast_if_small(dropped.checkpoint(), 500_000), ["id", "text_key"], "left")
     left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
     kept = tx.let(F.split("text", "\n"), lambda lines: F.transform(left(lines), lambda i: F.get(lines, i)))

@@ -84,16 +84,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def stream_unit(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
-    """Name of a micro-batch that no other streaming query shares.
-
-    Batch numbers restart at 0 with every new checkpoint, so the name also holds the
-    query id, which Spark stores in the checkpoint before the first batch.
-    """
-    query_id = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
-    return f"{query_id}-batch-{batch_id}"
-
-
 def stream_checkpoint(spark: SparkSession, root: str, name: str) -> str:
     """Checkpoint location of a named streaming query over the landing area at ``root``."""
     base = spark.conf.get("spark.sql.streaming.checkpointLocation", None)

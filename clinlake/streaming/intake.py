@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import MISSING_TOKENS
 from clinlake.plans.landing_audit import DAY_SLOT, KNOWN_FORMATS, file_statistics, static_prefix_depth, template_regex
-from clinlake.session import lake_path, stream_checkpoint, stream_unit
+from clinlake.session import lake_path, stream_checkpoint
 from clinlake.sources import landing
 from clinlake.sources.files import append_table, read_stored, table_exists
-from clinlake.sources.snapshots import SnapshotTable
+from clinlake.sources.merged import MergedTable
+from clinlake.streaming.upserts import run_merge_stream
 
 INTAKE_LOG_SCHEMA = "path string, source string, ds string, rows bigint, nulls bigint, status string, arrived_at timestamp"
 INTAKE_COLUMNS = ["path", "source", "ds", "rows", "nulls", "status"]
@@ -118,50 +119,42 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly arrivals
 
-ARRIVAL_SCHEMA = "window_start timestamp, source string, files bigint, bytes bigint"
+ARRIVAL_COLUMNS = ["window_start", "source", "files", "bytes"]
+
+
+def hourly_arrivals(listing: DataFrame) -> DataFrame:
+    """Files and bytes per source in one-hour windows of arrival time (aligned to UTC hours), with the window's day."""
+    counts = listing.groupBy(F.window("arrived_at", "1 hour"), "source").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes")
+    )
+    return counts.select(F.col("window.start").alias("window_start"), "source", "files", "bytes", F.to_date("window.start").alias("day"))
+
+
+def replace_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming counts, and the stored ones of all other windows."""
+    return stored.join(incoming.select("window_start", "source"), ["window_start", "source"], "left_anti").unionByName(incoming)
 
 
 def count_arrivals(spark: SparkSession, root: str, checkpoint: str | None = None,
-                   max_files_per_trigger: int | None = None) -> SnapshotTable:
-    """Files and bytes per source in one-hour windows of arrival time (aligned to UTC hours).
+                   max_files_per_trigger: int | None = None) -> MergedTable:
+    """Hourly arrivals of everything listed so far, in a table partitioned by day.
 
     A streaming aggregation keeps one state row per window and source in the
     checkpoint. There is no watermark: listings may bring days of any age, and
-    the state has only as many rows as the result. Updated windows are merged
-    into a snapshot table, replacing the previous counts of the same window.
+    the state has only as many rows as the result. Updated windows replace the
+    previous counts of the same window.
     """
-    table = SnapshotTable(spark, lake_path(spark, root, "stream", "arrival_hourly"), ARRIVAL_SCHEMA)
-    listing = landing.stream_table(spark, root, "landed_files", max_files_per_trigger)
-    counts = (
-        listing.groupBy(F.window("arrived_at", "1 hour"), "source")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes"))
-        .select(F.col("window.start").alias("window_start"), "source", "files", "bytes")
-    )
-
-    progress = checkpoint or stream_checkpoint(spark, root, "arrival_hourly")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        unit = stream_unit(spark, progress, batch_id)
-        if unit in table.committed_units():
-            return
-        stored = table.read()
-        kept = stored.join(batch.select("window_start", "source"), ["window_start", "source"], "left_anti")
-        table.commit(kept.unionByName(batch), unit)
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table
+    schema = hourly_arrivals(landing.landed_files(spark, root)).schema
+    path = lake_path(spark, root, "stream", "arrivals")
+    table = MergedTable(spark, path, schema, ["window_start", "source"], ["day"], replace_counts)
+    counts = hourly_arrivals(landing.stream_table(spark, root, "landed_files", max_files_per_trigger))
+    progress = checkpoint or stream_checkpoint(spark, root, "arrivals")
+    return run_merge_stream(counts, table, lambda batch: batch, progress, "update")
 
 
 def arrival_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly arrival counts per source folder after the whole listing has streamed in."""
-    return count_arrivals(spark, root).read()
+    return count_arrivals(spark, root).read().select(*ARRIVAL_COLUMNS)
 
 
 INCREMENTAL_INGEST_SQL = """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clinlake.plans.claims_silver import silver_claims_frame
 from clinlake.plans.patients_silver import silver_patients_frame
 from clinlake.plans.trials_analytics import TRIAL_LATEST_STATUS_SQL
+from clinlake.session import stream_checkpoint
 from clinlake.sources import landing
 from clinlake.streaming import intake, upserts
 from tests.compare import assert_same, normalized
@@ -20,10 +21,8 @@ def _rows(df, drop=("ingestion_timestamp",)):
 
 
 def test_claims_stream_equals_batch_and_restarts_cleanly(spark, tiny_dir):
-    table = upserts.stream_claims(spark, tiny_dir)
-    commits = table.commits().count()
-    upserts.stream_claims(spark, tiny_dir)
-    assert table.commits().count() == commits
+    stored = set(upserts.stream_claims(spark, tiny_dir).read().inputFiles())
+    assert set(upserts.stream_claims(spark, tiny_dir).read().inputFiles()) == stored
     expected = silver_claims_frame(landing.claim_rows(spark, tiny_dir))
     assert _rows(upserts.claims_stream_upsert(spark, tiny_dir)) == _rows(expected)
 
@@ -33,8 +32,8 @@ def test_patients_stream_equals_batch(spark, tiny_dir):
     expected = silver_patients_frame(landing.patient_bundles(spark, tiny_dir))
     assert got.columns == expected.columns
     assert _rows(got) == _rows(expected)
-    notes = [r["note"] for r in upserts.stream_patients(spark, tiny_dir).commits().collect()]
-    assert all(n.startswith("corrupt_bundles=") for n in notes)
+    corrupt = landing.patient_bundles(spark, tiny_dir).where("_corrupt_record IS NOT NULL").select("ds", "source_file")
+    assert _rows(upserts.corrupt_bundles(spark, tiny_dir)) == _rows(corrupt) != []
 
 
 def test_trials_stream_equals_registry(spark, tiny_dir):
@@ -93,6 +92,11 @@ def _part_files(folder):
     return len([f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".parquet")])
 
 
+def _batches(spark, root, name):
+    """Micro-batches that a stream has finished, from its checkpoint."""
+    return len([f for f in os.listdir(f"{stream_checkpoint(spark, root, name)}/commits") if f.isdigit()])
+
+
 def test_streams_take_new_files_only_and_end_equal_to_batch(spark, tiny_dir, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     os.makedirs(root)
@@ -101,13 +105,13 @@ def test_streams_take_new_files_only_and_end_equal_to_batch(spark, tiny_dir, scr
     _copy_tables(spark, tiny_dir, root, days[:half])
     claims = upserts.stream_claims(spark, root, max_files_per_trigger=1)
     patients = upserts.stream_patients(spark, root, max_files_per_trigger=1)
-    first_claims = claims.commits().count()
+    first_claims = _batches(spark, root, "claims")
     assert first_claims == _part_files(f"{root}/claim_rows.parquet") > 1
     first_intake = intake.incremental_ingest(spark, root).count()
     _copy_tables(spark, tiny_dir, root, days[half:])
     claims = upserts.stream_claims(spark, root, max_files_per_trigger=1)
     patients = upserts.stream_patients(spark, root, max_files_per_trigger=1)
-    assert claims.commits().count() == _part_files(f"{root}/claim_rows.parquet") > first_claims
+    assert _batches(spark, root, "claims") == _part_files(f"{root}/claim_rows.parquet") > first_claims
     assert_same(intake.incremental_ingest(spark, root), intake.INCREMENTAL_INGEST_SQL, tiny_dir)
     assert intake.incremental_ingest(spark, root).count() > first_intake
     assert _rows(claims.read()) == _rows(silver_claims_frame(landing.claim_rows(spark, tiny_dir)))

@@ -13,8 +13,10 @@ from clinlake.plans import (
     incremental,
     landing_audit,
     models,
+    outcomes,
     patients_analytics,
     patients_silver,
+    reconciliation,
     strict_load,
     trials_analytics,
     trials_silver,
@@ -81,6 +83,9 @@ JOBS = {
     "patient_timeline": care.patient_timeline,
     "deidentified_claims": care.deidentified_claims,
     "record_directory": directory.record_directory,
+    "readmission_rates": outcomes.readmission_rates,
+    "cohort_spend": outcomes.cohort_spend,
+    "claims_patient_as_of": outcomes.claims_patient_as_of,
     # trials
     "trial_latest_status": trials_analytics.trial_latest_status,
     "trial_status_transitions": trials_analytics.trial_status_transitions,
@@ -93,6 +98,7 @@ JOBS = {
     "landing_manifest": landing_audit.landing_manifest,
     "validate_sources": landing_audit.validate_sources,
     "source_volume_check": volumes.source_volume_check,
+    "load_reconciliation": reconciliation.load_reconciliation,
     "ingestion_audit": landing_audit.ingestion_audit,
     "append_audit_log": landing_audit.append_audit_log,
     "late_file_report": landing_audit.late_file_report,

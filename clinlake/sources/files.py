@@ -20,6 +20,10 @@ from clinlake.sources.landing import BUNDLE_SCHEMA, TRIALS_SCHEMA
 _DS_FROM_PATH = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
+# Stands for a quoted empty field while a line is parsed, since Spark reads both kinds of empty field as null.
+_QUOTED_EMPTY = "\x00"
+
+
 class HeaderCollisionError(ValueError):
     """Two raw headers clean to the same column name."""
 
@@ -46,9 +50,14 @@ def _parsed(header: str, columns: list[str]):
     """A line as the given columns, read by its own file's ``header``; null for columns the file lacks."""
     own = {c: i for i, c in enumerate(_clean_header(header))}
     schema = ", ".join(f"_{i} string" for i in range(len(own)))
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": _QUOTED_EMPTY}
     fields = F.from_csv(F.col("value"), F.lit(schema), options)
-    return F.struct(*[(fields[f"_{own[c]}"] if c in own else F.lit(None).cast("string")).alias(c) for c in columns])
+
+    def text(column: str):
+        field = fields[f"_{own[column]}"]
+        return F.when(field == _QUOTED_EMPTY, "").otherwise(field)
+
+    return F.struct(*[(text(c) if c in own else F.lit(None).cast("string")).alias(c) for c in columns])
 
 
 def _clean_header(header: str) -> list[str]:
@@ -68,7 +77,7 @@ def scan_csv(spark: SparkSession, paths, landing_root: str | None = None) -> Dat
     Adds ``source_file`` (relative to ``landing_root`` when given), ``line_no``
     and ``ds``. Each file is read by its own header, so files may order their
     columns differently or lack some. The header is line 1, and blank lines
-    count but give no row. Fields holding line breaks are not supported.
+    count but give no row. An empty field is null, a quoted empty one empty text. Fields holding line breaks are not supported.
 
     Line numbers are exact even when a large file is split across tasks: lines
     are counted per file block (from the hidden ``_metadata`` column), the

@@ -42,10 +42,8 @@ def test_csv_scan_round_trips_claim_lines(spark, tiny_dir, scratch_dir):
     assert scanned.columns == ["source_file", "line_no", "ds", *landing.CLAIM_CSV_COLUMNS]
     rows = scanned.orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(2, len(expected) + 2))
-    # Empty fields come back as null from a CSV file, so compare with blanks read as null.
-    got = normalized([tuple(r[c] for c in landing.CLAIM_CSV_COLUMNS) for r in rows])
-    blank_to_null = [tuple(None if v == "" else v for v in row) for row in expected]
-    assert got == blank_to_null
+    # Spark writes null as an empty field and empty text as a quoted one, so both come back as they were.
+    assert normalized([tuple(r[c] for c in landing.CLAIM_CSV_COLUMNS) for r in rows]) == expected
     assert {r["ds"] for r in rows} == {"2026-03-01"}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from clinlake.plans import (
     care,
+    changes,
     claims_analytics,
     claims_silver,
     cohorts,
@@ -12,11 +13,14 @@ from clinlake.plans import (
     imputation,
     incremental,
     landing_audit,
+    master_index,
     models,
+    network,
     outcomes,
     patients_analytics,
     patients_silver,
     reconciliation,
+    repairs,
     strict_load,
     trials_analytics,
     trials_silver,
@@ -68,6 +72,8 @@ JOBS = {
     "approx_distinct_profile": claims_analytics.approx_distinct_profile,
     "claims_state_code_violations": claims_analytics.claims_state_code_violations,
     "hospital_spend_imputation": imputation.hospital_spend_imputation,
+    "claims_quarantine_repair": repairs.claims_quarantine_repair,
+    "facility_shared_patients": network.facility_shared_patients,
     # patients
     "patient_entries_flat": patients_analytics.patient_entries_flat,
     "resource_counts_daily": patients_analytics.resource_counts_daily,
@@ -86,6 +92,8 @@ JOBS = {
     "readmission_rates": outcomes.readmission_rates,
     "cohort_spend": outcomes.cohort_spend,
     "claims_patient_as_of": outcomes.claims_patient_as_of,
+    "patient_master_index": master_index.patient_master_index,
+    "silver_patients_changes": changes.silver_patients_changes,
     # trials
     "trial_latest_status": trials_analytics.trial_latest_status,
     "trial_status_transitions": trials_analytics.trial_status_transitions,

@@ -10,6 +10,8 @@ from clinlake.plans import (
     cohorts,
     daily,
     directory,
+    erasure,
+    forecast,
     imputation,
     incremental,
     landing_audit,
@@ -73,6 +75,7 @@ JOBS = {
     "claims_state_code_violations": claims_analytics.claims_state_code_violations,
     "hospital_spend_imputation": imputation.hospital_spend_imputation,
     "claims_quarantine_repair": repairs.claims_quarantine_repair,
+    "spend_forecast": forecast.spend_forecast,
     "facility_shared_patients": network.facility_shared_patients,
     # patients
     "patient_entries_flat": patients_analytics.patient_entries_flat,
@@ -93,6 +96,7 @@ JOBS = {
     "cohort_spend": outcomes.cohort_spend,
     "claims_patient_as_of": outcomes.claims_patient_as_of,
     "patient_master_index": master_index.patient_master_index,
+    "patient_erasure": erasure.patient_erasure,
     "silver_patients_changes": changes.silver_patients_changes,
     # trials
     "trial_latest_status": trials_analytics.trial_latest_status,

@@ -115,7 +115,8 @@ def _positions(span: Column) -> Column:
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, word and hit-word counts, the items found, and whether any was."""
-    found = find_passages(docs, items, window)
+    # Stored first: beside a grouping in the same stage, a text with very many copies could not be split over tasks.
+    found = find_passages(docs, items, window).checkpoint()
     none = F.array().cast("array<string>")
     return (
         docs.select("doc_id", F.size(tx.alnum_words(F.col("text"))).cast("long").alias("n_words"), F.md5("text").alias("text_key"))

@@ -59,23 +59,26 @@ MATCH, VALUE, OTHER = "\x00", "\x02", "\x01"
 def _parts(text: Column, rank: int, kind: Kind) -> Column:
     """All matches of one kind, leftmost first, as an array of ``PART``.
 
-    Matches are marked in one pass over the text; pieces between marks are then outside and inside by turns.
+    Matches are marked in one pass over the text, which is then cut at the marks.
     """
     marked = F.regexp_replace(text, kind.pattern, f"{MATCH}$0{VALUE}$1{MATCH}")
+    whole = lambda piece: F.substring_index(piece, VALUE, 1)
 
-    def step(state: Column, piece: Column) -> Column:
-        whole = F.when(state["inside"], F.substring_index(piece, VALUE, 1)).otherwise(piece)
-        value = F.substring_index(piece, VALUE, -1)
-        end = state["at"] + F.length(whole)
-        fits = state["inside"] & (F.length(value) >= kind.least)
-        if kind.needs:
-            fits = fits & value.rlike(kind.needs)
-        part = F.struct(state["at"], F.lit(rank), end, F.lit(kind.name), F.lit(kind.role), F.lit(kind.weak)).cast(PART)
-        found = F.when(fits, F.concat(state["found"], F.array(part))).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), found.alias("found"))
+    def matches(pieces: Column) -> Column:
+        starts = tx.running_starts(F.transform(pieces, lambda p: F.length(whole(p))))
+        placed = F.zip_with(pieces, starts, lambda p, at: F.struct(p.alias("piece"), at.alias("at")))
+        # Only pieces that are matches hold the mark before the value.
+        return F.filter(placed, lambda p: F.contains(p["piece"], F.lit(VALUE)) & fits(F.substring_index(p["piece"], VALUE, -1)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{PART}>").alias("found"))
-    return F.aggregate(F.split(marked, MATCH), start, step, lambda state: state["found"])
+    def fits(value: Column) -> Column:
+        long_enough = F.length(value) >= kind.least
+        return long_enough & value.rlike(kind.needs) if kind.needs else long_enough
+
+    def part(p: Column) -> Column:
+        end = p["at"] + F.length(whole(p["piece"]))
+        return F.struct(p["at"], F.lit(rank), end, F.lit(kind.name), F.lit(kind.role), F.lit(kind.weak)).cast(PART)
+
+    return F.transform(tx.let(F.split(marked, MATCH), matches), part)
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
@@ -108,7 +111,8 @@ def secret_report(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     found = find_parts(docs).checkpoint()
     strong = F.filter("parts", lambda p: ~p["weak"])
     linked = F.coalesce("linked", F.array().cast(f"array<{PART}>"))
-    joined = found.join(link_parts(found, scope), "text_key", "left")
+    # Stored first: beside a grouping in the same stage, a text with very many copies could not be split over tasks.
+    joined = found.join(link_parts(found, scope).checkpoint(), "text_key", "left")
     return joined.select("doc_id", strong.alias("strong"), F.sort_array(F.concat(strong, linked)).alias("reported"))
 
 

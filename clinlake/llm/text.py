@@ -47,6 +47,25 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running_starts(lengths: Column, block: int = 500) -> Column:
+    """Sum of all lengths before each one, for an array of integers.
+
+    An array that grows by one is copied each time, so sums are taken within blocks, and over the blocks.
+    """
+
+    def sums(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def over(values: Column) -> Column:
+        firsts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(block))).otherwise(F.array().cast("array<int>"))
+        blocks = F.transform(firsts, lambda i: F.slice(values, i, block))
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, n: total + n))
+        starts = F.slice(sums(totals, F.lit(0)), F.lit(1), F.size(totals))
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.slice(sums(b, start), F.lit(1), F.size(b))))
+
+    return let(lengths, over)
+
+
 def spaced_words(text: str | None, lower: bool = False) -> list[bytes]:
     """Spaced words as UTF-8 bytes; ``bytes`` methods know ASCII white space and A-Z only."""
     data = (text or "").encode("utf-8", "surrogatepass")

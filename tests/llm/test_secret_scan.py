@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from clinlake.llm import secret_scan as ss
+from clinlake.llm import text as tx
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -68,3 +73,22 @@ def test_spans_equal_plain_version(spark, tmp_path):
         assert r.spans == listed(sorted(base + more))
     assert n_linked > 100
     assert ss.secret_report(docs.limit(0)).count() == 0
+
+
+def test_time_grows_in_step_with_the_number_of_secrets(spark):
+    def seconds(count):
+        docs = spark.createDataFrame([(1, "token=abcdefgh1 " * count)], "doc_id long, text string")
+        began = time.perf_counter()
+        (found,) = ss.secret_report(docs).collect()
+        assert [p.start for p in found.strong] == list(range(0, 16 * count, 16))
+        return time.perf_counter() - began
+
+    seconds(10)
+    assert seconds(100_000) < 30
+
+
+def test_running_starts_over_many_blocks(spark):
+    lengths = [n * 7 % 11 for n in range(1203)]
+    df = spark.createDataFrame([(lengths,), ([],), ([5],)], "lengths array<int>")
+    found = [r.starts for r in df.select(tx.running_starts(F.col("lengths")).alias("starts")).collect()]
+    assert found == [[0, *itertools.accumulate(lengths[:-1])], [], [0]]

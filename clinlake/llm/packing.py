@@ -6,7 +6,9 @@ rows by best-fit decreasing: longest first, each into the fullest row that still
 has room. A segment tree over free capacities finds that row in logarithmic time.
 
 Packing happens in the task that reads the documents, a bounded pool of tokens at a
-time, so there is no shuffle and memory does not grow with the table.
+time, so there is no shuffle and memory does not grow with the table. A packed pool is
+given out as several small matrices, because file writers and readers hold many output
+rows at once.
 
 Each output row is one matrix:
 
@@ -40,6 +42,8 @@ from clinlake.llm import text as tx
 ROW_LENGTH = 2048
 # Tokens gathered before they are packed; more give fuller rows and take more memory.
 POOL_TOKENS = 1 << 21
+# Tokens of one matrix, unless a single row is longer.
+MATRIX_TOKENS = 1 << 15
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,10 +112,19 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def _matrix(docs: list[tuple[int | None, np.ndarray]], row_length: int, end: int) -> pa.RecordBatch:
+def _matrices(docs: list[tuple[int | None, np.ndarray]], row_length: int, end: int) -> Iterator[pa.RecordBatch]:
+    """The packed rows of ``docs``, in matrices of at most ``MATRIX_TOKENS`` tokens."""
     pieces = [(d, at) for d, (_, ids) in enumerate(docs) for at in range(0, len(ids), row_length)]
     lengths = np.array([min(row_length, len(docs[d][1]) - at) for d, at in pieces])
     rows = best_fit_decreasing(lengths, row_length)
+    height = max(MATRIX_TOKENS // row_length, 1)
+    for first in range(0, len(rows), height):
+        yield _matrix(docs, pieces, lengths, rows[first : first + height], row_length, end)
+
+
+def _matrix(
+    docs: list[tuple[int | None, np.ndarray]], pieces: list[tuple[int, int]], lengths: np.ndarray, rows: list[list[int]], row_length: int, end: int
+) -> pa.RecordBatch:
     id_type = np.dtype("<u2" if end < 1 << 16 else "<u4")
     ids = np.full((len(rows), row_length), end, id_type)
     positions = np.empty((len(rows), row_length), "<u4")
@@ -170,10 +183,10 @@ def pack_tokens(
                 pool.append((doc_id.as_py(), np.array(ids, np.uint32)))
                 tokens += len(ids)
                 if tokens >= pool_tokens:
-                    yield _matrix(pool, row_length, end)
+                    yield from _matrices(pool, row_length, end)
                     pool, tokens = [], 0
         if pool:
-            yield _matrix(pool, row_length, end)
+            yield from _matrices(pool, row_length, end)
 
     return docs.select(docs["doc_id"].cast("bigint"), "text").mapInArrow(pack, SCHEMA)
 

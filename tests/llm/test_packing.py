@@ -65,3 +65,10 @@ def test_repeated_rows_and_empty_table(spark):
     (row,) = packing.pack_tokens(docs, row_length=8).collect()
     assert row["doc_ids"] == [1, 1, None] and row["n_rows"] == 1
     assert packing.pack_tokens(docs.limit(0)).count() == 0
+
+
+def test_long_tasks_give_small_matrices(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('some words here ', 40) AS text").coalesce(1)
+    rows = packing.pack_tokens(docs).collect()
+    assert len(rows) > 1 and max(row["n_rows"] * row["row_length"] for row in rows) <= packing.MATRIX_TOKENS
+    assert sorted(doc for row in rows for doc, _, _ in packing.unpack(row)) == list(range(3000))

@@ -81,33 +81,51 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "own", "words").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _binary(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between neighbouring ``offsets``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
 class _Tokens:
-    """The tokens of some chunks in one list, a stop after each chunk."""
+    """The tokens of some chunks in one text, a stop after each chunk."""
 
     def __init__(self, rows: pa.Table, hashes: tx.WordHashes):
         chunks = rows["chunk"].to_pylist()
-        self.tokens = (b" " + STOP + b" ").join(chunks).split(b" ")
+        text = (b" " + STOP + b" ").join(chunks) + b" "
+        self.text = np.frombuffer(text, np.uint8)
+        self.ends = np.flatnonzero(self.text == ord(" "))
+        self.starts = np.concatenate([[0], self.ends[:-1] + 1])
         sizes = np.array([chunk.count(b" ") + 2 for chunk in chunks])
         sizes[-1] -= 1
         self.row = np.repeat(np.arange(len(chunks)), sizes)
-        place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.hashed = hashes.of(self.tokens)
+        place = np.arange(len(self.ends)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # Distinct tokens are hashed once; each is read with the space after it.
+        tokens = _binary(np.append(self.starts, len(text)), text).dictionary_encode()
+        self.hashed = hashes.of([token[:-1] for token in tokens.dictionary.to_pylist()])[tokens.indices.to_numpy()]
         self.word = self.hashed != np.uint64(hashes[STOP])
         self.own = place < rows["own"].to_numpy()[self.row]
-        self.langs = rows["lang"].to_pylist()
-        known = {lang: xxhash.xxh3_64_intdigest(lang) for lang in set(self.langs)}
-        self.lang = np.array([known[lang] for lang in self.langs], np.uint64)
+        self.langs = rows["lang"].combine_chunks()
+        langs = self.langs.to_pylist()
+        known = {lang: xxhash.xxh3_64_intdigest(lang) for lang in set(langs)}
+        self.lang = np.array([known[lang] for lang in langs], np.uint64)
         self.count = rows["n"].to_numpy()
 
     def phrases(self, length: int, own: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """(places, hashes) of the phrases of ``length`` words; without ``own`` also of those that count in the next chunk."""
-        whole = (self.own if own else self.word)[: max(len(self.tokens) - length + 1, 0)].copy()
+        whole = (self.own if own else self.word)[: max(len(self.ends) - length + 1, 0)].copy()
         for i in range(length):
             whole &= self.word[i : i + len(whole)]
         at = np.flatnonzero(whole)
         language = self.lang[self.row[at]] * np.uint64(2 * length + 1)
         return at, tx.mix(tx.window_hashes(self.hashed, length)[at] + language) if len(at) else np.empty(0, np.uint64)
 
+    def texts(self, at: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` tokens that begin at the places ``at``."""
+        starts = self.starts[at]
+        sizes = self.ends[at + length - 1] - starts
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        return _binary(offsets, self.text[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)])
+
 
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
     hashes, held, size = tx.WordHashes(), [], 0
@@ -151,7 +169,7 @@ def _frequent_hashes(chunks: DataFrame, lengths: range, pairs: _Filter | None, l
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _token_blocks(batches):
             keys, counts = [], []
-            paired = np.ones(len(block.tokens), bool)
+            paired = np.ones(len(block.ends), bool)
             if pairs:
                 at, found = block.phrases(2, own=False)
                 paired[:] = False
@@ -181,10 +199,9 @@ def frequent_phrases(chunks: DataFrame, least_count: int = LEAST_COUNT, filter_b
                 passing = frequent.passing(found)
                 at, found = at[passing], found[passing]
                 _, total, place = _summed(found, block.count[block.row[at]])
-                first = at[place].tolist()
-                phrases = [b" ".join(block.tokens[i : i + length]) for i in first]
-                langs = [block.langs[row] for row in block.row[first].tolist()] if first else []
-                columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array([length] * len(first), pa.int64()), pa.array(total)]
+                first = at[place]
+                langs = block.langs.take(pa.array(block.row[first]))
+                columns = [langs, block.texts(first, length), pa.array(np.full(len(first), length)), pa.array(total)]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "length", "n"])
 
     rows = chunks.mapInArrow(counted, "lang string, phrase binary, length bigint, n bigint")

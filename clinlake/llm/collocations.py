@@ -43,7 +43,7 @@ FILTER_BITS = 1 << 26
 # Low bits of a hash that phrases are counted by, before they are counted as texts.
 HASH_BITS = 40
 # Text, in bytes, whose tokens a task holds at once.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 12_000_000
 
 # Pieces of text end at these characters; all are read as the first.
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -147,6 +147,17 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ordered[first], np.add.reduceat(counts[order], first) if len(first) else counts, order[first]
 
 
+def _summed_hashes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct keys, their summed counts) for keys of ``HASH_BITS`` bits."""
+    if counts.max(initial=0) >> (64 - HASH_BITS):
+        return _summed(keys, counts)[:2]
+    # A count fits beside its key in one number, and plain numbers sort fastest.
+    ordered = np.sort(keys << np.uint64(64 - HASH_BITS) | counts.astype(np.uint64))
+    keys, counts = ordered >> np.uint64(64 - HASH_BITS), (ordered & np.uint64(2 ** (64 - HASH_BITS) - 1)).view(np.int64)
+    first = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 class _Filter:
     """Bits set by hashes. It passes every hash that was added, and few others while most bits are unset."""
 
@@ -179,7 +190,7 @@ def _frequent_hashes(chunks: DataFrame, lengths: range, pairs: _Filter | None, l
                 whole = np.all([paired[at + i] for i in range(length - 1)], axis=0) if length > 1 else slice(None)
                 keys.append(found[whole])
                 counts.append(block.count[block.row[at[whole]]])
-            found, total, _ = _summed(np.concatenate(keys) & np.uint64(2**HASH_BITS - 1), np.concatenate(counts))
+            found, total = _summed_hashes(np.concatenate(keys) & np.uint64(2**HASH_BITS - 1), np.concatenate(counts))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], names=["key", "n"])
 
     rows = chunks.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from clinlake.llm import collocations as co
@@ -66,3 +67,10 @@ def test_counts_past_64_bits(spark):
 
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("most", [3, 2**30])
+def test_counts_of_hashes_are_summed_whatever_their_size(most):
+    keys, counts = np.array([7, 2**40 - 1, 7, 0], np.uint64), np.array([most, 2, most, 1])
+    found, total = co._summed_hashes(keys, counts)
+    assert dict(zip(found.tolist(), total.tolist())) == {0: 1, 7: 2 * most, 2**40 - 1: 2}

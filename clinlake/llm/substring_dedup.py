@@ -26,6 +26,7 @@ Other columns are ignored.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -77,23 +78,33 @@ class _Chunk:
     """The windows of one chunk's documents."""
 
     def __init__(self, table: pa.Table, window: int):
-        hashes = tx.WordHashes()
         self.ids = table["id"].to_numpy()
         self.words = [tx.spaced_words(t.as_py()) for t in table["text"]]
-        self.by_doc, other = [], []
-        for words in self.words:
-            hashed = hashes.of(words)
-            self.by_doc.append(tx.window_hashes(hashed, window))
-            other.append(tx.window_hashes(hashed, window, seed=1))
-        every = np.concatenate([*self.by_doc, np.empty(0, np.uint64)])
-        owner = np.repeat(self.ids, [len(x) for x in self.by_doc])
-        order = np.argsort(every, kind="stable")
-        every, owner = every[order], owner[order]
-        begins = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-        #: Distinct windows in order, their second hashes, and the smallest and largest id that holds each.
-        self.windows, self.second = every[begins], np.concatenate([*other, np.empty(0, np.uint64)])[order][begins]
-        self.first = np.minimum.reduceat(owner, begins) if len(begins) else owner
-        self.last = np.maximum.reduceat(owner, begins) if len(begins) else owner
+        self._hashed, self._window = [tx.hashes_of(words) for words in self.words], window
+        every, lengths = self._window_hashes(0)
+        #: Where each document's windows end among all windows, and the id of the document that each stands in.
+        self.ends, self.owner = np.cumsum(lengths), np.repeat(self.ids, lengths)
+        self._order = np.argsort(every)
+        every, owner = every[self._order], self.owner[self._order]
+        self._begins = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        #: Distinct windows in order, and the smallest and largest id that holds each.
+        self.windows = every[self._begins]
+        self.first = np.minimum.reduceat(owner, self._begins) if len(owner) else owner
+        self.last = np.maximum.reduceat(owner, self._begins) if len(owner) else owner
+
+    def _window_hashes(self, seed: int) -> tuple[np.ndarray, list[int]]:
+        by_doc = [tx.window_hashes(hashed, self._window, seed) for hashed in self._hashed]
+        return np.concatenate([*by_doc, np.empty(0, np.uint64)]), [len(x) for x in by_doc]
+
+    def second(self) -> np.ndarray:
+        """Second hashes of the distinct windows."""
+        return self._window_hashes(1)[0][self._order[self._begins]]
+
+    def in_place(self, values: np.ndarray) -> np.ndarray:
+        """One value per distinct window, repeated for all windows as they stand in the documents."""
+        placed = np.empty(len(self._order), values.dtype)
+        placed[self._order] = np.repeat(values, np.diff(self._begins, append=len(self._order)))
+        return placed
 
 
 def _partial_sketch(window: int, bits: int, range_bits: int):
@@ -132,7 +143,7 @@ def _candidates(window: int, bits: int, range_bits: int):
             high = [np.uint64(part.as_py() << (bits - range_bits)) | _unpack(x.as_py()) for part, x in zip(own["part"], own["cells"])]
             repeated = np.sort(np.concatenate([*high, np.empty(0, np.uint64)]))
             chosen &= _within(_cells(chunk.windows, row, bits), repeated)
-        data = [x[chosen].view(np.int64) for x in (chunk.windows, chunk.second, chunk.first)] if chunk else [[], [], []]
+        data = [x[chosen].view(np.int64) for x in (chunk.windows, chunk.second(), chunk.first)] if chunk else [[], [], []]
         number = docs["chunk"][0].as_py() if chunk else 0
         columns = [np.full(len(data[0]), number, np.int64), *data]
         return pa.table([pa.array(x, pa.int64()) for x in columns], ["chunk", "hash", "second", "first"])
@@ -147,14 +158,16 @@ def _cut(window: int):
             chunk = _Chunk(docs, window)
             at = np.searchsorted(chunk.windows, firsts["hash"].to_numpy().view(np.uint64))
             np.minimum.at(chunk.first, at, firsts["first"].to_numpy())
-            for doc_id, words, windows in zip(chunk.ids, chunk.words, chunk.by_doc):
-                starts = np.flatnonzero(chunk.first[np.searchsorted(chunk.windows, windows)] < doc_id)
-                edges = np.zeros(len(words) + 1, np.int64)
-                edges[starts] += 1
-                np.subtract.at(edges, starts + window, 1)
-                gone = np.cumsum(edges[:-1]) > 0
-                kept = b" ".join(w for w, g in zip(words, gone) if not g) if len(starts) else b" ".join(words)
-                rows.append((None if doc_id == LAST_ID else int(doc_id), len(words), int(gone.sum()), kept.decode("utf-8", "replace")))
+            hits = np.split(chunk.in_place(chunk.first) < chunk.owner, chunk.ends[:-1])
+            for doc_id, words, hit in zip(chunk.ids, chunk.words, hits):
+                starts, removed, kept = np.flatnonzero(hit), 0, words
+                if len(starts):
+                    edges = np.zeros(len(words) + 1, np.int64)
+                    edges[starts] += 1
+                    edges[starts + window] -= 1
+                    stays = np.cumsum(edges[:-1]) == 0
+                    removed, kept = len(words) - int(stays.sum()), itertools.compress(words, stays.tolist())
+                rows.append((None if doc_id == LAST_ID else int(doc_id), len(words), removed, b" ".join(kept).decode("utf-8", "replace")))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
         return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)], ["doc_id", "n_words", "n_removed", "kept_text"])
 

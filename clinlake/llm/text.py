@@ -84,6 +84,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(start, rows)
 
 
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words, for texts whose words are too varied to remember."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered within a task because words repeat."""
 

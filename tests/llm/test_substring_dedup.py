@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from clinlake.llm import substring_dedup as sd
+from clinlake.llm import text as tx
 
 
 def expected(rows, size):
@@ -45,3 +47,11 @@ def test_equals_plain_version(spark, rows, sizes):
 def test_empty_table(spark, rows):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string").limit(0)
     assert sd.remove_repeated_passages(docs).count() == 0
+
+
+def test_values_of_windows_return_to_their_places():
+    texts = ["a b c a b c a b", "x", None, "c a b c"]
+    chunk = sd._Chunk(pa.table({"id": [5, 6, 7, 2], "text": texts}), 3)
+    expected = [tx.window_hashes(tx.hashes_of(tx.spaced_words(t)), 3) for t in texts]
+    assert chunk.in_place(chunk.windows).tolist() == [int(h) for hashes in expected for h in hashes]
+    assert chunk.in_place(chunk.first).tolist() == [2, 5, 2, 2, 5, 2, 2, 2]
